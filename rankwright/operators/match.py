@@ -14,6 +14,8 @@ A request is a mapping ``name -> spec`` built from the classes below, e.g.::
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -322,8 +324,12 @@ def _evaluate(html, request):
 def match(df: DataFrame, request: dict, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """One output row per input row: ``keep`` columns plus one column per request."""
     import pyarrow as pa
+    from pyspark import cloudpickle
     from pyspark.sql.pandas.types import to_arrow_schema
 
+    # Ship this package with the task so executors need no installed copy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
     keep = list(keep) if keep is not None else [c for c in df.columns if c != html_col]
     src = df.select(*keep, html_col)
     out_schema = T.StructType(
