@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import checks, history, joins, league, prepare, reports, scores
+from .operators import checks, history, joins, league, prepare, profile, reports, scores
 from .schemas import SCORE_COLUMNS
 from .sources import snapshots
 from .sources.tables import read_table
@@ -255,3 +255,62 @@ def ranked_institutions(spark: SparkSession, root: str) -> DataFrame:
         "page_id", "row_pos", "year", "view", "rank", "name", "country", "university_url", "overall_score",
         scores.score_category(F.col("overall_score")).alias("score_category"),
     )
+
+
+# ---------------------------------------------------- profile extraction
+
+
+def detail_name(spark: SparkSession, root: str) -> DataFrame:
+    return profile.detail_name(_t(spark, root, "profile_pages"))
+
+
+def chart_scores(spark: SparkSession, root: str) -> DataFrame:
+    return profile.chart_scores(_t(spark, root, "profile_pages"))
+
+
+def position_cards(spark: SparkSession, root: str) -> DataFrame:
+    return profile.position_cards(_t(spark, root, "profile_pages"))
+
+
+def section_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return profile.section_metrics(_t(spark, root, "profile_pages"))
+
+
+def adjacent_line_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return profile.adjacent_line_metrics(_t(spark, root, "profile_pages"))
+
+
+def loose_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return profile.loose_metrics(_t(spark, root, "profile_pages"))
+
+
+def free_text_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return profile.free_text_metrics(_t(spark, root, "profile_pages"))
+
+
+def ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return profile.ranking_metrics(_t(spark, root, "profile_pages"))
+
+
+def key_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profile.key_stats(_t(spark, root, "profile_pages"))
+
+
+def subjects(spark: SparkSession, root: str) -> DataFrame:
+    return profile.subjects(_t(spark, root, "profile_pages"))
+
+
+def ranked_subjects(spark: SparkSession, root: str) -> DataFrame:
+    return profile.ranked_subjects(_t(spark, root, "profile_pages"))
+
+
+def additional_info(spark: SparkSession, root: str) -> DataFrame:
+    return profile.additional_info(_t(spark, root, "profile_pages"))
+
+
+def detail_records(spark: SparkSession, root: str) -> DataFrame:
+    return profile.detail_records(_t(spark, root, "profile_pages"))
+
+
+def success_preview(spark: SparkSession, root: str) -> DataFrame:
+    return reports.success_preview(profile.detail_records(_t(spark, root, "profile_pages")))

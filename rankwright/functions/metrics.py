@@ -80,8 +80,8 @@ def clean_stat_value(c: Column) -> Column:
 def stat_key(label: Column) -> Column:
     """Statistic label to a key: keep ASCII letters, digits and white space,
     lower-case, each space to ``_``."""
-    kept = F.regexp_replace(label, r"[^A-Za-z0-9\s]", "")
-    return F.replace(F.lower(ustrip(kept)), F.lit(" "), F.lit("_"))
+    kept = F.regexp_replace(F.lower(label), r"(?U)[^a-zA-Z0-9\s]", "")
+    return F.replace(kept, F.lit(" "), F.lit("_"))
 
 
 def clip_description(c: Column, keep: int = 500, minimum: int = 50) -> Column:

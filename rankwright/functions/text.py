@@ -26,17 +26,19 @@ def is_blank(c: Column) -> Column:
 
 
 def last_wins_map(entries: Column) -> Column:
-    """Build a map from an array of ``struct(key, value)``; a later key overwrites.
-
-    ``map_from_entries`` rejects repeated keys under the default policy, so the
-    last entry per key is kept first, preserving first-appearance order of keys.
-    """
-    keep = F.filter(
-        entries,
-        lambda e, i: (e["key"].isNotNull())
-        & ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]),
-    )
-    return F.map_from_entries(keep)
+    """Build a map from an array of ``struct(key, value)``; a later entry
+    overwrites the value of an earlier one with the same key, which keeps its
+    first position (dictionary semantics). The input array is evaluated once:
+    it is the argument of one ``aggregate``, never re-read inside a lambda."""
+    t = "array<struct<key:string,value:string>>"
+
+    def step(acc, e):
+        seen = F.exists(acc, lambda x: x["key"] == e["key"])
+        replaced = F.transform(acc, lambda x: F.when(x["key"] == e["key"], e).otherwise(x))
+        return F.when(e["key"].isNull(), acc).when(seen, replaced).otherwise(F.concat(acc, F.array(e)))
+
+    kept = F.aggregate(F.coalesce(entries.cast(t), F.array().cast(t)), F.array().cast(t), step)
+    return F.map_from_entries(kept)
 
 
 def merge_maps(first: Column, second: Column) -> Column:

@@ -249,7 +249,7 @@ class Selector:
         want = parts[i - 1][1]
         if comb == ">":
             p = n.parent
-            if p is None or p is scope or p.tag == "#root":
+            if p is None or p.tag == "#root":
                 return False
             return want.matches(p) and self._match_left(parts, i - 1, p, scope)
         if comb in ("+", "~"):
@@ -261,12 +261,14 @@ class Selector:
                     return True
             return False
         p = n.parent
-        while p is not None and p is not scope and p.tag != "#root":
+        while p is not None and p.tag != "#root":
             if want.matches(p) and self._match_left(parts, i - 1, p, scope):
                 return True
             p = p.parent
         return False
 
+    # Ancestors named by combinators may lie outside the scope: only the
+    # candidates are limited to the scope's descendants.
     def matches(self, n: Node, scope: Node | None = None) -> bool:
         for parts in self.alternatives:
             if self._match_complex(parts, n, scope):
@@ -379,3 +381,50 @@ def following(n: Node, root: Node):
             yield e
         elif e is n:
             seen = True
+
+
+BLOCK = frozenset(
+    "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table tbody thead tfoot tr td th ul".split()
+)
+
+
+def visible_lines(n: Node) -> list[str]:
+    """An approximation of a browser's rendered text, as lines: blocks and
+    ``br`` break lines, runs of white space collapse, hidden bodies are skipped."""
+    parts: list[str] = []
+    stack = [("node", c) for c in reversed(n.children)]
+    while stack:
+        kind, item = stack.pop()
+        if kind == "break":
+            parts.append("\n")
+        elif type(item) is str:
+            parts.append(item)
+        elif item.tag == "br":
+            parts.append("\n")
+        elif item.tag not in RAW_TEXT:
+            block = item.tag in BLOCK
+            if block:
+                parts.append("\n")
+                stack.append(("break", None))
+            stack.extend(("node", c) for c in reversed(item.children))
+    out = []
+    for line in "".join(parts).split("\n"):
+        line = " ".join(line.split())
+        if line:
+            out.append(line)
+    return out
+
+
+def walk_text(root: Node):
+    """Document-order events below ``root``: ``(True, text, parent)`` for a
+    text node and ``(False, element, None)`` for an element start."""
+    stack = [(c, root) for c in reversed(root.children)]
+    while stack:
+        n, parent = stack.pop()
+        if type(n) is str:
+            yield True, n, parent
+        else:
+            yield False, n, None
+            if n.tag not in RAW_TEXT:
+                stack.extend((c, n) for c in reversed(n.children))

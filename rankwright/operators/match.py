@@ -90,6 +90,26 @@ class Glued(Spec):
         return dom.glued(node)
 
 
+class VisibleLines(Spec):
+    """Lines of the element's rendered text (blocks and ``br`` break lines)."""
+
+    def spark_type(self):
+        return T.ArrayType(T.StringType())
+
+    def eval(self, node, root):
+        return dom.visible_lines(node)
+
+
+class Order(Spec):
+    """The element's position in document order, for merging match lists."""
+
+    def spark_type(self):
+        return T.IntegerType()
+
+    def eval(self, node, root):
+        return node.order
+
+
 class Attr(Spec):
     def __init__(self, name: str):
         self.name = name
@@ -230,6 +250,9 @@ class NextSibling(_Struct):
 class PreviousSibling(_Struct):
     """The nearest preceding sibling element."""
 
+    def __init__(self, **fields):
+        super().__init__(fields)
+
     def spark_type(self):
         return self.struct_type()
 
@@ -294,9 +317,35 @@ class TextAncestor(_Struct):
         return None
 
 
+class TextNext(_Struct):
+    """The first element matching ``sel`` after the first text node that
+    contains ``needle`` (case kept), anywhere later in the page."""
+
+    def __init__(self, needle: str, sel: str, **fields):
+        super().__init__(fields)
+        self.needle, self.sel = needle, sel
+
+    def spark_type(self):
+        return self.struct_type()
+
+    def eval(self, node, root):
+        s = dom.selector(self.sel)
+        found = False
+        for is_text, item, _ in dom.walk_text(node):
+            if is_text:
+                if not found and self.needle in item:
+                    found = True
+            elif found and s.matches(item):
+                return self.row(item, root)
+        return None
+
+
 class Page(_Struct):
     """Fields of the page itself (the synthetic root)."""
 
+    def __init__(self, **fields):
+        super().__init__(fields)
+
     def spark_type(self):
         return self.struct_type()
 
