@@ -13,11 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .operators import checks, history, joins, league, prepare, profile, reports, scores
+from .plans import jobs
 from .schemas import SCORE_COLUMNS
-from .sources import snapshots
-from .sources.tables import read_table
+from .sources import pages, sinks, snapshots, warehouse
+from .sources.tables import fresh_path, read_table
+from .streaming import ingest as streams
 
 
 def _t(spark, root, name):
@@ -314,3 +317,177 @@ def detail_records(spark: SparkSession, root: str) -> DataFrame:
 
 def success_preview(spark: SparkSession, root: str) -> DataFrame:
     return reports.success_preview(profile.detail_records(_t(spark, root, "profile_pages")))
+
+
+# ------------------------------------------------------- sources and sinks
+
+
+def page_scan(spark: SparkSession, root: str) -> DataFrame:
+    return pages.page_scan(_t(spark, root, "league_pages"))
+
+
+def raw_page_sink(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_path(spark, "page-archive")
+    pages.archive_pages(_t(spark, root, "league_pages"), out)
+    return pages.read_archive(spark, out)
+
+
+def head_in_source_order(spark: SparkSession, root: str) -> DataFrame:
+    recs = snapshots.snapshot_records(_t(spark, root, "snapshot_files"))
+    return reports.head_in_source_order(recs, 10).select("path", "pos", "rank", "name", "university_url", "overall_score")
+
+
+JSON_SINK_SCHEMA = (
+    "path STRING, pos INT, chunk_no INT, rank INT, name STRING, country STRING, university_url STRING, "
+    + ", ".join(f"{c} DOUBLE" for c in SCORE_COLUMNS)
+)
+
+
+def json_records_sink(spark: SparkSession, root: str) -> DataFrame:
+    recs = snapshots.snapshot_records(_t(spark, root, "snapshot_files"))
+    chunked = sinks.number_chunks(recs, ["path", "pos"], 50)
+    out = fresh_path(spark, "json-records")
+    schema = T.StructType.fromDDL(JSON_SINK_SCHEMA)
+    sinks.write_json_records(chunked.select(*schema.fieldNames()), out)
+    return sinks.read_json_records(spark, out, schema)
+
+
+def snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    r = _t(spark, root, "stored_rankings")
+    out = fresh_path(spark, "snapshot")
+    sinks.write_snapshot(r, out)
+    return sinks.read_snapshot(spark, out, r.schema)
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    d = _t(spark, root, "stored_details")
+    out = fresh_path(spark, "csv-export")
+    sinks.csv_export(d, out)
+    return sinks.read_csv_export(spark, out, d.columns)
+
+
+def json_export(spark: SparkSession, root: str) -> DataFrame:
+    r = _t(spark, root, "stored_rankings")
+    out = fresh_path(spark, "json-export")
+    sinks.json_export(r, out, _newest(r, "updated_at"))
+    return sinks.read_json_records(spark, f"{out}/records", r.schema)
+
+
+def export_fanout(spark: SparkSession, root: str) -> DataFrame:
+    r = _t(spark, root, "stored_rankings")
+    out = fresh_path(spark, "export")
+    targets = [
+        sinks.Sink("csv", "CSV", True, f"{out}/csv", {"header": True}),
+        sinks.Sink("json", "json", True, f"{out}/json", {"ignoreNullFields": False}),
+        sinks.Sink("parquet", "parquet", True, f"{out}/parquet"),
+        sinks.Sink("excel", "com.example.unavailable.excel", True, f"{out}/excel"),
+        sinks.Sink("postgres", "jdbc", False, None, {"url": "jdbc:postgresql://localhost/rankings", "dbtable": "university_rankings"}),
+    ]
+    return sinks.export_fanout(r, targets)
+
+
+# --------------------------------------------------------- warehouse loads
+
+
+def _load_time(files: DataFrame) -> tuple[str, dt.datetime]:
+    t = _newest(files, "modified_at")
+    return f"rankings_{t:%Y%m%d_%H%M%S}", t
+
+
+def rankings_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    files = _t(spark, root, "snapshot_files")
+    stored = _t(spark, root, "stored_rankings")
+    batch, when = _load_time(files)
+    out = fresh_path(spark, "rankings-table")
+    warehouse.rankings_load(snapshots.snapshot_records(files), stored, out, batch, when, "append")
+    return stored.unionByName(warehouse.read_table_folder(spark, out, "stored_rankings"))
+
+
+def details_load(spark: SparkSession, root: str) -> DataFrame:
+    p = _t(spark, root, "profile_pages")
+    stored = _t(spark, root, "stored_details")
+    when = _newest(p, "captured_at")
+    rows = jobs.details_rows_for_load(p, f"universities_{when:%Y%m%d_%H%M%S}", when)
+    out = fresh_path(spark, "details-table")
+    warehouse.details_load(rows, stored, out, "append")
+    return stored.unionByName(warehouse.read_table_folder(spark, out, "stored_details"))
+
+
+def combined_load(spark: SparkSession, root: str) -> DataFrame:
+    lp, p = _t(spark, root, "league_pages"), _t(spark, root, "profile_pages")
+    stored_r, stored_d = _t(spark, root, "stored_rankings"), _t(spark, root, "stored_details")
+    when = _newest(p, "captured_at")
+    batch = f"full_pipeline_{when:%Y%m%d_%H%M%S}"
+    out = fresh_path(spark, "combined")
+    results = []
+    recs = league.ranking_records_with_errors(lp).where(F.col("error").isNull()).select(
+        "rank", "name", "country", "university_url", *SCORE_COLUMNS,
+        F.col("page_id").alias("path"), F.col("row_pos").alias("pos"))
+    for table, load in [
+        ("university_rankings", lambda: warehouse.rankings_load(recs, stored_r, f"{out}/rankings", batch, when)),
+        ("university_details", lambda: warehouse.details_load(jobs.details_rows_for_load(p, batch, when), stored_d,
+                                                              f"{out}/details")),
+    ]:
+        try:
+            loaded, violations = load()
+            results.append((table, batch, loaded.count(), violations.count(), True, None))
+        except Exception as e:
+            results.append((table, batch, 0, 0, False, str(e).splitlines()[0][:300]))
+    ok = all(r[4] for r in results)
+    rows = [r + (ok,) for r in results]
+    return spark.createDataFrame(rows, "table_name string, batch_id string, rows bigint, violations bigint, "
+                                       "loaded boolean, error string, batch_ok boolean")
+
+
+def run_log_append(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_path(spark, "run-log")
+    warehouse.run_log_append(_t(spark, root, "scrape_logs"), out)
+    return warehouse.read_table_folder(spark, out, "scrape_logs")
+
+
+# ------------------------------------------------------------------- jobs
+
+
+def rankings_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_rankings(_t(spark, root, "league_pages"), fresh_path(spark, "rankings"))
+
+
+def details_job(spark: SparkSession, root: str) -> DataFrame:
+    recs = league.ranking_records_with_errors(_t(spark, root, "league_pages"))
+    return jobs.run_details(jobs.ranking_profile_urls(recs), _t(spark, root, "profile_pages"), fresh_path(spark, "details"))
+
+
+def url_list_details_job(spark: SparkSession, root: str) -> DataFrame:
+    urls = jobs.list_urls(_t(spark, root, "url_lists"))
+    return jobs.run_details(urls, _t(spark, root, "profile_pages"), fresh_path(spark, "list-details"))
+
+
+def full_job(spark: SparkSession, root: str) -> DataFrame:
+    p = _t(spark, root, "profile_pages")
+    out = jobs.run_full(spark, _t(spark, root, "league_pages"), p, _t(spark, root, "stored_rankings"),
+                        _t(spark, root, "stored_details"), fresh_path(spark, "full"), _newest(p, "captured_at"))
+    return out["processed"]
+
+
+# -------------------------------------------------------------- streaming
+
+
+def snapshot_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    base = fresh_path(spark, "snapshot-stream")
+    files = streams.table_stream(spark, root, "snapshot_files")
+    streams.ingest_snapshots(files, f"{base}/records", f"{base}/checkpoint")
+    return streams.read_snapshot_records(spark, f"{base}/records")
+
+
+def latest_profile_upsert(spark: SparkSession, root: str) -> DataFrame:
+    base = fresh_path(spark, "latest-captures")
+    caps = streams.table_stream(spark, root, "profile_pages")
+    streams.upsert_latest_captures(caps, f"{base}/table", f"{base}/checkpoint")
+    return streams.read_latest_captures(spark, f"{base}/table")
+
+
+def daily_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    base = fresh_path(spark, "daily-runs")
+    logs = streams.table_stream(spark, root, "scrape_logs")
+    streams.maintain_daily_run_stats(logs, f"{base}/table", f"{base}/checkpoint")
+    return streams.read_daily_run_stats(spark, f"{base}/table")

@@ -129,7 +129,10 @@ def details_table_shape(details: DataFrame, batch_id: str, load_time: dt.datetim
         F.coalesce(F.col("url"), F.lit("")).alias("university_url"),
         *[F.coalesce(*[F.try_element_at(stats, F.lit(k)) for k in keys]).alias(c) for c, keys in alt.items()],
         F.to_json(F.coalesce("ranking_data", F.create_map().cast(STRING_MAP))).alias("ranking_data"),
-        F.to_json(F.coalesce(F.col("subjects").cast(SUBJECTS), F.array().cast(SUBJECTS))).alias("subjects_data"),
+        F.to_json(F.coalesce(
+            F.transform("subjects", lambda x: F.struct(x["category"].alias("category"), x["name"].alias("name"))),
+            F.array().cast(SUBJECTS),
+        )).alias("subjects_data"),
         F.to_json(info).alias("additional_info"),
         F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
         F.lit(load_time).cast("timestamp_ntz").alias("updated_at"),

@@ -194,3 +194,12 @@ def success_preview(details: DataFrame, n: int = 3, order_col: str = "seq") -> D
         F.coalesce(F.size("key_stats"), F.lit(0)).alias("stat_count"),
     )
 
+
+
+def head_in_source_order(records: DataFrame, n: int | None = 10, group_col: str = "path", order_col: str = "pos") -> DataFrame:
+    """The first ``n`` records of each file in file order (0 or None: all),
+    as a run limit takes them before rescaling; not a sort by rank."""
+    if not n:
+        return records
+    pos = with_position(records, [group_col], [order_col], "_k")
+    return pos.where(F.col("_k") <= n).drop("_k")
