@@ -14,8 +14,15 @@ from ..functions.ranking import ranking_page_url
 from ..functions.text import ustrip
 from ..schemas import STAT_COLUMNS, STRING_MAP, SUBJECTS
 
-EMPTY_MAP = F.create_map().cast(STRING_MAP)
-EMPTY_SUBJECTS = F.array().cast(SUBJECTS)
+
+
+def _empty_map():
+    return F.create_map().cast(STRING_MAP)
+
+
+def _empty_subjects():
+    return F.array().cast(SUBJECTS)
+
 
 DEFAULT_RESULTS_BASE = "https://rankings.example.org/world-university-rankings"
 
@@ -45,10 +52,10 @@ def profile_fields(latest: DataFrame) -> DataFrame:
     )
     return latest.select(
         F.col("university_url").alias("_url"),
-        F.coalesce(F.from_json("ranking_data", STRING_MAP), EMPTY_MAP).alias("detailed_ranking_data"),
-        F.coalesce(stats, EMPTY_MAP).alias("key_stats"),
-        F.coalesce(F.from_json("subjects_data", SUBJECTS), EMPTY_SUBJECTS).alias("subjects"),
-        F.coalesce(F.from_json("additional_info", STRING_MAP), EMPTY_MAP).alias("additional_info"),
+        F.coalesce(F.from_json("ranking_data", STRING_MAP), _empty_map()).alias("detailed_ranking_data"),
+        F.coalesce(stats, _empty_map()).alias("key_stats"),
+        F.coalesce(F.from_json("subjects_data", SUBJECTS), _empty_subjects()).alias("subjects"),
+        F.coalesce(F.from_json("additional_info", STRING_MAP), _empty_map()).alias("additional_info"),
     )
 
 

@@ -91,7 +91,7 @@ LOCATION = ".location, .address, .country"
 DESCRIPTION = ".description, .about, .overview"
 DEFAULT_PUBLISHER = "rankings.example"
 
-EMPTY_ENTRIES = F.array().cast("array<struct<key:string,value:string>>")
+ENTRIES = "array<struct<key:string,value:string>>"
 
 # ------------------------------------------------------------- requests
 
@@ -224,7 +224,7 @@ def chart_entries() -> Column:
         b = F.when(F.size(a) == 0, rows(c)).otherwise(a)
         return F.when(F.size(b) == 0, patterns(c)).otherwise(b)
 
-    return F.aggregate(F.coalesce(F.col("charts"), F.array()), EMPTY_ENTRIES, step)
+    return F.aggregate(F.coalesce(F.col("charts"), F.array()), F.array().cast(ENTRIES), step)
 
 
 def card_entries() -> Column:
@@ -394,7 +394,7 @@ def key_stats_map() -> Column:
     """Student statistics: the heading's section, else the div after each
     known label, else every statistics container."""
     heading = F.col("stats_heading")
-    first = F.when(heading.isNotNull(), _container_stats(heading)).otherwise(EMPTY_ENTRIES)
+    first = F.when(heading.isNotNull(), _container_stats(heading)).otherwise(F.array().cast(ENTRIES))
     nxt = F.col("stats_next")
     second = F.filter(F.array(*[F.when(nxt[k].isNotNull(), _entry(F.lit(k), nxt[k]["text"])) for _, k in KNOWN_STATS]),
                       lambda e: e.isNotNull())
