@@ -82,7 +82,9 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     """One row per record of every rankings snapshot file, plus one error row
     per unreadable file or failed-run envelope. Columns: :data:`RECORD_COLUMNS`."""
     f = files.where(is_rankings_file(F.col("path")))
-    text = F.regexp_replace(F.col("content"), _BARE_NAN, f'$1"{_NAN_MARK}"')
+    # The marker is written as a JSON escape; the backslash is doubled for
+    # the regular-expression replacement.
+    text = F.regexp_replace(F.col("content"), _BARE_NAN, '$1"\\\\u0001NaN"')
     f = f.select("path", text.alias("_text"))
     f = f.select("path", F.try_parse_json("_text").alias("_v"), F.json_object_keys("_text").alias("_keys"))
 
@@ -116,31 +118,30 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     view = F.when(obj.isNotNull(), _text(member(F.lit("view"))))
     shaped = f.select("path", items.alias("_items"), error.alias("error"), year.alias("year"), view.alias("view"))
 
-    ok = shaped.where(F.col("error").isNull()).select(
-        "path", "year", "view", F.posexplode("_items").alias("pos", "_item")
+    # One pass: good files explode into their records, failed files keep a
+    # single row (exploding nothing) that becomes their error row.
+    rows = shaped.select(
+        "path", "year", "view", "error",
+        F.posexplode_outer(F.when(F.col("error").isNull(), F.col("_items"))).alias("pos", "_item"),
     )
     rec = _as_map(F.col("_item"))
-    ok = ok.where(rec.isNotNull()).select(
-        "path",
-        F.col("pos").cast("int").alias("pos"),
-        _int(rec["rank"]).alias("rank"),
-        *[_string(rec[c]).alias(c) for c in STRING_FIELDS],
-        *[_score(rec[c]).alias(c) for c in SCORE_COLUMNS],
-        "year",
-        "view",
-        F.lit(None).cast("string").alias("error"),
-    )
-    bad = shaped.where(F.col("error").isNotNull()).select(
+    good = F.col("error").isNull()
+    rows = rows.where(~good | rec.isNotNull())
+
+    def field(c):
+        return F.when(good, c)
+
+    out = rows.select(
         "path",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("int").alias("rank"),
-        *[F.lit(None).cast("string").alias(c) for c in STRING_FIELDS],
-        *[F.lit(None).cast("double").alias(c) for c in SCORE_COLUMNS],
+        field(F.col("pos")).cast("int").alias("pos"),
+        field(_int(rec["rank"])).alias("rank"),
+        *[field(_string(rec[c])).alias(c) for c in STRING_FIELDS],
+        *[field(_score(rec[c])).alias(c) for c in SCORE_COLUMNS],
         "year",
         "view",
         "error",
     )
-    return ok.unionByName(bad).select(*RECORD_COLUMNS)
+    return out
 
 
 def snapshot_records(files: DataFrame) -> DataFrame:
