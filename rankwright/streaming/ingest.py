@@ -22,10 +22,10 @@ from ..sources import snapshots
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of one input table (``{table}.parquet`` or
     files inside a ``{table}`` folder) as they appear in ``folder``."""
-    r = spark.readStream.schema(schemas.schema(table)).option("pathGlobFilter", f"{table}*.parquet")
+    r = spark.readStream.schema(schemas.schema(table))
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def snapshot_file_stream(spark: SparkSession, folder: str) -> DataFrame:
