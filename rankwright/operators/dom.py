@@ -28,7 +28,7 @@ RAW_TEXT = frozenset(("script", "style", "template"))
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "classes", "order")
+    __slots__ = ("tag", "attrs", "children", "parent", "classes", "order", "idx", "end", "doc")
 
     def __init__(self, tag, attrs, parent, order):
         self.tag = tag
@@ -40,15 +40,9 @@ class Node:
         self.order = order
 
     def elements(self):
-        """Descendant elements in document order (pre-order, iterative)."""
-        stack = [c for c in reversed(self.children) if type(c) is Node]
-        while stack:
-            n = stack.pop()
-            yield n
-            kids = n.children
-            for i in range(len(kids) - 1, -1, -1):
-                if type(kids[i]) is Node:
-                    stack.append(kids[i])
+        """Descendant elements in document order: a slice of the page's
+        pre-order list, since a subtree is one contiguous run of it."""
+        return self.doc[self.idx + 1:self.end]
 
     def text_nodes(self):
         """Text nodes below this element in document order, skipping raw-text bodies."""
@@ -114,9 +108,29 @@ def parse(html: str) -> Node:
         b.close()
     except Exception:
         pass
+    _index(b.root)
     return b.root
 
 
+def _index(root: Node) -> None:
+    """Number elements in pre-order and record where each subtree ends."""
+    doc: list[Node] = []
+    stack = [(root, False)]
+    while stack:
+        n, done = stack.pop()
+        if done:
+            n.end = len(doc)
+            continue
+        n.idx = len(doc)
+        n.doc = doc
+        doc.append(n)
+        stack.append((n, True))
+        kids = n.children
+        for i in range(len(kids) - 1, -1, -1):
+            if type(kids[i]) is Node:
+                stack.append((kids[i], False))
+
+
 # ---------------------------------------------------------------- selectors
 
 _TOKEN = re.compile(
@@ -235,6 +249,9 @@ class Selector:
     def __init__(self, text: str):
         self.text = text
         self.alternatives = [_parse_complex(p) for p in _split_commas(text)]
+        last_tags = {parts[-1][1].tag for parts in self.alternatives}
+        # Tags the matched element can have; None when any tag can match.
+        self.tags = None if None in last_tags else frozenset(last_tags)
 
     def _match_complex(self, parts, n: Node, scope: Node) -> bool:
         i = len(parts) - 1
@@ -270,6 +287,8 @@ class Selector:
     # Ancestors named by combinators may lie outside the scope: only the
     # candidates are limited to the scope's descendants.
     def matches(self, n: Node, scope: Node | None = None) -> bool:
+        if self.tags is not None and n.tag not in self.tags:
+            return False
         for parts in self.alternatives:
             if self._match_complex(parts, n, scope):
                 return True
@@ -282,37 +301,30 @@ class Selector:
         of that tag are left out (the rows of a table, not of its inner tables).
         """
         out = []
-        for n in _walk(scope, boundary):
-            for parts in self.alternatives:
-                if self._match_complex(parts, n, scope):
-                    out.append(n)
-                    break
+        doc, i, end = scope.doc, scope.idx + 1, scope.end
+        tags, alts = self.tags, self.alternatives
+        while i < end:
+            n = doc[i]
+            if tags is None or n.tag in tags:
+                for parts in alts:
+                    if self._match_complex(parts, n, scope):
+                        out.append(n)
+                        break
+            i = n.end if (boundary is not None and n.tag == boundary) else i + 1
         return out
 
     def first(self, scope: Node):
-        for n in scope.elements():
-            for parts in self.alternatives:
+        doc, tags, alts = scope.doc, self.tags, self.alternatives
+        for i in range(scope.idx + 1, scope.end):
+            n = doc[i]
+            if tags is not None and n.tag not in tags:
+                continue
+            for parts in alts:
                 if self._match_complex(parts, n, scope):
                     return n
         return None
 
 
-def _walk(scope: Node, boundary: str | None):
-    if boundary is None:
-        yield from scope.elements()
-        return
-    stack = [c for c in reversed(scope.children) if type(c) is Node]
-    while stack:
-        n = stack.pop()
-        yield n
-        if n.tag == boundary:
-            continue
-        kids = n.children
-        for i in range(len(kids) - 1, -1, -1):
-            if type(kids[i]) is Node:
-                stack.append(kids[i])
-
-
 def _split_commas(text: str):
     out, depth, cur, quote = [], 0, [], None
     for ch in text:
@@ -375,12 +387,7 @@ def glued(n: Node) -> str:
 
 def following(n: Node, root: Node):
     """Elements after ``n`` in document order, descendants of ``n`` included."""
-    seen = False
-    for e in root.elements():
-        if seen:
-            yield e
-        elif e is n:
-            seen = True
+    return n.doc[n.idx + 1:]
 
 
 BLOCK = frozenset(
