@@ -19,7 +19,7 @@ from .operators import checks, history, joins, league, prepare, profile, reports
 from .plans import jobs
 from .schemas import SCORE_COLUMNS
 from .sources import pages, sinks, snapshots, warehouse
-from .sources.tables import fresh_path, read_table
+from .sources.tables import fresh_path, materialize, read_table, work_dir
 from .streaming import ingest as streams
 
 
@@ -252,7 +252,8 @@ def ranked_institutions(spark: SparkSession, root: str) -> DataFrame:
     """League-table pages to institutions with rank, country, rescaled overall
     score and band, per edition (year and view) so that editions never mix."""
     recs = league.ranking_records_with_errors(_t(spark, root, "league_pages")).where(F.col("error").isNull())
-    filled = scores.fill_scores(recs)
+    # The rescaling joins per-edition maxima back to the records: extract once.
+    filled = materialize(scores.fill_scores(recs))
     norm = scores.normalize_scores(filled, ["year", "view"])
     return norm.select(
         "page_id", "row_pos", "year", "view", "rank", "name", "country", "university_url", "overall_score",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import ustrip
+from .text import let, ustrip
 
 # Words removed from a metric label before it becomes a key (whole words only).
 KEY_STOP_WORDS = r"(?U)\b(ranking|rankings|rank|score|position|the|and|in|of|for|year|#|-|–)\b"
@@ -19,17 +19,16 @@ ORDINAL = r"([0-9]+)(?:st|nd|rd|th)"
 def metric_key(label: Column) -> Column:
     """Label to a snake-case key without stop words; ``world_university`` for
     the yearly headline ranking; ``unknown`` when nothing is left."""
-    low = F.lower(label)
-    spaced = F.regexp_replace(low, KEY_STOP_WORDS, " ")
-    headline = spaced.contains("world") & spaced.contains("university") & spaced.rlike(r"(?U)\b20[0-9]{2}\b")
-    collapsed = ustrip(F.regexp_replace(spaced, r"(?U)\s+", " "))
-    key = F.regexp_replace(F.replace(collapsed, F.lit(" "), F.lit("_")), r"[^a-z0-9_]", "")
-    return (
-        F.when(label.isNull() | (label == ""), F.lit("unknown"))
-        .when(headline, F.lit("world_university"))
-        .when(key == "", F.lit("unknown"))
-        .otherwise(key)
-    )
+
+    def from_spaced(spaced: Column) -> Column:
+        headline = spaced.contains("world") & spaced.contains("university") & spaced.rlike(r"(?U)\b20[0-9]{2}\b")
+        collapsed = ustrip(F.regexp_replace(spaced, r"(?U)\s+", " "))
+        key = F.regexp_replace(F.replace(collapsed, F.lit(" "), F.lit("_")), r"[^a-z0-9_]", "")
+        return F.when(headline, F.lit("world_university")).otherwise(
+            let(key, lambda k: F.when(k == "", F.lit("unknown")).otherwise(k)))
+
+    return F.when(label.isNull() | (label == ""), F.lit("unknown")).otherwise(
+        let(F.regexp_replace(F.lower(label), KEY_STOP_WORDS, " "), from_spaced))
 
 
 def ordinal_position(line: Column) -> Column:

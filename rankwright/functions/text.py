@@ -25,6 +25,16 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (ustrip(c) == "")
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once.
+
+    Inside higher-order functions Spark does not share repeated
+    subexpressions, so a value used several times by ``body`` would be
+    recomputed each time; binding it as a lambda variable avoids that.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def last_wins_map(entries: Column) -> Column:
     """Build a map from an array of ``struct(key, value)``; a later entry
     overwrites the value of an earlier one with the same key, which keeps its

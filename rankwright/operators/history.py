@@ -8,10 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import work_dir
 from .ordering import with_position
 
-MAX_ROUNDS = 60
-
 
 def _with_url(df: DataFrame) -> DataFrame:
     return df.where(F.col("university_url").isNotNull() & (F.col("university_url") != ""))
@@ -60,14 +59,17 @@ def batch_diff(df: DataFrame, old_batch: str, new_batch: str) -> DataFrame:
                       (old_r - new_r).alias("delta"))
 
 
-def institution_identity(df: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def institution_identity(df: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected groups of rows linked by a shared URL or a shared (name, country).
 
     Rows and link keys form a bipartite graph; each row starts with its own id
     as label and labels flow row -> key -> row as minima until nothing changes.
     Every round is one aggregate and one join on the key, and lineage is cut
-    with ``checkpoint()`` so that long chains stay cheap to recover.
+    with ``checkpoint()`` so that long chains stay cheap to recover. Rounds
+    run until no label moves; ``max_rounds`` only guards against a runaway
+    job and raises rather than return unfinished groups.
     """
+    work_dir(df.sparkSession)
     url_key = F.when(F.col("university_url").isNotNull() & (F.col("university_url") != ""),
                      F.concat(F.lit("u:"), F.col("university_url")))
     name_key = F.when(F.col("university_name").isNotNull() & F.col("country").isNotNull(),
@@ -75,7 +77,11 @@ def institution_identity(df: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     edges = df.select("id", F.explode(F.array(url_key, name_key)).alias("key")).where(F.col("key").isNotNull())
     edges = edges.checkpoint()
     labels = df.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"institution groups not settled after {max_rounds} rounds")
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
         pulled = edges.join(key_min, "key").groupBy("id").agg(F.min("label").alias("pulled"))
         new = labels.join(pulled, "id", "left").select(

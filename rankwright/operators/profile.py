@@ -21,7 +21,7 @@ from ..functions.metrics import (
     ordinal_position,
     stat_key,
 )
-from ..functions.text import last_wins_map
+from ..functions.text import last_wins_map, let
 from .match import (
     All,
     Attr,
@@ -213,16 +213,16 @@ def chart_entries() -> Column:
 
     def patterns(c):
         found = [
-            F.when(F.regexp_extract(c["glued"], p, 1) != "",
-                   _entry(F.lit(f"{k}_score"), F.regexp_extract(c["glued"], p, 1)))
+            let(F.regexp_extract(c["glued"], p, 1), lambda v, k=k: F.when(v != "", _entry(F.lit(f"{k}_score"), v)))
             for k, p in CHART_PATTERNS
         ]
         return F.filter(F.array(*found), lambda e: e.isNotNull())
 
     def step(acc, c):
-        a = F.concat(acc, pairs(c))
-        b = F.when(F.size(a) == 0, rows(c)).otherwise(a)
-        return F.when(F.size(b) == 0, patterns(c)).otherwise(b)
+        # Pairs always; rows only when nothing was found so far; patterns
+        # only when rows found nothing either.
+        later = let(rows(c), lambda b: F.when(F.size(b) > 0, b).otherwise(patterns(c)))
+        return let(F.concat(acc, pairs(c)), lambda a: F.when(F.size(a) > 0, a).otherwise(later))
 
     return F.aggregate(F.coalesce(F.col("charts"), F.array()), F.array().cast(ENTRIES), step)
 
@@ -298,12 +298,12 @@ def free_text_entries() -> Column:
             return F.filter(F.transform(z, lambda x: classify_metric(metric_key(x["l"]), x["v"])), lambda e: e.isNotNull())
 
         loose = F.concat(pattern(r"^:*([^:]+):\s*(.+)$"), pattern(r"^=*([^=]+)=\s*(.+)$"))
-        return F.when(F.size(items) > 0, items).otherwise(loose)
+        return let(items, lambda it: F.when(F.size(it) > 0, it).otherwise(loose))
 
     sections = ranking_sections()
     page = F.array(F.struct(F.lit(0).alias("order"), F.col("body.lines").alias("lines"),
                             F.array().cast("array<struct<lines:array<string>>>").alias("items")))
-    containers = F.when(F.size(sections) > 0, sections).otherwise(page)
+    containers = let(sections, lambda s: F.when(F.size(s) > 0, s).otherwise(page))
     return F.flatten(F.transform(containers, one))
 
 
@@ -367,7 +367,7 @@ def ranking_metrics_map() -> Column:
     cards, sections and free text, then the loose strategy only when all of
     them found nothing."""
     first = F.concat(chart_entries(), card_entries(), section_entries(), free_text_entries())
-    return last_wins_map(F.when(F.size(first) > 0, first).otherwise(loose_entries()))
+    return last_wins_map(let(first, lambda f: F.when(F.size(f) > 0, f).otherwise(loose_entries())))
 
 
 def _container_stats(c: Column) -> Column:
@@ -387,7 +387,7 @@ def _container_stats(c: Column) -> Column:
         )
 
     texts = F.filter(F.transform(c["divs"], from_div), lambda e: e.isNotNull())
-    return F.when(F.size(pairs) > 0, pairs).otherwise(texts)
+    return let(pairs, lambda p: F.when(F.size(p) > 0, p).otherwise(texts))
 
 
 def key_stats_map() -> Column:
@@ -399,7 +399,8 @@ def key_stats_map() -> Column:
     second = F.filter(F.array(*[F.when(nxt[k].isNotNull(), _entry(F.lit(k), nxt[k]["text"])) for _, k in KNOWN_STATS]),
                       lambda e: e.isNotNull())
     third = F.flatten(F.transform(F.coalesce(F.col("stats_containers"), F.array()), _container_stats))
-    chosen = F.when(F.size(first) > 0, first).when(F.size(second) > 0, second).otherwise(third)
+    chosen = let(first, lambda a: F.when(F.size(a) > 0, a).otherwise(
+        let(second, lambda b: F.when(F.size(b) > 0, b).otherwise(third))))
     return last_wins_map(chosen)
 
 
@@ -430,7 +431,7 @@ def subjects_list() -> Column:
     )
     empty = F.array().cast("array<struct<category:string,name:string>>")
     main = F.coalesce(main, empty)
-    return F.when(F.size(main) > 0, main).otherwise(F.coalesce(fb, empty))
+    return let(main, lambda a: F.when(F.size(a) > 0, a).otherwise(F.coalesce(fb, empty)))
 
 
 def ranked_subjects_list() -> Column:

@@ -41,6 +41,18 @@ def work_dir(spark: SparkSession) -> str:
     return current
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared work folder and read it from there.
+
+    For results that later steps read more than once (an aggregate joined
+    back to its own input): the expensive work above, such as HTML
+    extraction, then runs once, and the lineage is cut, so a lost executor
+    recomputes nothing before this point.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused output folder below the work folder."""
     base = work_dir(spark).rstrip("/")
