@@ -353,6 +353,16 @@ def json_records_sink(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_json_records(spark, out, schema)
 
 
+def union_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Ranking records of two runs, league-page extraction and snapshot files,
+    each written as its own batch folder, read back as one table; a run whose
+    folder was never completed would be left out."""
+    out = fresh_path(spark, "runs")
+    league.ranking_records_with_errors(_t(spark, root, "league_pages")).write.parquet(f"{out}/league_pages")
+    snapshots.parse_snapshots(_t(spark, root, "snapshot_files")).write.parquet(f"{out}/snapshot_files")
+    return sinks.union_batches(spark, [f"{out}/league_pages", f"{out}/snapshot_files"])
+
+
 def snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     r = _t(spark, root, "stored_rankings")
     out = fresh_path(spark, "snapshot")

@@ -81,6 +81,35 @@ def json_export(df: DataFrame, path: str, export_time: dt.datetime) -> None:
     export_manifest(df, export_time).coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
 
 
+def finished(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` completed (the writer's ``_SUCCESS`` marker)."""
+    from .tables import exists
+
+    return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def union_batches(spark: SparkSession, folders: list[str], fmt: str = "parquet") -> DataFrame:
+    """One table from the outputs of several runs or chunks, repeats kept.
+
+    A folder whose write never completed (no ``_SUCCESS`` marker) is a failed
+    run and is skipped, so the rest still count. Columns are matched by name;
+    a column that one batch lacks is null in its rows. ``batch`` names the
+    folder each row came from. Only folder listings touch the driver: the
+    rows are read by one scan per batch and concatenated without a shuffle.
+    """
+    parts = [
+        spark.read.format(fmt).load(f).withColumn("batch", F.lit(f.rstrip("/").rsplit("/", 1)[-1]))
+        for f in folders
+        if finished(spark, f)
+    ]
+    if not parts:
+        return spark.createDataFrame([], "batch string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select("batch", *[c for c in out.columns if c != "batch"])
+
+
 @dataclass
 class Sink:
     """One export target. ``kind`` is a Spark data source name (``csv``,

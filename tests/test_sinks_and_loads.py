@@ -133,3 +133,26 @@ def test_enrich_never_multiplies(spark, odd):
 
 def test_norm_helper():
     assert norm([1.0000001, None]) == (1.0, None)
+
+
+def test_union_batches_keeps_repeats_and_skips_unfinished_runs(spark):
+    base = scratch()
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id long, name string")
+    b = spark.createDataFrame([(2, 7.5)], "id long, score double")
+    c = spark.createDataFrame([(3, "never finished")], "id long, name string")
+    a.write.parquet(f"{base}/first")
+    b.write.parquet(f"{base}/second")
+    c.write.parquet(f"{base}/broken")
+    # The third run stands for one that died before committing its output.
+    os.remove(f"{base}/broken/_SUCCESS")
+    out = sinks.union_batches(spark, [f"{base}/first", f"{base}/second", f"{base}/broken", f"{base}/absent"])
+    assert out.columns == ["batch", "id", "name", "score"]
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("first", 1, "x", None), ("first", 1, "x", None), ("second", 2, None, 7.5)]
+
+
+def test_union_batches_job_holds_both_runs(spark, tiny):
+    out = entrypoints.union_batches(spark, tiny)
+    counts = {r["batch"]: r["n"] for r in out.groupBy("batch").agg(F.count("*").alias("n")).collect()}
+    assert counts["league_pages"] == entrypoints.rankings_job(spark, tiny).count()
+    assert counts["snapshot_files"] == entrypoints.json_records_scan(spark, tiny).count()
