@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..sources import snapshots
+from ..sources.tables import exists, work_dir
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,26 +81,71 @@ def _capture_summary(batch: DataFrame) -> DataFrame:
     ).select("url", "_n.page_id", "_n.captured_at", "_n.html", "n_captures", "first_captured_at")
 
 
-def upsert_latest_captures(captures: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Merge each micro-batch of captures into the newest-capture table.
+# Hash buckets of the newest-capture table. A micro-batch rewrites only the
+# buckets its URLs fall into; size it so that one bucket stays a few hundred
+# megabytes at the expected table size.
+CAPTURE_BUCKETS = 64
 
-    A micro-batch writes one summary row per URL it saw; the table is the
-    merge of all summaries (see :func:`read_latest_captures`): the newest
-    capture by (time, page id) wins, so an older capture never replaces a
-    newer one whatever the arrival order, counts add up and the first
-    capture time is the least.
-    """
-    _run(captures, _epoch_writer(table_path, _capture_summary), checkpoint)
 
+def _bucket_of(url):
+    return F.pmod(F.xxhash64(url), F.lit(CAPTURE_BUCKETS)).cast("int")
 
-def read_latest_captures(spark: SparkSession, table_path: str) -> DataFrame:
-    s = spark.read.schema(CAPTURE_STATE + ", epoch bigint").parquet(table_path)
+
+def _merge_summaries(rows: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("page_id", "captured_at", "html"), F.struct("captured_at", "page_id"))
-    return s.groupBy("url").agg(
+    return rows.groupBy("url").agg(
         newest.alias("_n"), F.sum("n_captures").alias("n_captures"), F.min("first_captured_at").alias("first_captured_at")
     ).select("url", "_n.page_id", "_n.captured_at", "_n.html", "n_captures", "first_captured_at")
 
 
+def _merge_writer(table_path: str):
+    """foreachBatch sink that merges a micro-batch into the table by URL.
+
+    The table is partitioned by a hash bucket of the URL. A batch reads only
+    the buckets it touches, merges its per-URL summary into them (the newer
+    capture wins, counts add up, the first capture time is the least) and
+    overwrites just those buckets. Every row of a rewritten bucket carries
+    the batch's epoch, so a batch replayed after a crash skips the buckets it
+    had already merged and merges the rest: nothing is counted twice.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        work_dir(spark)
+        summary = _capture_summary(batch).withColumn("bucket", _bucket_of(F.col("url")))
+        touched = [r[0] for r in summary.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        if exists(spark, table_path):
+            current = (spark.read.schema(CAPTURE_STATE + ", epoch bigint, bucket int").parquet(table_path)
+                       .where(F.col("bucket").isin(touched)))
+            done = [r[0] for r in current.where(F.col("epoch") >= epoch).select("bucket").distinct().collect()]
+            summary = summary.where(~F.col("bucket").isin(done))
+            current = current.where(~F.col("bucket").isin(done))
+            merged = _merge_summaries(current.drop("epoch", "bucket").unionByName(summary.drop("bucket")))
+        else:
+            merged = summary.drop("bucket")
+        # Materialise before overwriting the buckets the merge has just read.
+        out = merged.withColumns({"epoch": F.lit(epoch).cast("bigint"), "bucket": _bucket_of(F.col("url"))}).checkpoint()
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table_path))
+
+    return write
+
+
+def upsert_latest_captures(captures: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Keep the newest capture of each URL in a table, merging every
+    micro-batch of captures into it by URL (see :func:`_merge_writer`). The
+    result does not depend on arrival order or batch boundaries."""
+    _run(captures, _merge_writer(table_path), checkpoint)
+
+
+def read_latest_captures(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest-capture table: one row per URL."""
+    s = spark.read.schema(CAPTURE_STATE + ", epoch bigint, bucket int").parquet(table_path)
+    return s.select(*[f.name for f in T.StructType.fromDDL(CAPTURE_STATE).fields])
+
+
 # -------------------------------------------------------- run-log totals
 
 

@@ -66,3 +66,26 @@ def test_daily_run_stats_late_rows(spark, odd):
         F.count_if(F.col("end_time").isNull()).alias("unfinished"),
     ).withColumn("rate", F.when(F.col("urls") != 0, F.col("succeeded") / F.col("urls") * 100))
     assert same_rows(rows_of(got), rows_of(want))
+
+
+def test_latest_capture_table_resumes_and_replays(spark, odd):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(base, "in")
+    df = read_table(spark, odd, "profile_pages")
+    first, second = df.randomSplit([0.5, 0.5], seed=11)
+    first.write.parquet(os.path.join(src, "profile_pages_a.parquet"))
+    ingest.upsert_latest_captures(ingest.table_stream(spark, src, "profile_pages", 1), f"{base}/t", f"{base}/c")
+    # A batch replayed after a crash finds its buckets already merged.
+    merge = ingest._merge_writer(f"{base}/t")
+    table_before = rows_of(ingest.read_latest_captures(spark, f"{base}/t"))
+    merge(first, 0)
+    assert same_rows(rows_of(ingest.read_latest_captures(spark, f"{base}/t")), table_before)
+    second.write.parquet(os.path.join(src, "profile_pages_b.parquet"))
+    ingest.upsert_latest_captures(ingest.table_stream(spark, src, "profile_pages", 1), f"{base}/t", f"{base}/c")
+    got = ingest.read_latest_captures(spark, f"{base}/t")
+    assert got.count() == got.select("url").distinct().count()
+    newest = F.max_by(F.struct("page_id", "captured_at", "html"), F.struct("captured_at", "page_id"))
+    want = df.groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_captures"),
+                                 F.min("captured_at").alias("first_captured_at")).select(
+        "url", "n.page_id", "n.captured_at", "n.html", "n_captures", "first_captured_at")
+    assert same_rows(rows_of(got), rows_of(want))
