@@ -112,7 +112,7 @@ def _merge_writer(table_path: str):
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         work_dir(spark)
-        summary = _capture_summary(batch).withColumn("bucket", _bucket_of(F.col("url")))
+        summary = _capture_summary(batch).withColumn("bucket", _bucket_of(F.col("url"))).checkpoint()
         touched = [r[0] for r in summary.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -123,11 +123,12 @@ def _merge_writer(table_path: str):
             summary = summary.where(~F.col("bucket").isin(done))
             current = current.where(~F.col("bucket").isin(done))
             merged = _merge_summaries(current.drop("epoch", "bucket").unionByName(summary.drop("bucket")))
+            # Materialise before overwriting the buckets the merge has just read.
+            out = merged.withColumns({"epoch": F.lit(epoch).cast("bigint"), "bucket": _bucket_of(F.col("url"))}).checkpoint()
         else:
-            merged = summary.drop("bucket")
-        # Materialise before overwriting the buckets the merge has just read.
-        out = merged.withColumns({"epoch": F.lit(epoch).cast("bigint"), "bucket": _bucket_of(F.col("url"))}).checkpoint()
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            out = summary.withColumn("epoch", F.lit(epoch).cast("bigint"))
+        # One writer per bucket, so a bucket is one file rather than one per task.
+        (out.repartition(F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table_path))
 
     return write
