@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from .operators import checks, history, joins, league, prepare, profile, reports, scores
 from .plans import jobs
+from .functions.stamps import new_batch_id
 from .schemas import SCORE_COLUMNS
 from .sources import pages, sinks, snapshots, warehouse
 from .sources.tables import fresh_path, materialize, read_table, work_dir
@@ -244,7 +245,7 @@ def url_pick(spark: SparkSession, root: str) -> DataFrame:
 def rankings_table_shape(spark: SparkSession, root: str) -> DataFrame:
     files = _t(spark, root, "snapshot_files")
     load_time = _newest(files, "modified_at")
-    batch = f"rankings_{load_time:%Y%m%d_%H%M%S}"
+    batch = new_batch_id("rankings", load_time)
     return prepare.rankings_table_shape(snapshots.snapshot_records(files), batch, load_time)
 
 
@@ -402,7 +403,7 @@ def export_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_time(files: DataFrame) -> tuple[str, dt.datetime]:
     t = _newest(files, "modified_at")
-    return f"rankings_{t:%Y%m%d_%H%M%S}", t
+    return new_batch_id("rankings", t), t
 
 
 def rankings_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
@@ -418,7 +419,7 @@ def details_load(spark: SparkSession, root: str) -> DataFrame:
     p = _t(spark, root, "profile_pages")
     stored = _t(spark, root, "stored_details")
     when = _newest(p, "captured_at")
-    rows = jobs.details_rows_for_load(p, f"universities_{when:%Y%m%d_%H%M%S}", when)
+    rows = jobs.details_rows_for_load(p, new_batch_id("universities", when), when)
     out = fresh_path(spark, "details-table")
     warehouse.details_load(rows, stored, out, "append")
     return stored.unionByName(warehouse.read_table_folder(spark, out, "stored_details"))
@@ -428,7 +429,7 @@ def combined_load(spark: SparkSession, root: str) -> DataFrame:
     lp, p = _t(spark, root, "league_pages"), _t(spark, root, "profile_pages")
     stored_r, stored_d = _t(spark, root, "stored_rankings"), _t(spark, root, "stored_details")
     when = _newest(p, "captured_at")
-    batch = f"full_pipeline_{when:%Y%m%d_%H%M%S}"
+    batch = new_batch_id("full_pipeline", when)
     out = fresh_path(spark, "combined")
     results = []
     recs = league.ranking_records_with_errors(lp).where(F.col("error").isNull()).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.ranking import DEFAULT_BASE
+from ..functions.stamps import new_batch_id
 from ..operators import joins, league, prepare, profile, scores
 from ..sources import sinks, warehouse
 
@@ -109,7 +110,7 @@ def run_full(spark: SparkSession, league_pages: DataFrame, profile_pages: DataFr
              stored_details: DataFrame, work: str, batch_stamp: dt.datetime) -> dict[str, DataFrame]:
     """Rankings and profiles, joined, filled, rescaled per edition, stored
     under one batch id, exported to every enabled sink, and logged."""
-    batch_id = f"full_pipeline_{batch_stamp:%Y%m%d_%H%M%S}"
+    batch_id = new_batch_id("full_pipeline", batch_stamp)
     rankings = run_rankings(league_pages, f"{work}/rankings")
     details = run_details(ranking_profile_urls(rankings), profile_pages, f"{work}/details")
 

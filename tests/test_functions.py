@@ -73,3 +73,16 @@ def test_clip_description(spark):
     texts = ["x" * 50, "x" * 51, "x" * 500, "x" * 501]
     got = run(spark, metrics.clip_description, texts)
     assert got[0] is None and got[1] == texts[1] and got[2] == texts[2] and len(got[3]) == 503
+
+
+def test_batch_stamps(spark):
+    import datetime as dt
+
+    from rankwright.functions.stamps import batch_stamp, new_batch_id, stamped_name
+
+    t = dt.datetime(2025, 1, 31, 14, 25, 1)
+    assert new_batch_id("rankings", t) == "rankings_20250131_142501"
+    assert len(new_batch_id("rankings")) == 36
+    assert stamped_name("rankings_{timestamp}.csv", t) == "rankings_20250131_142501.csv"
+    df = spark.createDataFrame([(t,)], "t timestamp_ntz")
+    assert df.select(batch_stamp("details", F.col("t"))).first()[0] == "details_20250131_142501"
