@@ -63,8 +63,10 @@ def institution_identity(df: DataFrame, max_rounds: int | None = None) -> DataFr
     """Connected groups of rows linked by a shared URL or a shared (name, country).
 
     Rows and link keys form a bipartite graph; each row starts with its own id
-    as label and labels flow row -> key -> row as minima until nothing changes.
-    Every round is one aggregate and one join on the key, and lineage is cut
+    as label and labels flow row -> key -> row as minima until nothing changes;
+    each round also replaces a label by the label of the row it names, so long
+    chains of links settle in few rounds. Every round is two aggregates and
+    three joins, none of which can fan out, and lineage is cut
     with ``checkpoint()`` so that long chains stay cheap to recover. Rounds
     run until no label moves; ``max_rounds`` only guards against a runaway
     job and raises rather than return unfinished groups.
@@ -84,8 +86,15 @@ def institution_identity(df: DataFrame, max_rounds: int | None = None) -> DataFr
             raise RuntimeError(f"institution groups not settled after {max_rounds} rounds")
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
         pulled = edges.join(key_min, "key").groupBy("id").agg(F.min("label").alias("pulled"))
-        new = labels.join(pulled, "id", "left").select(
-            "id", F.least("label", F.coalesce("pulled", "label")).alias("label"), (F.col("pulled") < F.col("label")).alias("_moved")
+        prop = labels.join(pulled, "id", "left").select(
+            "id", F.least("label", F.coalesce("pulled", "label")).alias("label"), F.col("label").alias("_old")
+        ).checkpoint()
+        # Shortcut: a label is itself a row id, so take that row's label too.
+        # Chains then shrink geometrically instead of by one hop per round.
+        hop = prop.select(F.col("id").alias("_lid"), F.col("label").alias("_hop"))
+        jumped = F.least("label", F.coalesce("_hop", "label"))
+        new = prop.join(hop, prop["label"] == hop["_lid"], "left").select(
+            "id", jumped.alias("label"), (jumped < F.col("_old")).alias("_moved")
         ).checkpoint()
         moved = new.where("_moved").limit(1).count()
         labels = new.drop("_moved")
