@@ -201,3 +201,48 @@ def position_cards(pid, h):
                 if pos is not None:
                     out[metric_key(ls[0]) + "_rank"] = pos
     return [(pid, k, v) for k, v in out.items()]
+def _doc(r):
+    return list(r.iter())
+def _first_text_wrapper(r, needle):
+    st=list(reversed([(k, r) for k in r.kids]))
+    while st:
+        n, parent = st.pop()
+        if isinstance(n, str):
+            if needle in n.lower():
+                p = parent
+                while p is not None and p.tag != "#root":
+                    if p.tag == "div" and "profiles-section-wrapper" in (p.attrs.get("data-testid") or ""):
+                        return p
+                    p = p.parent
+                return None
+        elif n.tag not in ("script", "style"):
+            st.extend(reversed([(k, n) for k in n.kids]))
+    return None
+def subjects(pid, h):
+    if not h: return []
+    r = parse(h); doc = _doc(r); pos = {id(e): i for i, e in enumerate(doc)}
+    box = _first_text_wrapper(r, "subjects taught")
+    if box is None:
+        box = next((e for e in doc if e.tag == "div" and ((e.attrs.get("data-testid") == "profiles-section-wrapper" and e.attrs.get("id") == "subjects") or e.attrs.get("data-testid") == "subjects")), None)
+    rows = []
+    if box is not None:
+        for h3 in [e for e in box.iter() if e.tag == "h3"]:
+            cat = h3.text().strip()
+            if not cat: continue
+            after = doc[pos[id(h3)] + 1:]
+            lst = next((e for e in after if e.tag == "ul" and "css-19cj1d2" in e.classes()), None) or next((e for e in after if e.tag == "ul"), None)
+            if lst is None: continue
+            rows += [(cat, li.text().strip()) for li in lst.iter() if li.tag == "li" and li.text().strip()]
+    if not rows:
+        seen = set()
+        for d in [e for e in doc if e.tag == "div" and "css-ejuz3m" in e.classes()]:
+            for h3 in [e for e in d.iter() if e.tag == "h3"]:
+                if id(h3) in seen: continue
+                seen.add(id(h3))
+                cat = h3.text().strip()
+                if not cat: continue
+                sibs = [k for k in h3.parent.kids if isinstance(k, El)]
+                ul = next((s for s in sibs[sibs.index(h3) + 1:] if s.tag == "ul"), None)
+                if ul is None: continue
+                rows += [(cat, li.text().strip()) for li in ul.iter() if li.tag == "li" and li.text().strip()]
+    return [(pid, i, c, n) for i, (c, n) in enumerate(rows)]

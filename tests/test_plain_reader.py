@@ -33,6 +33,7 @@ def _profiles(root):
         "detail_name": [plain_html.detail_name(p["page_id"], p["url"], p["html"]) for p in pages],
         "additional_info": [plain_html.additional_info(p["page_id"], p["html"]) for p in pages],
         "position_cards": [x for p in pages for x in plain_html.position_cards(p["page_id"], p["html"])],
+        "subjects": [x for p in pages for x in plain_html.subjects(p["page_id"], p["html"])],
     }
 
 
