@@ -432,9 +432,10 @@ def combined_load(spark: SparkSession, root: str) -> DataFrame:
     batch = new_batch_id("full_pipeline", when)
     out = fresh_path(spark, "combined")
     results = []
-    recs = league.ranking_records_with_errors(lp).where(F.col("error").isNull()).select(
+    # Extracted once: numbering the new rows samples and then reads its input.
+    recs = materialize(league.ranking_records_with_errors(lp).where(F.col("error").isNull()).select(
         "rank", "name", "country", "university_url", *SCORE_COLUMNS,
-        F.col("page_id").alias("path"), F.col("row_pos").alias("pos"))
+        F.col("page_id").alias("path"), F.col("row_pos").alias("pos")))
     for table, load in [
         ("university_rankings", lambda: warehouse.rankings_load(recs, stored_r, f"{out}/rankings", batch, when)),
         ("university_details", lambda: warehouse.details_load(jobs.details_rows_for_load(p, batch, when), stored_d,
@@ -466,7 +467,10 @@ def rankings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def details_job(spark: SparkSession, root: str) -> DataFrame:
     recs = league.ranking_records_with_errors(_t(spark, root, "league_pages"))
-    return jobs.run_details(jobs.ranking_profile_urls(recs), _t(spark, root, "profile_pages"), fresh_path(spark, "details"))
+    # The URL list is read twice (to pick captures and to order the results):
+    # extract it once.
+    urls = materialize(jobs.ranking_profile_urls(recs))
+    return jobs.run_details(urls, _t(spark, root, "profile_pages"), fresh_path(spark, "details"))
 
 
 def url_list_details_job(spark: SparkSession, root: str) -> DataFrame:

@@ -158,26 +158,26 @@ def ranking_rows(pages: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
 
 def ranking_records_with_errors(pages: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
     """Ranking records tagged with the page's edition and capture time, plus
-    one error row (record fields null) for each page without a league table."""
+    one error row (record fields null) for each page without a league table.
+
+    Both kinds of row come out of one explode over one matched row per page,
+    so the HTML of each page is read once."""
     tags = ["page_id", "year", "view", "captured_at"]
     m = match(pages, _ranking_request(), keep=tags)
     recs = _records(m, base, tags)
-    ok = recs.where("has_table").select(*tags, F.posexplode("records").alias("row_pos", "x"))
-    ok = ok.select(
-        *tags[:1],
-        F.col("row_pos").cast("int").alias("row_pos"),
-        *tags[1:],
-        *[F.col("x")[c].alias(c) for c in RECORD_FIELDS],
-        F.lit(None).cast("string").alias("error"),
-    )
-    bad = recs.where(~F.col("has_table")).select(
+    rec_type = recs.schema["records"].dataType.elementType
+    items = F.when(
+        F.col("has_table"),
+        F.transform("records", lambda x: F.struct(x.alias("x"), F.lit(None).cast("string").alias("error"))),
+    ).otherwise(F.array(F.struct(F.lit(None).cast(rec_type).alias("x"), F.lit(NO_TABLE_ERROR).alias("error"))))
+    out = recs.select(*tags, F.posexplode(items).alias("row_pos", "it"))
+    return out.select(
         "page_id",
-        F.lit(None).cast("int").alias("row_pos"),
+        F.when(F.col("it.error").isNull(), F.col("row_pos")).cast("int").alias("row_pos"),
         *tags[1:],
-        *[F.lit(None).cast(ok.schema[c].dataType).alias(c) for c in RECORD_FIELDS],
-        F.lit(NO_TABLE_ERROR).alias("error"),
+        *[F.col("it.x")[c].alias(c) for c in RECORD_FIELDS],
+        F.col("it.error").alias("error"),
     )
-    return ok.unionByName(bad)
 
 
 def result_count(pages: DataFrame) -> DataFrame:
