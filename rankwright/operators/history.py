@@ -88,10 +88,11 @@ def institution_identity(df: DataFrame, max_rounds: int | None = None) -> DataFr
         pulled = edges.join(key_min, "key").groupBy("id").agg(F.min("label").alias("pulled"))
         prop = labels.join(pulled, "id", "left").select(
             "id", F.least("label", F.coalesce("pulled", "label")).alias("label"), F.col("label").alias("_old")
-        ).checkpoint()
-        # Shortcut: a label is itself a row id, so take that row's label too.
-        # Chains then shrink geometrically instead of by one hop per round.
-        hop = prop.select(F.col("id").alias("_lid"), F.col("label").alias("_hop"))
+        )
+        # Shortcut: a label is itself a row id, so take that row's label too
+        # (as of the last round, already materialised). Chains then shrink
+        # geometrically instead of by one hop per round.
+        hop = labels.select(F.col("id").alias("_lid"), F.col("label").alias("_hop"))
         jumped = F.least("label", F.coalesce("_hop", "label"))
         new = prop.join(hop, prop["label"] == hop["_lid"], "left").select(
             "id", jumped.alias("label"), (jumped < F.col("_old")).alias("_moved")
