@@ -71,7 +71,7 @@ def clean_details(records: DataFrame) -> DataFrame:
     without a name. Idempotent."""
     subj = F.transform(
         F.filter(F.col("subjects"), lambda s: ~is_blank(s["name"])),
-        lambda s: s.withField("name", ustrip(s["name"])),
+        lambda s: s.withField("category", ustrip(s["category"])).withField("name", ustrip(s["name"])),
     )
     return records.withColumns(
         {
