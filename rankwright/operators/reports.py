@@ -160,14 +160,24 @@ def approx_score_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_institutions(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_institutions(df: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Per country: approximate count of distinct institution URLs.
 
-    HyperLogLog++ (``approx_count_distinct``) is exact below its sparse
-    threshold and within ``rsd`` relative error above it.
+    HyperLogLog++ (``approx_count_distinct``) sketches are merged map-side,
+    so a country with very many rows costs no more than a small one, and
+    the estimate is within ``rsd`` relative error. Small counts must be
+    exact, which a sketch does not promise (two URLs can share a register), so
+    countries whose estimate is under twice ``exact_below`` are recounted
+    exactly. Their distinct (country, URL) pairs are few by construction, so
+    the recount shuffles little.
     """
-    s = df.where(_nonempty("country") & _nonempty("university_url"))
-    return s.groupBy("country").agg(F.approx_count_distinct("university_url", rsd).alias("approx_institutions"))
+    s = df.where(_nonempty("country") & _nonempty("university_url")).select("country", "university_url")
+    approx = s.groupBy("country").agg(F.approx_count_distinct("university_url", rsd).alias("_approx"))
+    small = approx.where(F.col("_approx") < 2 * exact_below).select("country")
+    exact = (s.join(small, "country", "left_semi").select("country", "university_url").distinct()
+             .groupBy("country").agg(F.count(F.lit(1)).alias("_exact")))
+    out = approx.join(exact, "country", "left")
+    return out.select("country", F.coalesce("_exact", "_approx").alias("approx_institutions"))
 
 
 def export_manifest(df: DataFrame, export_time: dt.datetime) -> DataFrame:
