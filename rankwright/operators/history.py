@@ -39,16 +39,21 @@ def rank_history(df: DataFrame) -> DataFrame:
 
 
 def batch_diff(df: DataFrame, old_batch: str, new_batch: str) -> DataFrame:
-    """Institutions added, dropped, moved or unchanged between two batches."""
-    s = _with_url(df).where(F.col("scrape_batch_id").isin(old_batch, new_batch))
-    per = s.groupBy("university_url").agg(
-        F.min_by(F.struct(F.lit(True).alias("present"), F.col("rank_position").alias("rank")),
-                 F.when(F.col("scrape_batch_id") == old_batch, F.col("id"))).alias("_old"),
-        F.min_by(F.struct(F.lit(True).alias("present"), F.col("rank_position").alias("rank")),
-                 F.when(F.col("scrape_batch_id") == new_batch, F.col("id"))).alias("_new"),
-    )
-    old_p, new_p = F.col("_old.present").isNotNull(), F.col("_new.present").isNotNull()
-    old_r, new_r = F.col("_old.rank"), F.col("_new.rank")
+    """Institutions added, dropped, moved or unchanged between two batches.
+
+    Each side is reduced to one row per URL (the row with the least id) before
+    a full outer join on the URL, so the join can never multiply rows."""
+    s = _with_url(df)
+
+    def side(batch: str, name: str) -> DataFrame:
+        one = s.where(F.col("scrape_batch_id") == batch).groupBy("university_url").agg(
+            F.min_by(F.col("rank_position"), F.col("id")).alias(name))
+        return one.withColumn(f"_in_{name}", F.lit(True))
+
+    old, new = side(old_batch, "old_rank"), side(new_batch, "new_rank")
+    per = old.join(new, "university_url", "full_outer")
+    old_p, new_p = F.col("_in_old_rank").isNotNull(), F.col("_in_new_rank").isNotNull()
+    old_r, new_r = F.col("old_rank"), F.col("new_rank")
     status = (
         F.when(new_p & ~old_p, "added")
         .when(old_p & ~new_p, "dropped")

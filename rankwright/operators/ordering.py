@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import work_dir
+
 
 def _parts(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -23,12 +25,17 @@ def with_position(df: DataFrame, group_cols: list[str], order_cols: list, name:
     order. ``group_cols + order_cols`` must order the rows totally (end with a
     unique column), so positions are the same on every recomputation."""
     keys = [F.col(c) if isinstance(c, str) else c for c in [*group_cols, *order_cols]]
+    # Partition ids and row ids depend on the physical partitioning, which
+    # adaptive execution may coalesce differently for each reader, and on
+    # recomputation after a lost executor. The numbered rows are therefore
+    # written once to the shared work folder and both readers use that copy.
+    work_dir(df.sparkSession)
     s = (
         df.repartitionByRange(_parts(df), *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    ).checkpoint()
     stats = s.groupBy("_pid", *group_cols).agg(F.min("_mid").alias("_start"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

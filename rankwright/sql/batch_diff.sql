@@ -9,7 +9,7 @@ pick AS (
            coalesce((SELECT scrape_batch_id FROM b ORDER BY t ASC, scrape_batch_id ASC LIMIT 1 OFFSET 0), '') AS old_batch
 ),
 firsts AS (
-    SELECT scrape_batch_id, university_url, arg_min(rank_position, id) AS rank_position
+    SELECT scrape_batch_id, university_url, arg_min_null(rank_position, id) AS rank_position
     FROM stored_rankings
     WHERE university_url IS NOT NULL AND university_url <> ''
     GROUP BY scrape_batch_id, university_url
