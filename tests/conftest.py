@@ -42,3 +42,8 @@ def odd() -> str:
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")

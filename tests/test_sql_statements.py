@@ -23,3 +23,20 @@ def test_matches_sql(spark, request, name, folder):
     want = [tuple(norm(x) for x in r) for r in expected]
     assert len(got) == len(want)
     assert same_rows(got, want)
+
+
+# Jobs whose answer depends on row order within a group or on one row per
+# key: checked again on the larger tables, which arrive in several partitions.
+ORDER_SENSITIVE = ["batch_diff", "capture_changes", "chunk_assign", "chunk_success_gate", "latest_rankings",
+                   "rank_sequence_check", "rankings_summary"]
+
+
+@pytest.mark.parametrize("name", ORDER_SENSITIVE)
+def test_matches_sql_on_larger_tables(spark, sf01, name):
+    df = getattr(entrypoints, name)(spark, sf01)
+    cols, expected = duck(sf01, oracles.sql(name))
+    assert df.columns == cols
+    got = rows_of(df)
+    want = [tuple(norm(x) for x in r) for r in expected]
+    assert len(got) == len(want)
+    assert same_rows(got, want)
