@@ -114,6 +114,10 @@ def details_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.details_coverage(_t(spark, root, "stored_details"))
 
 
+def subject_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.subject_coverage(_t(spark, root, "stored_details"))
+
+
 def extracted_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.extracted_totals(_t(spark, root, "stored_details"))
 

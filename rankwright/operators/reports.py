@@ -83,6 +83,26 @@ def details_coverage(df: DataFrame) -> DataFrame:
                       F.coalesce("subjects", F.lit(0)).alias("subjects"))
 
 
+def subject_coverage(details: DataFrame) -> DataFrame:
+    """Per subject name: how many institutions teach it and under how many
+    category headings, over the latest stored profile of each URL.
+
+    The profile rows are first reduced to one per URL (``max_by`` on id,
+    combined map-side), then their subject lists are exploded and counted;
+    a subject taught everywhere is counted with partial aggregation.
+    """
+    latest = details.where(_nonempty("university_url")).groupBy("university_url").agg(
+        F.max_by(F.col("subjects_data"), F.col("id")).alias("subjects_data"))
+    items = latest.select("university_url", F.explode(F.from_json("subjects_data", SUBJECTS)).alias("s")).select(
+        "university_url", F.col("s.category").alias("category"), F.col("s.name").alias("subject"))
+    items = items.where(F.col("subject").isNotNull() & (F.col("subject") != ""))
+    return items.groupBy("subject").agg(
+        F.countDistinct("university_url").alias("institutions"),
+        F.countDistinct("category").alias("categories"),
+        F.count(F.lit(1)).alias("listings"),
+    )
+
+
 def extracted_totals(df: DataFrame) -> DataFrame:
     """Per load batch: metric entries, statistic entries and subjects."""
     metrics = F.coalesce(F.size(F.json_object_keys("ranking_data")), F.lit(0))
