@@ -194,6 +194,13 @@ def capture_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.capture_changes(_t(spark, root, "profile_pages"))
 
 
+def profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of extracted metrics and statistics between consecutive
+    successful captures of each profile URL."""
+    recs = profile.detail_records(_t(spark, root, "profile_pages"), carry=("captured_at",))
+    return history.profile_drift(recs)
+
+
 # ------------------------------------------------------- joins and lookups
 
 

@@ -155,3 +155,48 @@ def capture_changes(pages: DataFrame) -> DataFrame:
     gap = F.floor((F.unix_micros(F.col("captured_at").cast("timestamp")) - F.unix_micros(F.col("_prev_at").cast("timestamp"))) / 1_000_000)
     return j.select("page_id", "url", "prev_page_id", (~F.col("_d").eqNullSafe(F.col("_prev_d"))).alias("changed"),
                     gap.cast("bigint").alias("gap_seconds"))
+
+
+def _map_changes(cur, prev):
+    """(added keys, removed keys, keys whose value changed), each sorted."""
+    kc, kp = F.map_keys(cur), F.map_keys(prev)
+    changed = F.filter(F.array_intersect(kc, kp),
+                       lambda k: ~F.element_at(cur, k).eqNullSafe(F.element_at(prev, k)))
+    return F.array_sort(F.array_except(kc, kp)), F.array_sort(F.array_except(kp, kc)), F.array_sort(changed)
+
+
+def profile_drift(records: DataFrame) -> DataFrame:
+    """For each successful profile capture after the first of its URL: what
+    changed since the previous successful capture of that URL.
+
+    ``records`` are extracted profile records (``page_id``, ``url``,
+    ``captured_at``, ``name``, ``ranking_data``, ``key_stats``, ``error``).
+    Captures are ordered by time, then page id; the previous one is found by
+    an equi-join on ``(url, position - 1)``, so a URL captured very often is
+    spread over many tasks rather than gathered into one window.
+    """
+    ok = records.where(F.col("error").isNull()).select(
+        "page_id", "url", "captured_at", "name",
+        F.coalesce("ranking_data", F.create_map().cast("map<string,string>")).alias("m"),
+        F.coalesce("key_stats", F.create_map().cast("map<string,string>")).alias("k"),
+    )
+    # Numbering samples its input before reading it: extract the records once.
+    work_dir(records.sparkSession)
+    pos = with_position(ok.checkpoint(), ["url"], ["captured_at", "page_id"], "_pos")
+    prev = pos.select("url", (F.col("_pos") + 1).alias("_pos"), F.col("page_id").alias("prev_page_id"),
+                      F.col("name").alias("_pname"), F.col("m").alias("_pm"), F.col("k").alias("_pk"))
+    j = pos.join(prev, ["url", "_pos"], "inner")
+    m_added, m_removed, m_changed = _map_changes(F.col("m"), F.col("_pm"))
+    s_added, s_removed, s_changed = _map_changes(F.col("k"), F.col("_pk"))
+    stats = F.array_sort(F.array_distinct(F.concat(s_added, s_removed, s_changed)))
+    out = j.select(
+        "page_id", "url", "prev_page_id",
+        (~F.col("name").eqNullSafe(F.col("_pname"))).alias("name_changed"),
+        m_added.alias("metrics_added"), m_removed.alias("metrics_removed"), m_changed.alias("metrics_changed"),
+        stats.alias("stats_changed"),
+    )
+    return out.withColumn(
+        "changed",
+        F.col("name_changed") | (F.size("metrics_added") + F.size("metrics_removed") + F.size("metrics_changed")
+                                 + F.size("stats_changed") > 0),
+    )

@@ -533,10 +533,12 @@ NO_CAPTURE_ERROR = "no page content captured"
 ALL_PARTS = ["name", "chart", "cards", "sections", "loose", "stats", "subjects", "info"]
 
 
-def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_col: str = "page_id") -> DataFrame:
+def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_col: str = "page_id",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """One nested profile record per page, or an error record when the page
-    has no content. ``seq`` carries the input order."""
-    keep = list(dict.fromkeys(["page_id", "url", order_col]))
+    has no content. ``seq`` carries the input order; ``carry`` names input
+    columns passed through unchanged after the record fields."""
+    keep = list(dict.fromkeys(["page_id", "url", order_col, *carry]))
     m = match(pages, request(*ALL_PARTS), keep=keep)
     info = F.map_filter(
         F.create_map(*[x for name, col in zip(["location", "website", "description"], info_fields(publisher))
@@ -560,5 +562,6 @@ def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_c
         F.lit(None).cast("double").alias("scrape_timestamp"),
         F.when(failed, F.lit(NO_CAPTURE_ERROR)).alias("error"),
         F.col(order_col).cast("bigint").alias("seq"),
+        *[c for c in carry if c not in ("page_id", "url")],
     )
 

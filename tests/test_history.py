@@ -16,3 +16,38 @@ def test_long_chain_is_one_institution(spark):
     got = {r.id: (r.institution_id, r.group_size) for r in history.institution_identity(df).collect()}
     assert all(got[i] == (0, n) for i in range(n))
     assert got[n] == (n, 1)
+
+
+def _page(bars, total):
+    # Made-up profile markup: a score chart and one key statistic.
+    spans = "".join(f"<span class='barlabel-text'>{k}</span><span class='barlabel-score'>{v}</span>" for k, v in bars)
+    return (f"<h1>Alder</h1><div data-testid='RankingOverviewChart'>{spans}</div>"
+            f"<div data-testid='keyStats'><div class='css-1dvz8m0'><div>Student total</div><div>{total}</div></div></div>")
+
+
+def test_profile_drift_between_successful_captures(spark):
+    import datetime as dt
+
+    from rankwright.operators import profile
+
+    t = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    first = _page([("Overall", "80.0"), ("Teaching", "70.0")], "100")
+    rows = [
+        (1, "https://a.example/u", first, t[0]),
+        (2, "https://a.example/u", first, t[1]),
+        (3, "https://a.example/u", None, t[2]),
+        (4, "https://a.example/u", _page([("Overall", "81.0"), ("Research", "60.0")], "120"), t[3]),
+        (5, "https://b.example/u", first, t[4]),
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, captured_at timestamp_ntz")
+    recs = profile.detail_records(pages, carry=("captured_at",))
+    got = {r.page_id: r for r in history.profile_drift(recs).collect()}
+    assert set(got) == {2, 4}
+    assert (got[2].prev_page_id, got[2].changed) == (1, False)
+    r = got[4]
+    assert r.prev_page_id == 2
+    assert r.metrics_added == ["research_score"]
+    assert r.metrics_removed == ["teaching_score"]
+    assert r.metrics_changed == ["overall_score"]
+    assert r.stats_changed == ["student_total"]
+    assert r.name_changed is False and r.changed is True
