@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.ranking import ranking_page_url
 from ..functions.text import ustrip
 from ..schemas import STAT_COLUMNS, STRING_MAP, SUBJECTS
+from ..sources.tables import materialize
 
 
 
@@ -75,6 +76,35 @@ def enrich_rankings(rankings: DataFrame, details: DataFrame) -> DataFrame:
                     "detailed_ranking_data", "key_stats", "subjects", "additional_info")
 
 
+# Key lists up to this many rows (a page id and a URL each, some tens of MB)
+# are broadcast to every task; longer lists are joined with a shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def join_keys(big: DataFrame, keys: DataFrame, on: str, max_broadcast: int = BROADCAST_KEYS) -> tuple[DataFrame, bool]:
+    """Inner join of a large table with a key list, moving the large table
+    only when the list is too long to broadcast.
+
+    The list is materialised in the shared work folder and counted; up to
+    ``max_broadcast`` rows it is broadcast, so the large side keeps its scan
+    partitioning and its wide columns (page HTML) never cross the network.
+    Returns the join and whether the list was broadcast.
+    """
+    keys = materialize(keys)
+    small = keys.count() <= max_broadcast
+    return big.join(F.broadcast(keys) if small else keys, on, "inner"), small
+
+
+def newest_capture_ids(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """``(url, page_id)`` of the newest capture (greatest time, then page id)
+    of each URL, from the narrow columns only; with ``urls`` given, of those
+    URLs only."""
+    narrow = pages.select("url", "page_id", "captured_at")
+    if urls is not None:
+        narrow = narrow.join(urls.select("url").distinct(), "url", "left_semi")
+    return narrow.groupBy("url").agg(F.max_by("page_id", F.struct("captured_at", "page_id")).alias("page_id"))
+
+
 def list_lines(url_lists: DataFrame) -> DataFrame:
     """Non-blank lines of URL files, stripped, keeping their position."""
     u = ustrip(F.col("line"))

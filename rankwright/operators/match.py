@@ -370,8 +370,14 @@ def _evaluate(html, request):
     return out
 
 
-def match(df: DataFrame, request: dict, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
-    """One output row per input row: ``keep`` columns plus one column per request."""
+def match(df: DataFrame, request: dict, html_col: str = "html", keep: list[str] | None = None,
+          spread_input: bool = True) -> DataFrame:
+    """One output row per input row: ``keep`` columns plus one column per request.
+
+    ``spread_input`` lets a scan with fewer splits than cores be spread first
+    (see :func:`spread`). Pass False for an input that comes out of a shuffle:
+    its partition count is only known once the shuffle has run, and asking for
+    it would run the shuffle an extra time."""
     import pyarrow as pa
     from pyspark import cloudpickle
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -400,7 +406,7 @@ def match(df: DataFrame, request: dict, html_col: str = "html", keep: list[str]
                 schema=arrow_schema,
             )
 
-    return spread(src).mapInArrow(run, out_schema)
+    return (spread(src) if spread_input else src).mapInArrow(run, out_schema)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -534,12 +534,12 @@ ALL_PARTS = ["name", "chart", "cards", "sections", "loose", "stats", "subjects",
 
 
 def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_col: str = "page_id",
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+                   carry: tuple[str, ...] = (), spread_input: bool = True) -> DataFrame:
     """One nested profile record per page, or an error record when the page
     has no content. ``seq`` carries the input order; ``carry`` names input
     columns passed through unchanged after the record fields."""
     keep = list(dict.fromkeys(["page_id", "url", order_col, *carry]))
-    m = match(pages, request(*ALL_PARTS), keep=keep)
+    m = match(pages, request(*ALL_PARTS), keep=keep, spread_input=spread_input)
     info = F.map_filter(
         F.create_map(*[x for name, col in zip(["location", "website", "description"], info_fields(publisher))
                        for x in (F.lit(name), col)]),

@@ -55,27 +55,29 @@ def read_rankings(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ details
 
 
-def captures_for(urls: DataFrame, pages: DataFrame) -> DataFrame:
-    """The newest capture (page id, html) of each listed URL.
+def captures_for(urls: DataFrame, pages: DataFrame) -> tuple[DataFrame, bool]:
+    """The newest capture ``(url, page_id, html)`` of each listed URL.
 
-    Captures are first reduced to the listed URLs (semi-join), then to one
-    row per URL with ``max_by`` (map-side combined, so a URL captured very
-    often does not gather in one task)."""
-    wanted = pages.join(urls.select("url").distinct(), "url", "left_semi")
-    newest = F.max_by(F.struct("page_id", "html"), F.struct("captured_at", "page_id"))
-    return wanted.groupBy("url").agg(newest.alias("_c")).select("url", "_c.page_id", "_c.html")
+    The newest page id per URL is found from the narrow columns (partial
+    ``max_by``, so a URL captured very often does not gather in one task);
+    the HTML is then fetched by a size-checked join on page id (see
+    :func:`joins.join_keys`). Returns the captures and whether they kept the
+    scan's partitioning."""
+    ids = joins.newest_capture_ids(pages, urls)
+    return joins.join_keys(pages.select("page_id", "html"), ids, "page_id")
 
 
 def run_details(urls: DataFrame, pages: DataFrame, out_path: str) -> DataFrame:
     """Listed URLs -> newest captures -> nested profile records, validated and
     cleaned, written as JSON Lines. ``urls`` has ``url`` and an order column
-    ``seq``; URLs never captured become error records."""
-    caps = captures_for(urls, pages)
-    looked = urls.join(caps, "url", "left")
-    recs = profile.detail_records(looked.select("page_id", "url", "html", "seq"), order_col="seq")
+    ``seq``; URLs never captured become error records. Each capture is
+    extracted once, however often its URL is listed."""
+    caps, scan_partitioned = captures_for(urls, pages)
+    recs = profile.detail_records(caps, spread_input=scan_partitioned).drop("seq")
+    looked = urls.select("url", "seq").join(recs, "url", "left")
     missing = F.when(F.col("page_id").isNull(), F.lit("no capture of this URL"))
-    recs = recs.withColumn("error", F.coalesce(F.col("error"), missing))
-    clean = prepare.clean_details(prepare.valid_details(recs))
+    looked = looked.withColumn("error", F.coalesce(F.col("error"), missing))
+    clean = prepare.clean_details(prepare.valid_details(looked))
     out = clean.select(*[f.name for f in schemas_struct(DETAILS_SCHEMA)])
     sinks.write_json_records(out, out_path, chunked=False)
     return sinks.read_json_records(pages.sparkSession, out_path, schemas_struct(DETAILS_SCHEMA))
@@ -159,7 +161,8 @@ def run_full(spark: SparkSession, league_pages: DataFrame, profile_pages: DataFr
 
 def details_rows_for_load(profile_pages: DataFrame, batch_id: str, load_time: dt.datetime) -> DataFrame:
     """Profile captures -> records -> stored profile layout, one per URL (the newest capture)."""
-    recs = profile.detail_records(profile_pages.join(
-        joins.latest_captures(profile_pages).select("page_id"), "page_id", "left_semi"))
+    ids = joins.newest_capture_ids(profile_pages).select("page_id")
+    caps, scan_partitioned = joins.join_keys(profile_pages, ids, "page_id")
+    recs = profile.detail_records(caps, spread_input=scan_partitioned)
     shaped = prepare.details_table_shape(recs, batch_id, load_time)
     return shaped.withColumn("seq", F.lit(0))
