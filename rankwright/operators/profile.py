@@ -21,7 +21,7 @@ from ..functions.metrics import (
     ordinal_position,
     stat_key,
 )
-from ..functions.text import last_wins_map, let
+from ..functions.text import last_wins_map, let, ustrip
 from .match import (
     All,
     Attr,
@@ -293,7 +293,7 @@ def free_text_entries() -> Column:
             # long lines without a separator cost linear time.
             found = F.transform(s["lines"], lambda line: F.struct(
                 F.regexp_extract(line, p, 1).alias("l"), F.regexp_extract(line, p, 2).alias("v")))
-            z = F.transform(found, lambda x: F.struct(F.trim(x["l"]).alias("l"), F.trim(x["v"]).alias("v")))
+            z = F.transform(found, lambda x: F.struct(ustrip(x["l"]).alias("l"), ustrip(x["v"]).alias("v")))
             z = F.filter(z, lambda x: _nonempty(x["l"]) & _nonempty(x["v"]))
             return F.filter(F.transform(z, lambda x: classify_metric(metric_key(x["l"]), x["v"])), lambda e: e.isNotNull())
 
@@ -314,8 +314,8 @@ def loose_entries() -> Column:
         text = sp["text"]
         is_score = F.array_contains(sp["classes"], "score")
         suffix = F.when(is_score, F.lit("_score")).otherwise(F.lit("_rank"))
-        label = F.trim(F.split(text, "=", 2)[0])
-        value = F.trim(F.get(F.split(text, "=", 2), 1))
+        label = ustrip(F.split(text, "=", 2)[0])
+        value = ustrip(F.get(F.split(text, "=", 2), 1))
         bare_key = F.when(is_score, F.lit("overall_score")).otherwise(F.lit("rank_rank"))
         return (
             F.when(text.contains("="), _entry(F.concat(metric_key(label), suffix), value))
@@ -438,7 +438,7 @@ def ranked_subjects_list() -> Column:
     """Subject items with their own rank and score; nameless items dropped."""
 
     def one(it):
-        first_line = F.trim(F.split(it["text"], "\n")[0])
+        first_line = ustrip(F.split(it["text"], "\n")[0])
         name = F.when(it["name"].isNotNull(), it["name"]["text"]).when(it["text"] != "", first_line)
         return F.struct(
             name.alias("name"),
