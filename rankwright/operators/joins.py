@@ -114,11 +114,14 @@ def list_lines(url_lists: DataFrame) -> DataFrame:
 def latest_captures(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The newest capture of each URL (greatest time, then page id) with
     whether it failed. With ``urls`` given, only those URLs are reduced."""
-    if urls is not None:
-        pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
+    # The failure flag is computed where the page is read, so the HTML itself
+    # never enters the join or the aggregation's shuffle.
     failed = F.col("html").isNull() | (F.col("html") == "")
-    return pages.groupBy("url").agg(
-        F.max_by(F.struct("page_id", "captured_at", failed.alias("failed")), F.struct("captured_at", "page_id")).alias("_c")
+    narrow = pages.select("url", "page_id", "captured_at", failed.alias("failed"))
+    if urls is not None:
+        narrow = narrow.join(urls.select("url").distinct(), "url", "left_semi")
+    return narrow.groupBy("url").agg(
+        F.max_by(F.struct("page_id", "captured_at", "failed"), F.struct("captured_at", "page_id")).alias("_c")
     ).select("url", "_c.page_id", "_c.captured_at", "_c.failed")
 
 
