@@ -6,243 +6,395 @@ element of that name or is ignored, the end of input closes everything), so
 the Spark jobs can be checked against it row for row. It shares no code with
 the library.
 """
-import sys, re
+
+from __future__ import annotations
+
+import re
 from html.parser import HTMLParser
-VOID = {"area","base","br","col","embed","hr","img","input","link","meta","param","source","track","wbr"}
-class El:
-    def __init__(s, tag, attrs, parent):
-        s.tag, s.attrs, s.parent, s.kids = tag, dict(attrs), parent, []
-    def text(s):
-        out=[]; st=[s]
-        while st:
-            n=st.pop()
-            if isinstance(n,str): out.append(n)
-            else: st.extend(reversed(n.kids))
+
+VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
+             "track", "wbr"}
+BASE = "https://rankings.example.org"
+
+
+class Element:
+    def __init__(self, tag, attrs, parent):
+        self.tag = tag
+        self.attrs = dict(attrs)
+        self.parent = parent
+        self.children = []
+
+    def text(self) -> str:
+        """All text below the element, concatenated."""
+        out, stack = [], [self]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                out.append(node)
+            else:
+                stack.extend(reversed(node.children))
         return "".join(out)
-    def iter(s):
-        st=list(reversed(s.kids))
-        while st:
-            n=st.pop()
-            if isinstance(n,El):
-                yield n; st.extend(reversed(n.kids))
-    def classes(s): return (s.attrs.get("class") or "").split()
-class B(HTMLParser):
-    def __init__(s):
-        super().__init__(convert_charrefs=True); s.root=El("#root",{},None); s.open=[s.root]
-    def handle_starttag(s, tag, attrs):
-        e=El(tag,[(k,v if v is not None else "") for k,v in attrs],s.open[-1]); s.open[-1].kids.append(e)
-        if tag not in VOID: s.open.append(e)
-    def handle_startendtag(s, tag, attrs):
-        e=El(tag,[(k,v if v is not None else "") for k,v in attrs],s.open[-1]); s.open[-1].kids.append(e)
-    def handle_endtag(s, tag):
-        for i in range(len(s.open)-1,0,-1):
-            if s.open[i].tag==tag:
-                del s.open[i:]; return
-    def handle_data(s, d): s.open[-1].kids.append(d)
-def parse(h):
-    b=B()
-    try: b.feed(h); b.close()
-    except Exception: pass
-    return b.root
-def rows_of_table(t):
-    out=[]; st=list(reversed(t.kids))
-    while st:
-        n=st.pop()
-        if isinstance(n,El):
-            if n.tag=="tr": out.append(n)
-            if n.tag!="table": st.extend(reversed(n.kids))
+
+    def descendants(self):
+        """Elements below this one, in document order."""
+        stack = list(reversed(self.children))
+        while stack:
+            node = stack.pop()
+            if isinstance(node, Element):
+                yield node
+                stack.extend(reversed(node.children))
+
+    def classes(self) -> list[str]:
+        return (self.attrs.get("class") or "").split()
+
+
+class _TreeBuilder(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.root = Element("#root", {}, None)
+        self.open = [self.root]
+
+    def _add(self, tag, attrs):
+        element = Element(tag, [(k, v if v is not None else "") for k, v in attrs], self.open[-1])
+        self.open[-1].children.append(element)
+        return element
+
+    def handle_starttag(self, tag, attrs):
+        element = self._add(tag, attrs)
+        if tag not in VOID_TAGS:
+            self.open.append(element)
+
+    def handle_startendtag(self, tag, attrs):
+        self._add(tag, attrs)
+
+    def handle_endtag(self, tag):
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
+                del self.open[i:]
+                return
+
+    def handle_data(self, data):
+        self.open[-1].children.append(data)
+
+
+def parse(html: str) -> Element:
+    builder = _TreeBuilder()
+    try:
+        builder.feed(html)
+        builder.close()
+    except Exception:
+        pass
+    return builder.root
+
+
+def ancestors(element):
+    node = element.parent
+    while node is not None and node.tag != "#root":
+        yield node
+        node = node.parent
+
+
+def _own(element, tag):
+    """Descendants with ``tag`` that do not lie inside a nested table."""
+    out, stack = [], list(reversed(element.children))
+    while stack:
+        node = stack.pop()
+        if isinstance(node, Element):
+            if node.tag == tag:
+                out.append(node)
+            if node.tag != "table":
+                stack.extend(reversed(node.children))
     return out
-def cells(tr, tag):
-    out=[]; st=list(reversed(tr.kids))
-    while st:
-        n=st.pop()
-        if isinstance(n,El):
-            if n.tag==tag: out.append(n)
-            if n.tag!="table": st.extend(reversed(n.kids))
+
+
+# ----------------------------------------------------------- league pages
+
+
+def table_rows(page_id, html):
+    root = parse(html)
+    out = []
+    tables = [e for e in root.descendants() if e.tag == "table"]
+    for table_pos, table in enumerate(tables):
+        for row_pos, tr in enumerate(_own(table, "tr")):
+            th = [c.text().strip() for c in _own(tr, "th")]
+            td = [c.text().strip() for c in _own(tr, "td")]
+            header = row_pos == 0
+            cells = th if header else (td if td else th)
+            out.append((page_id, table_pos, row_pos, header, tuple(cells)))
     return out
-def table_rows(pid, h):
-    r=parse(h); res=[]
-    for ti,t in enumerate([e for e in r.iter() if e.tag=="table"]):
-        for ri,tr in enumerate(rows_of_table(t)):
-            th=[c.text().strip() for c in cells(tr,"th")]; td=[c.text().strip() for c in cells(tr,"td")]
-            hdr = ri==0
-            res.append((pid,ti,ri,hdr, tuple(th if hdr else (td if td else th))))
-    return res
-def pick(pid, h):
-    r=parse(h); ts=[e for e in r.iter() if e.tag=="table"]
-    def n_tr(t): return sum(1 for e in t.iter() if e.tag=="tr")
-    for rule,f in [("id",lambda t:t.attrs.get("id")=="datatable-1"),("class",lambda t:"rankings-table" in t.classes()),("class",lambda t:"data-table" in t.classes()),("size",lambda t:n_tr(t)>10)]:
-        for i,t in enumerate(ts):
-            if f(t): return (pid,rule,i,n_tr(t),False)
-    return (pid,None,None,None,True)
-def count(pid,h):
-    r=parse(h)
-    for e in r.iter():
+
+
+def _tr_count(table):
+    return sum(1 for e in table.descendants() if e.tag == "tr")
+
+
+def pick(page_id, html):
+    """(page_id, rule, table position, row count, error) of the league table."""
+    tables = [e for e in parse(html).descendants() if e.tag == "table"]
+    rules = [
+        ("id", lambda t: t.attrs.get("id") == "datatable-1"),
+        ("class", lambda t: "rankings-table" in t.classes()),
+        ("class", lambda t: "data-table" in t.classes()),
+        ("size", lambda t: _tr_count(t) > 10),
+    ]
+    for rule, test in rules:
+        for pos, table in enumerate(tables):
+            if test(table):
+                return (page_id, rule, pos, _tr_count(table), False)
+    return (page_id, None, None, None, True)
+
+
+def count(page_id, html):
+    root = parse(html)
+    for e in root.descendants():
         if "total-count" in e.classes() or "results-count" in e.classes():
-            m=re.search(r"[0-9]+(?:,[0-9]+)*", e.text())
-            if m: return (pid,int(m.group(0).replace(",","")),"advertised")
+            m = re.search(r"[0-9]+(?:,[0-9]+)*", e.text())
+            if m:
+                return (page_id, int(m.group(0).replace(",", "")), "advertised")
             break
-    # rows lying inside a tbody that itself lies inside a table
-    def in_table(p): return any(q.tag=="table" for q in ancestors(p))
-    n=sum(1 for e in r.iter() if e.tag=="tr" and any(p.tag=="tbody" and in_table(p) for p in ancestors(e)))
-    return (pid,n,"rows")
-def ancestors(e):
-    p=e.parent
-    while p is not None and p.tag!="#root":
-        yield p; p=p.parent
-BASE="https://rankings.example.org"
-def _rank(c):
-    if not c: return None
-    if "-" in c:
-        m=re.search(r"[0-9]+", c); return int(m.group(0)) if m else None
-    if c.startswith("="): c=c[1:]
-    return int(c) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", c) else None
-def _score(c):
-    if c is None or c in ("", "n/a", "N/A", "-", "–"): return None
-    d=re.sub(r"[^0-9.]", "", c)
-    try: return float(d)
-    except ValueError: return None
-def ranking_rows(pid, h):
-    r=parse(h); ts=[e for e in r.iter() if e.tag=="table"]
-    p=pick(pid,h)
-    if p[4]: return []
-    t=ts[p[2]]
-    trs=[e for e in t.iter() if e.tag=="tr"][1:]
-    out=[]
-    for tr in trs:
-        tds=[e for e in tr.iter() if e.tag=="td"]
-        if len(tds)<2: continue
-        c1=tds[1]
-        title=next((e for e in c1.iter() if e.tag=="a" and "ranking-institution-title" in e.classes()), None)
-        anyA=next((e for e in c1.iter() if e.tag=="a"), None)
-        if title is not None: name, link = title.text().strip(), title.attrs.get("href")
-        elif anyA is not None: name, link = anyA.text().strip(), anyA.attrs.get("href")
-        else: name, link = c1.text().strip(), None
-        if not name: continue
+
+    def in_table(node):
+        return any(a.tag == "table" for a in ancestors(node))
+
+    rows = sum(1 for e in root.descendants()
+               if e.tag == "tr" and any(a.tag == "tbody" and in_table(a) for a in ancestors(e)))
+    return (page_id, rows, "rows")
+
+
+def _rank(text):
+    if not text:
+        return None
+    if "-" in text:
+        m = re.search(r"[0-9]+", text)
+        return int(m.group(0)) if m else None
+    if text.startswith("="):
+        text = text[1:]
+    return int(text) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", text) else None
+
+
+def _score(text):
+    if text is None or text in ("", "n/a", "N/A", "-", "–"):
+        return None
+    digits = re.sub(r"[^0-9.]", "", text)
+    try:
+        return float(digits)
+    except ValueError:
+        return None
+
+
+def _first(element, test):
+    return next((e for e in element.descendants() if test(e)), None)
+
+
+def ranking_rows(page_id, html):
+    """(page_id, row_pos, rank, name, country, url, six scores) per kept row."""
+    choice = pick(page_id, html)
+    if choice[4]:
+        return []
+    tables = [e for e in parse(html).descendants() if e.tag == "table"]
+    body = [e for e in tables[choice[2]].descendants() if e.tag == "tr"][1:]
+    out = []
+    for tr in body:
+        tds = [e for e in tr.descendants() if e.tag == "td"]
+        if len(tds) < 2:
+            continue
+        cell = tds[1]
+        title = _first(cell, lambda e: e.tag == "a" and "ranking-institution-title" in e.classes())
+        anchor = _first(cell, lambda e: e.tag == "a")
+        if title is not None:
+            name, link = title.text().strip(), title.attrs.get("href")
+        elif anchor is not None:
+            name, link = anchor.text().strip(), anchor.attrs.get("href")
+        else:
+            name, link = cell.text().strip(), None
+        if not name:
+            continue
         if link:
-            if link.startswith("/"): link=BASE+link
-            elif not link.startswith("http"): link=BASE+"/"+link
-        loc=next((e for e in c1.iter() if e.tag=="div" and "location" in e.classes()), None)
-        country=""
-        if loc is not None:
-            a=next((e for e in loc.iter() if e.tag=="a"), None)
-            country=(a.text().strip() if a is not None else loc.text().strip())
+            if link.startswith("/"):
+                link = BASE + link
+            elif not link.startswith("http"):
+                link = BASE + "/" + link
+        country = ""
+        location = _first(cell, lambda e: e.tag == "div" and "location" in e.classes())
+        if location is not None:
+            a = _first(location, lambda e: e.tag == "a")
+            country = a.text().strip() if a is not None else location.text().strip()
         if not country:
-            lines=[l.strip() for l in c1.text().split("\n") if l.strip()]
-            if len(lines)>1: country=lines[1]
-        cells=[c.text().strip() for c in tds]
-        sc=[_score(cells[i]) if i < len(cells) else None for i in range(2,8)]
-        out.append([pid, None, _rank(cells[0]), name, country, link, *sc])
-    for i,o in enumerate(out): o[1]=i
-    return [tuple(o) for o in out]
-def _has_anc(e, pred):
-    return any(pred(p) for p in ancestors(e))
-def _cls(c): return lambda e: c in e.classes()
-def _tagcls(t, c): return lambda e: e.tag == t and c in e.classes()
+            lines = [line.strip() for line in cell.text().split("\n") if line.strip()]
+            if len(lines) > 1:
+                country = lines[1]
+        texts = [c.text().strip() for c in tds]
+        scores = [_score(texts[i]) if i < len(texts) else None for i in range(2, 8)]
+        out.append((page_id, len(out), _rank(texts[0]), name, country, link, *scores))
+    return out
+
+
+# ---------------------------------------------------------- profile pages
+
+
+def _has_ancestor(element, test):
+    return any(test(a) for a in ancestors(element))
+
+
+def _with_class(cls):
+    return lambda e: cls in e.classes()
+
+
+def _tag_with_class(tag, cls):
+    return lambda e: e.tag == tag and cls in e.classes()
+
+
+# Title selectors in priority order, as element tests.
 NAME_RULES = [
-    _tagcls("h1", "css-y89yc2"),
+    _tag_with_class("h1", "css-y89yc2"),
     lambda e: e.attrs.get("data-testid") == "institution-title",
-    lambda e: e.tag == "h1" and _has_anc(e, lambda p: p.attrs.get("data-testid") == "institution-page-header"),
-    lambda e: e.tag == "h1" and _has_anc(e, _tagcls("div", "css-ejuz3m")),
-    _tagcls("h1", "profile-header__title"),
-    _tagcls("h1", "hero-title"),
-    lambda e: e.tag == "h1" and _has_anc(e, _cls("profile-header")),
-    _cls("university-name"),
-    _cls("institution-name"),
+    lambda e: e.tag == "h1" and _has_ancestor(e, lambda a: a.attrs.get("data-testid") == "institution-page-header"),
+    lambda e: e.tag == "h1" and _has_ancestor(e, _tag_with_class("div", "css-ejuz3m")),
+    _tag_with_class("h1", "profile-header__title"),
+    _tag_with_class("h1", "hero-title"),
+    lambda e: e.tag == "h1" and _has_ancestor(e, _with_class("profile-header")),
+    _with_class("university-name"),
+    _with_class("institution-name"),
     lambda e: e.tag == "h1",
 ]
-def detail_name(pid, url, h):
-    if not h: return (pid, url, "Unknown")
-    r = parse(h); els = list(r.iter())
+
+
+def detail_name(page_id, url, html):
+    if not html:
+        return (page_id, url, "Unknown")
+    elements = list(parse(html).descendants())
     for rule in NAME_RULES:
-        first = next((e for e in els if rule(e)), None)
+        first = next((e for e in elements if rule(e)), None)
         if first is not None and first.text().strip():
-            return (pid, url, first.text().strip())
-    return (pid, url, "Unknown")
-def additional_info(pid, h, publisher="rankings.example"):
-    if h is None: return (pid, None, None, None)
-    r = parse(h); els = list(r.iter())
-    loc = next((e for e in els if {"location","address","country"} & set(e.classes())), None)
-    web = next((e.attrs["href"] for e in els if e.tag == "a" and "href" in e.attrs and "www." in e.attrs["href"] and publisher not in e.attrs["href"]), None)
-    d = next((e for e in els if {"description","about","overview"} & set(e.classes())), None)
-    desc = None
-    if d is not None:
-        t = d.text().strip()
-        desc = None if len(t) <= 50 else (t[:500] + "..." if len(t) > 500 else t)
-    return (pid, loc.text().strip() if loc is not None else None, web, desc)
-def _lines(e):
-    out=[]; st=list(reversed(e.kids))
-    while st:
-        n=st.pop()
-        if isinstance(n,str):
-            for l in n.strip().split("\n"):
-                if l.strip(): out.append(l.strip())
-        elif n.tag not in ("script","style"):
-            st.extend(reversed(n.kids))
+            return (page_id, url, first.text().strip())
+    return (page_id, url, "Unknown")
+
+
+def additional_info(page_id, html, publisher="rankings.example"):
+    if html is None:
+        return (page_id, None, None, None)
+    elements = list(parse(html).descendants())
+    location = next((e for e in elements if {"location", "address", "country"} & set(e.classes())), None)
+    website = next((e.attrs["href"] for e in elements
+                    if e.tag == "a" and "href" in e.attrs and "www." in e.attrs["href"]
+                    and publisher not in e.attrs["href"]), None)
+    about = next((e for e in elements if {"description", "about", "overview"} & set(e.classes())), None)
+    description = None
+    if about is not None:
+        text = about.text().strip()
+        if len(text) > 500:
+            description = text[:500] + "..."
+        elif len(text) > 50:
+            description = text
+    return (page_id, location.text().strip() if location is not None else None, website, description)
+
+
+def _lines(element):
+    """Text nodes, each stripped and split on line breaks, blanks dropped."""
+    out, stack = [], list(reversed(element.children))
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str):
+            out.extend(line.strip() for line in node.strip().split("\n") if line.strip())
+        elif node.tag not in ("script", "style"):
+            stack.extend(reversed(node.children))
     return out
-STOP = re.compile(r"\b(ranking|rankings|rank|score|position|the|and|in|of|for|year|#|-|–)\b")
+
+
+# Words removed from a metric label before it becomes a key.
+STOP_WORDS = re.compile(r"\b(ranking|rankings|rank|score|position|the|and|in|of|for|year|#|-|–)\b")
+
+
 def metric_key(label):
-    if not label: return "unknown"
-    s = STOP.sub(" ", label.lower())
-    if "world" in s and "university" in s and re.search(r"\b20\d{2}\b", s): return "world_university"
-    k = re.sub(r"[^a-z0-9_]", "", re.sub(r"\s+", " ", s).strip().replace(" ", "_"))
-    return k or "unknown"
-def position_cards(pid, h):
-    if not h: return []
-    r = parse(h); out = {}
-    for e in r.iter():
-        if (e.tag == "div" and ({"css-q24je2","css-ze6z4k","css-ivje2h","chakra-card"} & set(e.classes()))) or (e.tag == "div" and e.attrs.get("role") == "tab"):
-            ls = _lines(e)
-            if len(ls) >= 2:
-                pos = None
-                for l in ls[1:]:
-                    m = re.search(r"(\d+)(?:st|nd|rd|th)", l)
-                    if m: pos = m.group(1); break
-                if pos is not None:
-                    out[metric_key(ls[0]) + "_rank"] = pos
-    return [(pid, k, v) for k, v in out.items()]
-def _doc(r):
-    return list(r.iter())
-def _first_text_wrapper(r, needle):
-    st=list(reversed([(k, r) for k in r.kids]))
-    while st:
-        n, parent = st.pop()
-        if isinstance(n, str):
-            if needle in n.lower():
-                p = parent
-                while p is not None and p.tag != "#root":
-                    if p.tag == "div" and "profiles-section-wrapper" in (p.attrs.get("data-testid") or ""):
-                        return p
-                    p = p.parent
+    if not label:
+        return "unknown"
+    spaced = STOP_WORDS.sub(" ", label.lower())
+    if "world" in spaced and "university" in spaced and re.search(r"\b20\d{2}\b", spaced):
+        return "world_university"
+    key = re.sub(r"[^a-z0-9_]", "", re.sub(r"\s+", " ", spaced).strip().replace(" ", "_"))
+    return key or "unknown"
+
+
+CARD_CLASSES = {"css-q24je2", "css-ze6z4k", "css-ivje2h", "chakra-card"}
+
+
+def position_cards(page_id, html):
+    if not html:
+        return []
+    found = {}
+    for e in parse(html).descendants():
+        is_card = e.tag == "div" and (CARD_CLASSES & set(e.classes()) or e.attrs.get("role") == "tab")
+        if not is_card:
+            continue
+        lines = _lines(e)
+        if len(lines) < 2:
+            continue
+        position = None
+        for line in lines[1:]:
+            m = re.search(r"(\d+)(?:st|nd|rd|th)", line)
+            if m:
+                position = m.group(1)
+                break
+        if position is not None:
+            found[metric_key(lines[0]) + "_rank"] = position
+    return [(page_id, k, v) for k, v in found.items()]
+
+
+def _wrapper_of_first_text(root, needle):
+    """The nearest profile-section wrapper around the first text node that
+    contains ``needle`` (case ignored), or None."""
+    stack = [(child, root) for child in reversed(root.children)]
+    while stack:
+        node, parent = stack.pop()
+        if isinstance(node, str):
+            if needle in node.lower():
+                for a in [parent, *ancestors(parent)]:
+                    if a.tag == "div" and "profiles-section-wrapper" in (a.attrs.get("data-testid") or ""):
+                        return a
                 return None
-        elif n.tag not in ("script", "style"):
-            st.extend(reversed([(k, n) for k in n.kids]))
+        elif node.tag not in ("script", "style"):
+            stack.extend((child, node) for child in reversed(node.children))
     return None
-def subjects(pid, h):
-    if not h: return []
-    r = parse(h); doc = _doc(r); pos = {id(e): i for i, e in enumerate(doc)}
-    box = _first_text_wrapper(r, "subjects taught")
+
+
+def _items(ul):
+    return [li.text().strip() for li in ul.descendants() if li.tag == "li" and li.text().strip()]
+
+
+def subjects(page_id, html):
+    if not html:
+        return []
+    root = parse(html)
+    doc = list(root.descendants())
+    position = {id(e): i for i, e in enumerate(doc)}
+    box = _wrapper_of_first_text(root, "subjects taught")
     if box is None:
-        box = next((e for e in doc if e.tag == "div" and ((e.attrs.get("data-testid") == "profiles-section-wrapper" and e.attrs.get("id") == "subjects") or e.attrs.get("data-testid") == "subjects")), None)
+        box = next((e for e in doc if e.tag == "div" and (
+            (e.attrs.get("data-testid") == "profiles-section-wrapper" and e.attrs.get("id") == "subjects")
+            or e.attrs.get("data-testid") == "subjects")), None)
     rows = []
     if box is not None:
-        for h3 in [e for e in box.iter() if e.tag == "h3"]:
-            cat = h3.text().strip()
-            if not cat: continue
-            after = doc[pos[id(h3)] + 1:]
-            lst = next((e for e in after if e.tag == "ul" and "css-19cj1d2" in e.classes()), None) or next((e for e in after if e.tag == "ul"), None)
-            if lst is None: continue
-            rows += [(cat, li.text().strip()) for li in lst.iter() if li.tag == "li" and li.text().strip()]
+        for h3 in [e for e in box.descendants() if e.tag == "h3"]:
+            category = h3.text().strip()
+            if not category:
+                continue
+            later = doc[position[id(h3)] + 1:]
+            ul = (next((e for e in later if e.tag == "ul" and "css-19cj1d2" in e.classes()), None)
+                  or next((e for e in later if e.tag == "ul"), None))
+            if ul is not None:
+                rows += [(category, name) for name in _items(ul)]
     if not rows:
         seen = set()
-        for d in [e for e in doc if e.tag == "div" and "css-ejuz3m" in e.classes()]:
-            for h3 in [e for e in d.iter() if e.tag == "h3"]:
-                if id(h3) in seen: continue
+        for div in [e for e in doc if e.tag == "div" and "css-ejuz3m" in e.classes()]:
+            for h3 in [e for e in div.descendants() if e.tag == "h3"]:
+                if id(h3) in seen:
+                    continue
                 seen.add(id(h3))
-                cat = h3.text().strip()
-                if not cat: continue
-                sibs = [k for k in h3.parent.kids if isinstance(k, El)]
-                ul = next((s for s in sibs[sibs.index(h3) + 1:] if s.tag == "ul"), None)
-                if ul is None: continue
-                rows += [(cat, li.text().strip()) for li in ul.iter() if li.tag == "li" and li.text().strip()]
-    return [(pid, i, c, n) for i, (c, n) in enumerate(rows)]
+                category = h3.text().strip()
+                if not category:
+                    continue
+                siblings = [k for k in h3.parent.children if isinstance(k, Element)]
+                ul = next((s for s in siblings[siblings.index(h3) + 1:] if s.tag == "ul"), None)
+                if ul is not None:
+                    rows += [(category, name) for name in _items(ul)]
+    return [(page_id, i, category, name) for i, (category, name) in enumerate(rows)]
