@@ -340,6 +340,40 @@ class TextNext(_Struct):
         return None
 
 
+class TextNextEach(Spec):
+    """For each of several needles, what :class:`TextNext` gives, found in
+    one walk over the page instead of one walk per needle."""
+
+    def __init__(self, needles: dict, sel: str, **fields):
+        self.needles = dict(needles)
+        self.sel = sel
+        self.item = _Struct(fields)
+
+    def spark_type(self):
+        t = self.item.struct_type()
+        return T.StructType([T.StructField(k, t, True) for k in self.needles])
+
+    def eval(self, node, root):
+        s = dom.selector(self.sel)
+        waiting = dict(self.needles)
+        found = {}
+        armed = []
+        for is_text, item, _ in dom.walk_text(node):
+            if is_text:
+                for key, needle in list(waiting.items()):
+                    if needle in item:
+                        armed.append(key)
+                        del waiting[key]
+            elif armed and s.matches(item):
+                row = self.item.row(item, root)
+                for key in armed:
+                    found[key] = row
+                armed = []
+            if not waiting and not armed:
+                break
+        return {k: found.get(k) for k in self.needles}
+
+
 class Page(_Struct):
     """Fields of the page itself (the synthetic root)."""
 

@@ -36,7 +36,7 @@ from .match import (
     Page,
     Text,
     TextAncestor,
-    TextNext,
+    TextNextEach,
     VisibleLines,
     match,
 )
@@ -138,7 +138,7 @@ PARTS = {
     "stats": lambda: {
         "stats_heading": TextAncestor("Key Student Statistics", WRAPPER, items=All(ITEMS, lines=Lines()),
                                       divs=All("div", glued=Glued())),
-        "stats_next": Page(**{key: TextNext(label, "div", text=Text()) for label, key in KNOWN_STATS}),
+        "stats_next": TextNextEach({key: label for label, key in KNOWN_STATS}, "div", text=Text()),
         "stats_containers": All(STATS_CONTAINERS, items=All(ITEMS, lines=Lines()), divs=All("div", glued=Glued())),
     },
     "subjects": lambda: {
