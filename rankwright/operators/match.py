@@ -317,32 +317,10 @@ class TextAncestor(_Struct):
         return None
 
 
-class TextNext(_Struct):
-    """The first element matching ``sel`` after the first text node that
-    contains ``needle`` (case kept), anywhere later in the page."""
-
-    def __init__(self, needle: str, sel: str, **fields):
-        super().__init__(fields)
-        self.needle, self.sel = needle, sel
-
-    def spark_type(self):
-        return self.struct_type()
-
-    def eval(self, node, root):
-        s = dom.selector(self.sel)
-        found = False
-        for is_text, item, _ in dom.walk_text(node):
-            if is_text:
-                if not found and self.needle in item:
-                    found = True
-            elif found and s.matches(item):
-                return self.row(item, root)
-        return None
-
-
 class TextNextEach(Spec):
-    """For each of several needles, what :class:`TextNext` gives, found in
-    one walk over the page instead of one walk per needle."""
+    """For each needle (case kept): the first element matching ``sel`` after
+    the first text node that contains it, anywhere later in the page. All
+    needles are found in one walk over the page."""
 
     def __init__(self, needles: dict, sel: str, **fields):
         self.needles = dict(needles)
