@@ -100,3 +100,29 @@ def test_head_in_source_order(spark, request, folder):
             for rs in by_path.values() for r in sorted(rs, key=lambda x: x[1])[:10]]
     got = [tuple(_n(v) for v in x) for x in entrypoints.head_in_source_order(spark, root).collect()]
     _same(got, want)
+
+
+def _stored_score(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if x is None or math.isnan(x):
+        return None
+    d = Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return d if abs(d) < 1000 else None
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_rankings_table_shape(spark, request, folder):
+    import datetime as dt
+
+    root = request.getfixturevalue(folder)
+    load_time = dt.datetime(2025, 1, 2, 3, 4, 5)
+    want = [(r[0], r[1], r[2], r[3], r[4], r[5], *[_stored_score(x) for x in r[9:15]], load_time, "b1")
+            for r in _records(root)]
+    from rankwright.operators import prepare
+    from rankwright.sources import snapshots
+    from rankwright.sources.tables import read_table
+
+    recs = snapshots.snapshot_records(read_table(spark, root, "snapshot_files"))
+    got = [tuple(x) for x in prepare.rankings_table_shape(recs, "b1", load_time).collect()]
+    _same(got, want)
