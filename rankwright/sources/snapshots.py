@@ -9,7 +9,7 @@ order, which decides "the first array-valued key", comes from
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import SCORE_COLUMNS
@@ -35,6 +35,20 @@ RECORD_COLUMNS = (
 )
 
 
+def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON files under ``folder`` (any depth) as the snapshot table
+    ``(path, modified_at, content)``: one row per file, whole-file text, with
+    the path and modification time from the file listing. Which of them are
+    rankings files is decided by :func:`parse_snapshots`."""
+    raw = (spark.read.option("wholetext", True).option("pathGlobFilter", "*.json")
+           .option("recursiveFileLookup", True).text(folder))
+    return raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def is_rankings_file(path: Column) -> Column:
     """``rankings_*.json`` as the last path segment, except the summary file."""
     name = F.substring_index(path, "/", -1)

@@ -117,3 +117,27 @@ def test_envelopes(spark):
     assert rows[("rankings_e.json", None)]["error"] == "boom"
     assert math.isnan(rows[("rankings_f.json", 0)]["overall_score"])
     assert rows[("rankings_g.json", None)]["error"] is not None
+
+
+def test_snapshot_folder_reader(spark, tmp_path):
+    import os
+    import time
+
+    from rankwright.sources import snapshots as snaps
+
+    # Made-up snapshot files: an envelope, a bare list, a summary and a non-JSON file.
+    (tmp_path / "run1").mkdir()
+    (tmp_path / "run1" / "rankings_2025_reputation_20250101_000000.json").write_text(
+        '{"success": true, "year": "2025", "data": [{"rank": 1, "name": "Alder"}]}', encoding="utf-8")
+    (tmp_path / "rankings_2024_reputation_20240101_000000.json").write_text(
+        '[{"rank": 2, "name": "Ash"}, 3]', encoding="utf-8")
+    (tmp_path / "rankings_summary.json").write_text('{"total": 2}', encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("not a snapshot", encoding="utf-8")
+    older = time.time() - 3600
+    os.utime(tmp_path / "rankings_2024_reputation_20240101_000000.json", (older, older))
+    files = snaps.read_snapshot_folder(spark, str(tmp_path))
+    assert files.count() == 3
+    got = sorted((r["name"], r["rank"], r["year"]) for r in snaps.parse_snapshots(files).collect())
+    assert got == [("Alder", 1, "2025"), ("Ash", 2, None)]
+    latest = [r["name"] for r in snaps.latest_snapshot(files).collect()]
+    assert latest == ["Alder"]
