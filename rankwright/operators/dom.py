@@ -39,11 +39,6 @@ class Node:
         self.classes = tuple(cls.split()) if cls else ()
         self.order = order
 
-    def elements(self):
-        """Descendant elements in document order: a slice of the page's
-        pre-order list, since a subtree is one contiguous run of it."""
-        return self.doc[self.idx + 1:self.end]
-
     def text_nodes(self):
         """Text nodes below this element in document order, skipping raw-text bodies."""
         out = []
@@ -59,9 +54,6 @@ class Node:
     def text(self):
         return "".join(self.text_nodes())
 
-    def element_children(self):
-        return [c for c in self.children if type(c) is Node]
-
 
 class _Builder(HTMLParser):
     def __init__(self):

@@ -40,16 +40,6 @@ class Text(Spec):
         return dom.raw_text(node)
 
 
-class RawText(Spec):
-    """Concatenated text, unstripped."""
-
-    def spark_type(self):
-        return T.StringType()
-
-    def eval(self, node, root):
-        return node.text()
-
-
 class Lines(Spec):
     """Text nodes, each stripped and split on line breaks, blanks dropped."""
 
@@ -70,16 +60,6 @@ class SplitLines(Spec):
         return [p.strip() for p in node.text().split("\n") if p.strip()]
 
 
-class TextNodes(Spec):
-    """The text nodes themselves, unstripped, in document order."""
-
-    def spark_type(self):
-        return T.ArrayType(T.StringType())
-
-    def eval(self, node, root):
-        return node.text_nodes()
-
-
 class Glued(Spec):
     """Stripped text nodes joined with nothing."""
 
@@ -129,14 +109,6 @@ class Classes(Spec):
         return list(node.classes)
 
 
-class Tag(Spec):
-    def spark_type(self):
-        return T.StringType()
-
-    def eval(self, node, root):
-        return node.tag
-
-
 class Count(Spec):
     def __init__(self, sel: str, boundary: str | None = None):
         self.sel, self.boundary = sel, boundary
@@ -247,47 +219,6 @@ class NextSibling(_Struct):
         return None
 
 
-class PreviousSibling(_Struct):
-    """The nearest preceding sibling element."""
-
-    def __init__(self, **fields):
-        super().__init__(fields)
-
-    def spark_type(self):
-        return self.struct_type()
-
-    def eval(self, node, root):
-        p = node.parent
-        if p is None:
-            return None
-        sibs = p.children
-        k = sibs.index(node)
-        for e in reversed(sibs[:k]):
-            if type(e) is dom.Node:
-                return self.row(e, root)
-        return None
-
-
-class Ancestor(_Struct):
-    """The nearest enclosing element matching."""
-
-    def __init__(self, sel: str, **fields):
-        super().__init__(fields)
-        self.sel = sel
-
-    def spark_type(self):
-        return self.struct_type()
-
-    def eval(self, node, root):
-        s = dom.selector(self.sel)
-        p = node.parent
-        while p is not None and p.tag != "#root":
-            if s.matches(p):
-                return self.row(p, root)
-            p = p.parent
-        return None
-
-
 class TextAncestor(_Struct):
     """The nearest enclosing element matching ``sel`` of the first text node
     that contains ``needle`` (case ignored)."""
