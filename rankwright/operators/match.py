@@ -80,6 +80,16 @@ class VisibleLines(Spec):
         return dom.visible_lines(node)
 
 
+class VisibleText(Spec):
+    """The element's rendered text: its visible lines joined by line breaks."""
+
+    def spark_type(self):
+        return T.StringType()
+
+    def eval(self, node, root):
+        return "\n".join(dom.visible_lines(node))
+
+
 class Order(Spec):
     """The element's position in document order, for merging match lists."""
 
@@ -163,6 +173,29 @@ class First(_Struct):
         return self.row(dom.selector(self.sel).first(node), root)
 
 
+class FirstOf(_Struct):
+    """The first match of the first selector that matches at all. Each
+    choice is ``(selector, up)``: the element taken is the match's ancestor
+    ``up`` levels above it (0 for the match itself), which expresses "a div
+    having a child div with a label span" as the grandparent of that span."""
+
+    def __init__(self, choices: list[tuple[str, int]], **fields):
+        super().__init__(fields)
+        self.choices = list(choices)
+
+    def spark_type(self):
+        return self.struct_type()
+
+    def eval(self, node, root):
+        for sel, up in self.choices:
+            found = dom.selector(sel).first(node)
+            for _ in range(up):
+                found = found.parent if found is not None else None
+            if found is not None and found.tag != "#root":
+                return self.row(found, root)
+        return None
+
+
 class Nth(_Struct):
     """The n-th (0-based) match below the node, or null."""
 

@@ -5,6 +5,13 @@ Every strategy is two parts: a *request* saying which elements to match
 Spark expressions that turn the matched arrays into values. ``detail_records``
 asks for every part in one request, so a page is tokenised once however many
 strategies run. The selectors are one site's markup and live here as data.
+
+Two rule sets exist. *Static* reads the HTML as served and tries every
+fallback. *Rendered* follows what a browser-driven reader takes from the
+shown page: its own title list, one chart section, the card selectors one
+after another and labelled lines; its visible text is approximated from the
+HTML (block elements and ``br`` break lines). Statistics and subjects use the
+static rules in both.
 """
 
 from __future__ import annotations
@@ -22,12 +29,14 @@ from ..functions.metrics import (
     stat_key,
 )
 from ..functions.text import last_wins_map, let, ustrip
+from ..schemas import STRING_MAP
 from .match import (
     All,
     Attr,
     Classes,
     Count,
     First,
+    FirstOf,
     Glued,
     Lines,
     NextInDocument,
@@ -38,6 +47,7 @@ from .match import (
     TextAncestor,
     TextNextEach,
     VisibleLines,
+    VisibleText,
     match,
 )
 
@@ -68,6 +78,37 @@ CHART_PATTERNS = [
     ("international_outlook", r"International Outlook\s+(\d+\.?\d*)"),
 ]
 CARDS = "div.css-q24je2, div.css-ze6z4k, div.css-ivje2h, div[role='tab'], div.chakra-card"
+# The rendered profile reads the same card selectors one after another.
+CARD_SELECTORS = ["div.css-q24je2", "div.css-ze6z4k", "div.css-ivje2h", "div[role='tab']", "div.chakra-card"]
+
+# Rendered profile (the page as a browser shows it): title selectors in order.
+RENDERED_NAME_SELECTORS = [
+    "h1.css-y89yc2",
+    "h1[data-testid='institution-title']",
+    "[data-testid='institution-page-header'] h1",
+    "div.css-ejuz3m h1",
+    "h1",
+]
+# Rendered score chart: the one section read, first selector that matches;
+# the last stands for "a div having a child div with a label span" (the
+# grandparent of that span).
+RENDERED_CHART_SECTIONS = [
+    ("div.css-1heidyz", 0),
+    ("div[data-testid='RankingOverviewChart']", 0),
+    ("div.css-ejuz3m > div:nth-child(1)", 0),
+    ("div > div > span.barlabel-text", 2),
+]
+RENDERED_CHART_ROWS = "div.css-1heidyz > div"
+# Rendered chart patterns, read from the section's text when nothing else matched.
+RENDERED_CHART_PATTERNS = [
+    ("overall", r"Overall\s+(\d+\.?\d*)"),
+    ("teaching", r"Teaching\s+(\d+\.?\d*)"),
+    ("research", r"Research\s+(\d+\.?\d*)"),
+    ("research_environment", r"Research Environment\s+(\d+\.?\d*)"),
+    ("research_quality", r"Research Quality\s+(\d+\.?\d*)"),
+    ("industry", r"Industry\s+(\d+\.?\d*)"),
+    ("international_outlook", r"International Outlook\s+(\d+\.?\d*)"),
+]
 SECTIONS = "div.rankings-section, div.css-ejuz3m > div:nth-child(1)"
 ITEMS = "div.css-11m5q9m, div.css-1dvz8m0"
 LOOSE_SPANS = "span.barlabel-text, span.barlabel-score"
@@ -148,6 +189,19 @@ PARTS = {
             "div.css-ejuz3m h3", text=Text(), sibling=NextSibling("ul", items=All("li", text=Text()))
         ),
     },
+    "rendered_name": lambda: {
+        "r_names": Page(**{f"n{i}": First(sel, text=VisibleText()) for i, sel in enumerate(RENDERED_NAME_SELECTORS)})
+    },
+    "rendered_chart": lambda: {
+        "r_chart": FirstOf(
+            RENDERED_CHART_SECTIONS,
+            rows=All(RENDERED_CHART_ROWS, lines=VisibleLines()),
+            labels=All(CHART_LABELS, text=VisibleText()),
+            scores=All(CHART_SCORES, text=VisibleText()),
+            text=VisibleText(),
+        )
+    },
+    "rendered_cards": lambda: {f"r_cards_{i}": All(sel, lines=VisibleLines()) for i, sel in enumerate(CARD_SELECTORS)},
     "ranked_subjects": lambda: {
         "subject_items": All(
             SUBJECT_ITEMS,
@@ -188,23 +242,33 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def name_value() -> Column:
+def name_value(profile: str = "static") -> Column:
     """First title selector whose first match has text, else ``Unknown``."""
-    n = F.col("names")
-    texts = [F.when(_nonempty(n[f"n{i}"]["text"]), n[f"n{i}"]["text"]) for i in range(len(NAME_SELECTORS))]
+    n = F.col("r_names" if profile == "rendered" else "names")
+    count = len(RENDERED_NAME_SELECTORS if profile == "rendered" else NAME_SELECTORS)
+    texts = [F.when(_nonempty(n[f"n{i}"]["text"]), n[f"n{i}"]["text"]) for i in range(count)]
     return F.coalesce(*texts, F.lit("Unknown"))
 
 
+def _score_entry(key: str):
+    """``v -> {key}_score entry`` when ``v`` is non-empty. A one-argument
+    function: Spark reads a second lambda argument as the element index."""
+    return lambda v: F.when(v != "", _entry(F.lit(f"{key}_score"), v))
+
+
+def _chart_pairs(c: Column) -> Column:
+    """Labels and scores of a chart paired by position, both non-empty."""
+    zipped = F.arrays_zip(
+        F.transform(c["labels"], lambda x: x["text"]).alias("l"),
+        F.slice(F.transform(c["scores"], lambda x: x["text"]), 1, F.size(c["labels"])).alias("s"),
+    )
+    ok = F.filter(zipped, lambda z: _nonempty(z["l"]) & _nonempty(z["s"]))
+    return F.transform(ok, lambda z: _entry(F.concat(metric_key(z["l"]), F.lit("_score")), z["s"]))
+
+
 def chart_entries() -> Column:
     """Score-chart entries in the order they are found (later ones win)."""
-
-    def pairs(c):
-        zipped = F.arrays_zip(
-            F.transform(c["labels"], lambda x: x["text"]).alias("l"),
-            F.slice(F.transform(c["scores"], lambda x: x["text"]), 1, F.size(c["labels"])).alias("s"),
-        )
-        ok = F.filter(zipped, lambda z: _nonempty(z["l"]) & _nonempty(z["s"]))
-        return F.transform(ok, lambda z: _entry(F.concat(metric_key(z["l"]), F.lit("_score")), z["s"]))
+    pairs = _chart_pairs
 
     def rows(c):
         two = F.filter(c["rows"], lambda r: (F.size(r["lines"]) >= 2) & F.get(r["lines"], 1).rlike(r"^[0-9.]+$"))
@@ -213,7 +277,7 @@ def chart_entries() -> Column:
 
     def patterns(c):
         found = [
-            let(F.regexp_extract(c["glued"], p, 1), lambda v, k=k: F.when(v != "", _entry(F.lit(f"{k}_score"), v)))
+            let(F.regexp_extract(c["glued"], p, 1), _score_entry(k))
             for k, p in CHART_PATTERNS
         ]
         return F.filter(F.array(*found), lambda e: e.isNotNull())
@@ -227,7 +291,30 @@ def chart_entries() -> Column:
     return F.aggregate(F.coalesce(F.col("charts"), F.array()), F.array().cast(ENTRIES), step)
 
 
-def card_entries() -> Column:
+def rendered_chart_entries() -> Column:
+    """Score-chart entries as the rendered profile reads them: one section;
+    with three or more rows, lines 1 and 2 of each row (no numeric check);
+    otherwise labels paired with scores; failing both, the patterns on the
+    section's text."""
+    c = F.col("r_chart")
+    rows = F.filter(F.coalesce(c["rows"], F.array()), lambda r: F.size(r["lines"]) >= 2)
+    from_rows = F.transform(rows, lambda r: _entry(F.concat(metric_key(F.get(r["lines"], 0)), F.lit("_score")),
+                                                   F.get(r["lines"], 1)))
+    found = F.when(F.size(F.coalesce(c["rows"], F.array())) >= 3, from_rows).otherwise(_chart_pairs(c))
+    patterns = F.filter(F.array(*[
+        let(F.regexp_extract(c["text"], p, 1), _score_entry(k))
+        for k, p in RENDERED_CHART_PATTERNS
+    ]), lambda e: e.isNotNull())
+    empty = F.array().cast(ENTRIES)
+    return F.when(c.isNull(), empty).otherwise(let(found, lambda f: F.when(F.size(f) > 0, f).otherwise(patterns)))
+
+
+def rendered_card_entries() -> Column:
+    """Card positions with the card selectors read one after another."""
+    return F.concat(*[card_entries(f"r_cards_{i}") for i in range(len(CARD_SELECTORS))])
+
+
+def card_entries(column: str = "cards") -> Column:
     """``{key}_rank`` from cards: first line is the label, the first ordinal
     on a later line is the position."""
 
@@ -238,7 +325,7 @@ def card_entries() -> Column:
         return F.when((F.size(lines) >= 2) & pos.isNotNull(),
                       _entry(F.concat(metric_key(F.get(lines, 0)), F.lit("_rank")), pos))
 
-    return F.filter(F.transform(F.coalesce(F.col("cards"), F.array()), one), lambda e: e.isNotNull())
+    return F.filter(F.transform(F.coalesce(F.col(column), F.array()), one), lambda e: e.isNotNull())
 
 
 _RANKING_WORDS = r"(?i)rank|position|#|\d+(?:st|nd|rd|th)"
@@ -362,10 +449,12 @@ def adjacent_entries() -> Column:
     return F.concat(*parts)
 
 
-def ranking_metrics_map() -> Column:
-    """All static strategies merged, later ones overwriting: chart scores,
+def ranking_metrics_map(profile: str = "static") -> Column:
+    """All strategies merged, later ones overwriting. Static: chart scores,
     cards, sections and free text, then the loose strategy only when all of
-    them found nothing."""
+    them found nothing. Rendered: chart scores, cards, then labelled lines."""
+    if profile == "rendered":
+        return last_wins_map(F.concat(rendered_chart_entries(), rendered_card_entries(), adjacent_entries()))
     first = F.concat(chart_entries(), card_entries(), section_entries(), free_text_entries())
     return last_wins_map(let(first, lambda f: F.when(F.size(f) > 0, f).otherwise(loose_entries())))
 
@@ -471,16 +560,30 @@ def _long(df: DataFrame, entries: Column, key_name: str = "metric") -> DataFrame
     return m.select("page_id", F.explode("_m").alias(key_name, "value"))
 
 
-def detail_name(pages: DataFrame) -> DataFrame:
-    m = matched(pages, "name")
-    return m.select("page_id", "url", name_value().alias("name"))
+PROFILES = ("static", "rendered")
+
+
+def _check(profile: str) -> str:
+    if profile not in PROFILES:
+        raise ValueError(f"profile must be one of {PROFILES}, not {profile!r}")
+    return profile
+
 
+def detail_name(pages: DataFrame, profile: str = "static") -> DataFrame:
+    part = "rendered_name" if _check(profile) == "rendered" else "name"
+    m = matched(pages, part)
+    return m.select("page_id", "url", name_value(profile).alias("name"))
 
-def chart_scores(pages: DataFrame) -> DataFrame:
+
+def chart_scores(pages: DataFrame, profile: str = "static") -> DataFrame:
+    if _check(profile) == "rendered":
+        return _long(matched(pages, "rendered_chart"), rendered_chart_entries())
     return _long(matched(pages, "chart"), chart_entries())
 
 
-def position_cards(pages: DataFrame) -> DataFrame:
+def position_cards(pages: DataFrame, profile: str = "static") -> DataFrame:
+    if _check(profile) == "rendered":
+        return _long(matched(pages, "rendered_cards"), rendered_card_entries())
     return _long(matched(pages, "cards"), card_entries())
 
 
@@ -500,9 +603,12 @@ def adjacent_line_metrics(pages: DataFrame) -> DataFrame:
     return _long(matched(pages, "adjacent"), adjacent_entries())
 
 
-def ranking_metrics(pages: DataFrame) -> DataFrame:
-    m = matched(pages, "chart", "cards", "sections", "loose")
-    return m.select("page_id", F.explode(ranking_metrics_map()).alias("metric", "value"))
+def ranking_metrics(pages: DataFrame, profile: str = "static") -> DataFrame:
+    if _check(profile) == "rendered":
+        m = matched(pages, *RENDERED_METRIC_PARTS)
+    else:
+        m = matched(pages, "chart", "cards", "sections", "loose")
+    return m.select("page_id", F.explode(ranking_metrics_map(profile)).alias("metric", "value"))
 
 
 def key_stats(pages: DataFrame) -> DataFrame:
@@ -531,37 +637,56 @@ def additional_info(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER) -> Dat
 
 NO_CAPTURE_ERROR = "no page content captured"
 ALL_PARTS = ["name", "chart", "cards", "sections", "loose", "stats", "subjects", "info"]
+RENDERED_METRIC_PARTS = ["rendered_chart", "rendered_cards", "adjacent"]
+# The rendered record has no extra information; statistics and subjects use
+# the static rules (see the module notes).
+RENDERED_PARTS = ["rendered_name", *RENDERED_METRIC_PARTS, "stats", "subjects"]
 
 
 def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_col: str = "page_id",
-                   carry: tuple[str, ...] = (), spread_input: bool = True) -> DataFrame:
+                   carry: tuple[str, ...] = (), spread_input: bool = True, profile: str = "static") -> DataFrame:
     """One nested profile record per page, or an error record when the page
     has no content. ``seq`` carries the input order; ``carry`` names input
-    columns passed through unchanged after the record fields."""
+    columns passed through unchanged after the record fields.
+
+    ``profile`` picks the rule set: ``static`` reads the HTML as served, with
+    every fallback; ``rendered`` follows what a browser shows (title, chart,
+    cards and labelled lines as a browser-driven reader takes them), has no
+    extra information and stamps ``scrape_timestamp`` from ``captured_at``
+    when the pages carry it."""
+    rendered = _check(profile) == "rendered"
     keep = list(dict.fromkeys(["page_id", "url", order_col, *carry]))
-    m = match(pages, request(*ALL_PARTS), keep=keep, spread_input=spread_input)
-    info = F.map_filter(
-        F.create_map(*[x for name, col in zip(["location", "website", "description"], info_fields(publisher))
-                       for x in (F.lit(name), col)]),
-        lambda k, v: v.isNotNull(),
-    )
+    if rendered and "captured_at" in pages.columns and "captured_at" not in keep:
+        keep.append("captured_at")
+    m = match(pages, request(*(RENDERED_PARTS if rendered else ALL_PARTS)), keep=keep, spread_input=spread_input)
     subj = F.transform(
         subjects_list(),
         lambda s: F.struct(s["category"].alias("category"), s["name"].alias("name"),
                            F.lit(None).cast("string").alias("rank"), F.lit(None).cast("string").alias("score")),
     )
-    failed = F.col("names").isNull()
+    if rendered:
+        info = F.lit(None).cast(STRING_MAP)
+        stamp = (F.unix_micros(F.col("captured_at").cast("timestamp")) / 1_000_000 if "captured_at" in m.columns
+                 else F.lit(None)).cast("double")
+        failed = F.col("r_names").isNull()
+    else:
+        info = F.map_filter(
+            F.create_map(*[x for name, col in zip(["location", "website", "description"], info_fields(publisher))
+                           for x in (F.lit(name), col)]),
+            lambda k, v: v.isNotNull(),
+        )
+        stamp = F.lit(None).cast("double")
+        failed = F.col("names").isNull()
     return m.select(
         "page_id",
         "url",
-        F.when(~failed, name_value()).alias("name"),
-        F.when(~failed, ranking_metrics_map()).alias("ranking_data"),
+        F.when(~failed, name_value(profile)).alias("name"),
+        F.when(~failed, ranking_metrics_map(profile)).alias("ranking_data"),
         F.when(~failed, key_stats_map()).alias("key_stats"),
         F.when(~failed, subj).alias("subjects"),
         F.when(~failed, info).alias("additional_info"),
-        F.lit(None).cast("double").alias("scrape_timestamp"),
+        F.when(~failed, stamp).alias("scrape_timestamp"),
         F.when(failed, F.lit(NO_CAPTURE_ERROR)).alias("error"),
         F.col(order_col).cast("bigint").alias("seq"),
         *[c for c in carry if c not in ("page_id", "url")],
     )
-

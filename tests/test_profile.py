@@ -89,3 +89,63 @@ def test_additional_info_clip(spark):
 def test_failed_capture_is_error_record(spark):
     r = profile.detail_records(pages(spark, [None])).first()
     assert r["error"] is not None and r["name"] is None
+
+
+# Made-up rendered-style markup: a chart with structured rows and two kinds of cards.
+RENDERED = """
+<div class="university-name">Static only</div>
+<h1 class="hero">Rowan Institute</h1>
+<div class="css-1heidyz">
+  <div><div>Overall</div><div>88.1</div></div>
+  <div><div>Teaching</div><div>n/a</div></div>
+  <div><div>Research Environment</div><div>77.0</div></div>
+</div>
+<div class="chakra-card"><p>Impact Rankings</p><p>12th</p></div>
+<div class="css-q24je2"><p>Impact Rankings</p><p>40th</p></div>
+<div data-testid="keyStats"><div>Global rank</div><div>7th</div></div>
+"""
+
+
+def test_rendered_rules(spark):
+    df = pages(spark, [RENDERED])
+    assert profile.detail_name(df, "rendered").first()["name"] == "Rowan Institute"
+    assert profile.detail_name(df).first()["name"] == "Static only"
+    chart = {r["metric"]: r["value"] for r in profile.chart_scores(df, "rendered").collect()}
+    # Three or more rows: lines 1 and 2 of each, with no numeric check.
+    assert chart == {"overall_score": "88.1", "teaching_score": "n/a", "research_environment_score": "77.0"}
+    # Card selectors are read one after another, so the chakra card (last selector) wins.
+    cards = {r["metric"]: r["value"] for r in profile.position_cards(df, "rendered").collect()}
+    assert cards == {"impact_rank": "12"}
+    static_cards = {r["metric"]: r["value"] for r in profile.position_cards(df).collect()}
+    assert static_cards == {"impact_rank": "40"}
+    merged = {r["metric"]: r["value"] for r in profile.ranking_metrics(df, "rendered").collect()}
+    assert merged == {**chart, **cards, "global_score": "7"}
+
+
+def test_rendered_record_and_chart_fallbacks(spark):
+    import datetime as dt
+
+    pair = ("<div data-testid='RankingOverviewChart'><span class='barlabel-text'>Overall</span>"
+            "<span class='barlabel-score'>61.2</span></div>")
+    text = "<div class='css-ejuz3m'><div><p>Research 55.5 and Teaching 41</p></div></div>"
+    when = dt.datetime(2024, 5, 6, 7, 8, 9)
+    df = spark.createDataFrame([(0, "u0", pair, when), (1, "u1", text, when), (2, "u2", None, when)],
+                               "page_id bigint, url string, html string, captured_at timestamp_ntz")
+    rows = {r["page_id"]: r for r in profile.detail_records(df, profile="rendered").collect()}
+    assert rows[0]["ranking_data"] == {"overall_score": "61.2"}
+    assert rows[1]["ranking_data"] == {"teaching_score": "41", "research_score": "55.5"}
+    assert rows[0]["additional_info"] is None
+    assert rows[0]["scrape_timestamp"] == (when - dt.datetime(1970, 1, 1)).total_seconds()
+    assert rows[2]["error"] is not None
+    try:
+        profile.detail_name(df, "browser")
+        raise AssertionError("unknown profile accepted")
+    except ValueError:
+        pass
+
+
+def test_static_chart_patterns(spark):
+    # Made-up chart with neither label spans nor two-line rows: the patterns apply.
+    doc = "<div class='css-1heidyz'><p>Overall 71.5 Teaching 60</p></div>"
+    got = {r["metric"]: r["value"] for r in profile.chart_scores(pages(spark, [doc])).collect()}
+    assert got == {"overall_score": "71.5", "teaching_score": "60"}
