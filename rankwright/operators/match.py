@@ -90,6 +90,16 @@ class VisibleText(Spec):
         return "\n".join(dom.visible_lines(node))
 
 
+class OwnText(Spec):
+    """The element's own text nodes (direct children only), unstripped."""
+
+    def spark_type(self):
+        return T.ArrayType(T.StringType())
+
+    def eval(self, node, root):
+        return [c for c in node.children if type(c) is str]
+
+
 class Order(Spec):
     """The element's position in document order, for merging match lists."""
 
@@ -252,6 +262,54 @@ class NextSibling(_Struct):
         return None
 
 
+class Ancestor(_Struct):
+    """The nearest enclosing element matching ``sel``."""
+
+    def __init__(self, sel: str, **fields):
+        super().__init__(fields)
+        self.sel = sel
+
+    def spark_type(self):
+        return self.struct_type()
+
+    def eval(self, node, root):
+        s = dom.selector(self.sel)
+        p = node.parent
+        while p is not None and p.tag != "#root":
+            if s.matches(p):
+                return self.row(p, root)
+            p = p.parent
+        return None
+
+
+class LabelNext(_Struct):
+    """For each label: the first following sibling ``div`` of a ``div`` that
+    has a direct text node equal to the label, taking labelled divs in
+    document order until one has such a sibling."""
+
+    def __init__(self, labels: dict, **fields):
+        super().__init__(fields)
+        self.labels = dict(labels)
+
+    def spark_type(self):
+        t = self.struct_type()
+        return T.StructType([T.StructField(k, t, True) for k in self.labels])
+
+    def eval(self, node, root):
+        out = {}
+        for key, label in self.labels.items():
+            found = None
+            for e in node.doc[node.idx + 1:node.end]:
+                if e.tag == "div" and any(type(c) is str and c == label for c in e.children):
+                    sibs = [c for c in e.parent.children if type(c) is dom.Node]
+                    nxt = next((c for c in sibs[sibs.index(e) + 1:] if c.tag == "div"), None)
+                    if nxt is not None:
+                        found = self.row(nxt, root)
+                        break
+            out[key] = found
+        return out
+
+
 class TextAncestor(_Struct):
     """The nearest enclosing element matching ``sel`` of the first text node
     that contains ``needle`` (case ignored)."""

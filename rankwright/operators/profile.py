@@ -32,6 +32,7 @@ from ..functions.text import last_wins_map, let, ustrip
 from ..schemas import STRING_MAP
 from .match import (
     All,
+    Ancestor,
     Attr,
     Classes,
     Count,
@@ -40,8 +41,10 @@ from .match import (
     Glued,
     Lines,
     NextInDocument,
+    LabelNext,
     NextSibling,
     Order,
+    OwnText,
     Page,
     Text,
     TextAncestor,
@@ -147,6 +150,10 @@ def _heads():
     )
 
 
+# What the rendered statistics read inside a container: the item divs,
+# else any div with a ``css-`` class, each as its rendered text.
+_RENDERED_STATS_FIELDS = dict(items=All(ITEMS, text=VisibleText()), css_divs=All("div[class*='css-']", text=VisibleText()))
+
 PARTS = {
     "name": lambda: {
         "names": Page(**{f"n{i}": First(sel, text=Text()) for i, sel in enumerate(NAME_SELECTORS)})
@@ -201,6 +208,12 @@ PARTS = {
             text=VisibleText(),
         )
     },
+    "rendered_stats": lambda: {
+        "r_stats_heads": All("h2", own=OwnText(), wrapper=Ancestor(WRAPPER, **_RENDERED_STATS_FIELDS)),
+        "r_stats_key": All("div[data-testid='keyStats']", **_RENDERED_STATS_FIELDS),
+        "r_stats_wrap": All("div[data-testid='profiles-section-wrapper']", **_RENDERED_STATS_FIELDS),
+        "r_stats_next": LabelNext({key: label for label, key in KNOWN_STATS}, text=VisibleText()),
+    },
     "rendered_cards": lambda: {f"r_cards_{i}": All(sel, lines=VisibleLines()) for i, sel in enumerate(CARD_SELECTORS)},
     "ranked_subjects": lambda: {
         "subject_items": All(
@@ -479,6 +492,47 @@ def _container_stats(c: Column) -> Column:
     return let(pairs, lambda p: F.when(F.size(p) > 0, p).otherwise(texts))
 
 
+def _rendered_container_stats(c: Column) -> Column:
+    """Entries of one statistics container as the rendered profile reads it:
+    a known label takes the text after it (line breaks removed); any other
+    multi-line item gives ``lower(line 1)`` with spaces as ``_`` -> line 2."""
+    items = F.coalesce(c["items"], F.array())
+    chosen = F.when(F.size(items) > 0, items).otherwise(F.coalesce(c["css_divs"], F.array()))
+
+    def one(item):
+        t = ustrip(item["text"])
+        out = None
+        for label, key in KNOWN_STATS:
+            after = F.replace(ustrip(F.get(F.split(t, label), 1)), F.lit("\n"), F.lit(""))
+            out = (F.when(t.contains(label), _entry(F.lit(key), after)) if out is None
+                   else out.when(t.contains(label), _entry(F.lit(key), after)))
+        lines = F.split(t, "\n")
+        return out.when(t.contains("\n"), _entry(F.replace(F.lower(F.get(lines, 0)), F.lit(" "), F.lit("_")),
+                                                  F.get(lines, 1)))
+
+    return F.filter(F.transform(chosen, one), lambda e: e.isNotNull())
+
+
+def rendered_key_stats_map() -> Column:
+    """Student statistics as the rendered profile reads them: the section
+    around the first "Key Student Statistics" heading that has one, else
+    every keyStats container and then every section wrapper, else the div
+    after each known label."""
+    heads = F.filter(
+        F.coalesce(F.col("r_stats_heads"), F.array()),
+        lambda h: F.coalesce(F.get(h["own"], 0), F.lit("")).contains("Key Student Statistics") & h["wrapper"].isNotNull(),
+    )
+    first = F.coalesce(_rendered_container_stats(F.get(heads, 0)["wrapper"]), F.array().cast(ENTRIES))
+    containers = F.concat(F.coalesce(F.col("r_stats_key"), F.array()), F.coalesce(F.col("r_stats_wrap"), F.array()))
+    second = F.flatten(F.transform(containers, _rendered_container_stats))
+    nxt = F.col("r_stats_next")
+    third = F.filter(F.array(*[F.when(nxt[k].isNotNull(), _entry(F.lit(k), ustrip(nxt[k]["text"])))
+                               for _, k in KNOWN_STATS]), lambda e: e.isNotNull())
+    chosen = let(first, lambda a: F.when(F.size(a) > 0, a).otherwise(
+        let(second, lambda b: F.when(F.size(b) > 0, b).otherwise(third))))
+    return last_wins_map(chosen)
+
+
 def key_stats_map() -> Column:
     """Student statistics: the heading's section, else the div after each
     known label, else every statistics container."""
@@ -611,7 +665,10 @@ def ranking_metrics(pages: DataFrame, profile: str = "static") -> DataFrame:
     return m.select("page_id", F.explode(ranking_metrics_map(profile)).alias("metric", "value"))
 
 
-def key_stats(pages: DataFrame) -> DataFrame:
+def key_stats(pages: DataFrame, profile: str = "static") -> DataFrame:
+    if _check(profile) == "rendered":
+        m = matched(pages, "rendered_stats")
+        return m.select("page_id", F.explode(rendered_key_stats_map()).alias("stat", "value"))
     m = matched(pages, "stats")
     return m.select("page_id", F.explode(key_stats_map()).alias("stat", "value"))
 
@@ -638,9 +695,9 @@ def additional_info(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER) -> Dat
 NO_CAPTURE_ERROR = "no page content captured"
 ALL_PARTS = ["name", "chart", "cards", "sections", "loose", "stats", "subjects", "info"]
 RENDERED_METRIC_PARTS = ["rendered_chart", "rendered_cards", "adjacent"]
-# The rendered record has no extra information; statistics and subjects use
-# the static rules (see the module notes).
-RENDERED_PARTS = ["rendered_name", *RENDERED_METRIC_PARTS, "stats", "subjects"]
+# The rendered record has no extra information; subjects use the static
+# rules (see the module notes).
+RENDERED_PARTS = ["rendered_name", *RENDERED_METRIC_PARTS, "rendered_stats", "subjects"]
 
 
 def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_col: str = "page_id",
@@ -682,7 +739,7 @@ def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_c
         "url",
         F.when(~failed, name_value(profile)).alias("name"),
         F.when(~failed, ranking_metrics_map(profile)).alias("ranking_data"),
-        F.when(~failed, key_stats_map()).alias("key_stats"),
+        F.when(~failed, rendered_key_stats_map() if rendered else key_stats_map()).alias("key_stats"),
         F.when(~failed, subj).alias("subjects"),
         F.when(~failed, info).alias("additional_info"),
         F.when(~failed, stamp).alias("scrape_timestamp"),

@@ -149,3 +149,20 @@ def test_static_chart_patterns(spark):
     doc = "<div class='css-1heidyz'><p>Overall 71.5 Teaching 60</p></div>"
     got = {r["metric"]: r["value"] for r in profile.chart_scores(pages(spark, [doc])).collect()}
     assert got == {"overall_score": "71.5", "teaching_score": "60"}
+
+
+def test_rendered_key_stats(spark):
+    # Made-up statistics blocks in the three shapes the rendered rules read.
+    heading = ("<div data-testid='profiles-section-wrapper'><h2>Key Student Statistics</h2>"
+               "<div class='css-1dvz8m0'><div>Student total</div><div>12,400</div></div>"
+               "<div class='css-1dvz8m0'><div>Staff count</div><div>900</div></div></div>")
+    containers = ("<div data-testid='keyStats'><div class='css-abc'><p>Students per staff</p><p>10.8</p></div></div>"
+                  "<div data-testid='profiles-section-wrapper'><div class='css-11m5q9m'><p>Student gender ratio</p>"
+                  "<p>41 : 59</p></div></div>")
+    labels = "<section><div>International student percentage</div><div> 38% </div></section>"
+    got = {}
+    for r in profile.key_stats(pages(spark, [heading, containers, labels]), "rendered").collect():
+        got.setdefault(r["page_id"], {})[r["stat"]] = r["value"]
+    assert got[0] == {"student_total": "12,400", "staff_count": "900"}
+    assert got[1] == {"students_per_staff": "10.8", "student_gender_ratio": "41 : 59"}
+    assert got[2] == {"international_student_percentage": "38%"}
