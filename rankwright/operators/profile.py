@@ -150,6 +150,20 @@ def _heads():
     )
 
 
+def _rendered_heads():
+    """Category headings with the list right after each (rendered reading)."""
+    return All("h3", text=VisibleText(), sibling=NextSibling("ul", items=All("li", text=VisibleText())))
+
+
+# Rendered subjects: section containers tried after the heading's section.
+RENDERED_SUBJECT_SECTIONS = [
+    "div[data-testid='profiles-section-wrapper'][id='subjects']",
+    "div[data-testid='section-subjects']",
+    "div[data-testid='subjects']",
+]
+# Last resort: styled headings under any subjects block, looked up page-wide.
+RENDERED_SUBJECT_HEADINGS = "div[data-testid*='subjects'] h3[class*='css-']"
+
 # What the rendered statistics read inside a container: the item divs,
 # else any div with a ``css-`` class, each as its rendered text.
 _RENDERED_STATS_FIELDS = dict(items=All(ITEMS, text=VisibleText()), css_divs=All("div[class*='css-']", text=VisibleText()))
@@ -214,6 +228,12 @@ PARTS = {
         "r_stats_wrap": All("div[data-testid='profiles-section-wrapper']", **_RENDERED_STATS_FIELDS),
         "r_stats_next": LabelNext({key: label for label, key in KNOWN_STATS}, text=VisibleText()),
     },
+    "rendered_subjects": lambda: {
+        "r_subj_heads": All("h2", own=OwnText(), wrapper=Ancestor(WRAPPER, heads=_rendered_heads())),
+        **{f"r_subj_sec_{i}": First(sel, heads=_rendered_heads()) for i, sel in enumerate(RENDERED_SUBJECT_SECTIONS)},
+        "r_subj_last": All(RENDERED_SUBJECT_HEADINGS, text=VisibleText()),
+        "r_subj_all_h3": All("h3", own=OwnText(), sibling=NextSibling("ul", items=All("li", text=VisibleText()))),
+    },
     "rendered_cards": lambda: {f"r_cards_{i}": All(sel, lines=VisibleLines()) for i, sel in enumerate(CARD_SELECTORS)},
     "ranked_subjects": lambda: {
         "subject_items": All(
@@ -577,6 +597,46 @@ def subjects_list() -> Column:
     return let(main, lambda a: F.when(F.size(a) > 0, a).otherwise(F.coalesce(fb, empty)))
 
 
+def _rendered_subjects_from(section: Column) -> Column:
+    heads = F.filter(F.coalesce(section["heads"], F.array()), lambda h: _nonempty(ustrip(h["text"])))
+
+    def one(h):
+        items = F.filter(F.coalesce(h["sibling"]["items"], F.array()), lambda i: _nonempty(ustrip(i["text"])))
+        return F.transform(items, lambda i: F.struct(ustrip(h["text"]).alias("category"), ustrip(i["text"]).alias("name")))
+
+    return F.flatten(F.transform(heads, one))
+
+
+def rendered_subjects_list() -> Column:
+    """``(category, name)`` as the rendered profile reads them: the section
+    around the first "Subjects Taught" heading that has one, else the first
+    of the subjects sections that yields any, else styled headings under a
+    subjects block, each list found page-wide by its heading's text."""
+    empty = F.array().cast("array<struct<category:string,name:string>>")
+    heads = F.filter(
+        F.coalesce(F.col("r_subj_heads"), F.array()),
+        lambda h: F.coalesce(F.get(h["own"], 0), F.lit("")).contains("Subjects Taught") & h["wrapper"].isNotNull(),
+    )
+    first = F.coalesce(_rendered_subjects_from(F.get(heads, 0)["wrapper"]), empty)
+    sections = [F.coalesce(_rendered_subjects_from(F.col(f"r_subj_sec_{i}")), empty)
+                for i in range(len(RENDERED_SUBJECT_SECTIONS))]
+    second = F.coalesce(*[F.when(F.size(x) > 0, x) for x in sections], empty)
+    page_h3 = F.coalesce(F.col("r_subj_all_h3"), F.array())
+
+    def by_heading(h):
+        cat = ustrip(h["text"])
+        # The first heading containing the text that has a list after it.
+        target = F.get(F.filter(page_h3, lambda x: F.coalesce(F.get(x["own"], 0), F.lit("")).contains(cat)
+                                & x["sibling"].isNotNull()), 0)
+        items = F.filter(F.coalesce(target["sibling"]["items"], F.array()), lambda i: _nonempty(ustrip(i["text"])))
+        return F.transform(items, lambda i: F.struct(cat.alias("category"), ustrip(i["text"]).alias("name")))
+
+    last_heads = F.filter(F.coalesce(F.col("r_subj_last"), F.array()), lambda h: _nonempty(ustrip(h["text"])))
+    third = F.coalesce(F.flatten(F.transform(last_heads, by_heading)), empty)
+    return let(first, lambda a: F.when(F.size(a) > 0, a).otherwise(
+        let(second, lambda b: F.when(F.size(b) > 0, b).otherwise(third))))
+
+
 def ranked_subjects_list() -> Column:
     """Subject items with their own rank and score; nameless items dropped."""
 
@@ -673,9 +733,11 @@ def key_stats(pages: DataFrame, profile: str = "static") -> DataFrame:
     return m.select("page_id", F.explode(key_stats_map()).alias("stat", "value"))
 
 
-def subjects(pages: DataFrame) -> DataFrame:
-    m = matched(pages, "subjects")
-    return m.select("page_id", F.posexplode(subjects_list()).alias("item_pos", "s")).select(
+def subjects(pages: DataFrame, profile: str = "static") -> DataFrame:
+    rendered = _check(profile) == "rendered"
+    m = matched(pages, "rendered_subjects" if rendered else "subjects")
+    found = rendered_subjects_list() if rendered else subjects_list()
+    return m.select("page_id", F.posexplode(found).alias("item_pos", "s")).select(
         "page_id", F.col("item_pos").cast("int").alias("item_pos"), "s.category", "s.name"
     )
 
@@ -695,9 +757,8 @@ def additional_info(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER) -> Dat
 NO_CAPTURE_ERROR = "no page content captured"
 ALL_PARTS = ["name", "chart", "cards", "sections", "loose", "stats", "subjects", "info"]
 RENDERED_METRIC_PARTS = ["rendered_chart", "rendered_cards", "adjacent"]
-# The rendered record has no extra information; subjects use the static
-# rules (see the module notes).
-RENDERED_PARTS = ["rendered_name", *RENDERED_METRIC_PARTS, "rendered_stats", "subjects"]
+# The rendered record has no extra information.
+RENDERED_PARTS = ["rendered_name", *RENDERED_METRIC_PARTS, "rendered_stats", "rendered_subjects"]
 
 
 def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_col: str = "page_id",
@@ -717,7 +778,7 @@ def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_c
         keep.append("captured_at")
     m = match(pages, request(*(RENDERED_PARTS if rendered else ALL_PARTS)), keep=keep, spread_input=spread_input)
     subj = F.transform(
-        subjects_list(),
+        rendered_subjects_list() if rendered else subjects_list(),
         lambda s: F.struct(s["category"].alias("category"), s["name"].alias("name"),
                            F.lit(None).cast("string").alias("rank"), F.lit(None).cast("string").alias("score")),
     )

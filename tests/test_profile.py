@@ -166,3 +166,17 @@ def test_rendered_key_stats(spark):
     assert got[0] == {"student_total": "12,400", "staff_count": "900"}
     assert got[1] == {"students_per_staff": "10.8", "student_gender_ratio": "41 : 59"}
     assert got[2] == {"international_student_percentage": "38%"}
+
+
+def test_rendered_subjects(spark):
+    # Made-up subject blocks: a heading section whose first heading has no list of
+    # its own (the rendered rules take only a sibling list), a test-id section,
+    # and styled headings whose lists are found page-wide by heading text.
+    heading = ("<div data-testid='profiles-section-wrapper'><h2>Subjects Taught</h2>"
+               "<div><h3>Arts</h3></div><h3>Law</h3><ul><li>Law</li><li> </li></ul></div>")
+    section = "<div data-testid='section-subjects'><h3>Eng</h3><p>x</p><ul><li>Civil</li></ul></div>"
+    lookup = ("<div data-testid='subjects-block'><h3 class='css-1vd75my'>Med</h3></div>"
+              "<div><h3>Med and more</h3><ul><li>Nursing</li></ul></div>")
+    rows = profile.subjects(pages(spark, [heading, section, lookup]), "rendered").orderBy("page_id", "item_pos").collect()
+    assert [(r["page_id"], r["category"], r["name"]) for r in rows] == [
+        (0, "Law", "Law"), (1, "Eng", "Civil"), (2, "Med", "Nursing")]
