@@ -328,6 +328,12 @@ def detail_records(spark: SparkSession, root: str) -> DataFrame:
     return profile.detail_records(_t(spark, root, "profile_pages"))
 
 
+def rendered_detail_records(spark: SparkSession, root: str) -> DataFrame:
+    """Profile records by the rendered rules, the ones a browser-driven run
+    applies to the shown page; stamped with each capture's time."""
+    return profile.detail_records(_t(spark, root, "profile_pages"), profile="rendered")
+
+
 def success_preview(spark: SparkSession, root: str) -> DataFrame:
     return reports.success_preview(profile.detail_records(_t(spark, root, "profile_pages")))
 
