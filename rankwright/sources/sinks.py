@@ -124,28 +124,27 @@ class Sink:
 
 def export_fanout(df: DataFrame, sinks: list[Sink]) -> DataFrame:
     """Write ``df`` to every enabled sink; a failing sink does not stop the
-    rest. The input is persisted once, as every sink reads it. Returns one
-    status row per sink."""
+    rest. Returns one status row per sink.
+
+    Every sink reads ``df`` again. Pass a stored table (or one written first,
+    as the full job does): re-reading Parquet is cheaper than caching a large
+    table in executor memory, and survives the loss of an executor."""
     spark = df.sparkSession
-    data = df.persist()
     rows = []
-    try:
-        for s in sinks:
-            kind = s.kind.lower()
-            if not s.enabled:
-                rows.append((s.name, kind, False, "skipped", s.path, None))
-                continue
-            try:
-                out = nested_as_json(data) if kind == "csv" else data
-                w = out.write.mode("overwrite").options(**s.options)
-                if kind == "jdbc":
-                    w.format("jdbc").save()
-                else:
-                    w.format(kind).save(s.path)
-                rows.append((s.name, kind, True, "ok", s.path, None))
-            except Exception as e:
-                rows.append((s.name, kind, True, "failed", s.path, str(e).splitlines()[0][:500]))
-    finally:
-        data.unpersist()
+    for s in sinks:
+        kind = s.kind.lower()
+        if not s.enabled:
+            rows.append((s.name, kind, False, "skipped", s.path, None))
+            continue
+        try:
+            out = nested_as_json(df) if kind == "csv" else df
+            w = out.write.mode("overwrite").options(**s.options)
+            if kind == "jdbc":
+                w.format("jdbc").save()
+            else:
+                w.format(kind).save(s.path)
+            rows.append((s.name, kind, True, "ok", s.path, None))
+        except Exception as e:
+            rows.append((s.name, kind, True, "failed", s.path, str(e).splitlines()[0][:500]))
     schema = "sink string, kind string, enabled boolean, status string, path string, error string"
     return spark.createDataFrame(rows, schema)
