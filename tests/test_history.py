@@ -51,3 +51,25 @@ def test_profile_drift_between_successful_captures(spark):
     assert r.metrics_changed == ["overall_score"]
     assert r.stats_changed == ["student_total"]
     assert r.name_changed is False and r.changed is True
+
+
+def test_profile_drift_matches_plain_pairing(spark, odd):
+    from rankwright.operators import profile
+    from rankwright.sources.tables import read_table
+
+    recs = profile.detail_records(read_table(spark, odd, "profile_pages"), carry=("captured_at",))
+    by_url = {}
+    for r in recs.where("error is null").collect():
+        by_url.setdefault(r.url, []).append(r)
+    want = {}
+    for caps in by_url.values():
+        caps.sort(key=lambda r: (r.captured_at, r.page_id))
+        for prev, cur in zip(caps, caps[1:]):
+            pm, cm = prev.ranking_data or {}, cur.ranking_data or {}
+            pk, ck = prev.key_stats or {}, cur.key_stats or {}
+            stats = sorted({k for k in set(pk) | set(ck) if pk.get(k) != ck.get(k) or (k in pk) != (k in ck)})
+            want[cur.page_id] = (prev.page_id, cur.name != prev.name, sorted(set(cm) - set(pm)),
+                                 sorted(set(pm) - set(cm)), sorted(k for k in set(cm) & set(pm) if cm[k] != pm[k]), stats)
+    got = {r.page_id: (r.prev_page_id, r.name_changed, r.metrics_added, r.metrics_removed, r.metrics_changed,
+                       r.stats_changed) for r in history.profile_drift(recs).collect()}
+    assert got == want
