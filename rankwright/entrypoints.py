@@ -334,8 +334,14 @@ def rendered_detail_records(spark: SparkSession, root: str) -> DataFrame:
     return profile.detail_records(_t(spark, root, "profile_pages"), profile="rendered")
 
 
-def success_preview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.success_preview(profile.detail_records(_t(spark, root, "profile_pages")))
+def success_preview(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The first ``n`` error-free profile records in page order. A record is
+    an error exactly when its page has no content, so the ``n`` pages are
+    chosen before extraction (a top-k over the scan) and only they are
+    parsed."""
+    pages = _t(spark, root, "profile_pages")
+    first = pages.where(F.col("html").isNotNull()).orderBy("page_id").limit(n)
+    return reports.success_preview(profile.detail_records(first, spread_input=False), n)
 
 
 # ------------------------------------------------------- sources and sinks
