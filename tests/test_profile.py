@@ -180,3 +180,12 @@ def test_rendered_subjects(spark):
     rows = profile.subjects(pages(spark, [heading, section, lookup]), "rendered").orderBy("page_id", "item_pos").collect()
     assert [(r["page_id"], r["category"], r["name"]) for r in rows] == [
         (0, "Law", "Law"), (1, "Eng", "Civil"), (2, "Med", "Nursing")]
+
+
+def test_success_preview_picks_pages_before_extraction(spark, odd):
+    from rankwright import entrypoints
+    from rankwright.operators import reports
+    from rankwright.sources.tables import read_table
+
+    full = reports.success_preview(profile.detail_records(read_table(spark, odd, "profile_pages")))
+    assert [tuple(r) for r in entrypoints.success_preview(spark, odd).collect()] == [tuple(r) for r in full.collect()]
