@@ -129,9 +129,12 @@ def run_log_rows(logs: DataFrame) -> DataFrame:
 
 
 def run_log_append(logs: DataFrame, path: str) -> DataFrame:
+    """Append run log rows to the run log table. The table is not partitioned:
+    a run adds one row, and a folder per batch would leave one tiny file per
+    run."""
     rows = run_log_rows(logs)
     if not rows.isEmpty():
-        rows.write.mode("append").partitionBy("batch_id").parquet(path)
+        rows.write.mode("append").parquet(path)
     return rows
 
 
