@@ -1,6 +1,7 @@
 """Warehouse loads: the rankings table, the profile table and the run log.
 
-Tables are Parquet folders partitioned by batch id. A load checks the
+The rankings and profile tables are Parquet folders partitioned by batch
+id; the run log is one unpartitioned folder that runs append to. A load checks the
 table's rules first and reports violating rows, then writes one batch
 partition: with ``replace`` only that batch's partition is overwritten (the
 declared schema is always used, so it never changes), ``append`` adds, and
