@@ -73,3 +73,18 @@ def test_profile_drift_matches_plain_pairing(spark, odd):
     got = {r.page_id: (r.prev_page_id, r.name_changed, r.metrics_added, r.metrics_removed, r.metrics_changed,
                        r.stats_changed) for r in history.profile_drift(recs).collect()}
     assert got == want
+
+
+def test_key_join_same_rows_either_way(spark):
+    from pyspark.sql import functions as F
+
+    from rankwright.operators import joins
+
+    big = spark.range(0, 2000).withColumn("html", F.concat(F.lit("<p>"), F.col("id").cast("string")))
+    keys = spark.range(0, 2000, 3).withColumnRenamed("id", "page").withColumn("id", F.col("page"))
+    small_join, broadcast_used = joins.join_keys(big, keys, "id", max_broadcast=10_000)
+    long_join, long_broadcast = joins.join_keys(big, keys, "id", max_broadcast=100)
+    assert broadcast_used and not long_broadcast
+    a = sorted(tuple(r) for r in small_join.select("id", "html", "page").collect())
+    b = sorted(tuple(r) for r in long_join.select("id", "html", "page").collect())
+    assert a == b and len(a) == 667
