@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, language_id, mixing, simhash, tokens
+from . import (
+    decontamination, language_id, line_dedup, mixing, passages, quality_factors, quality_trees, simhash, tokens,
+)
 
 #: Label classes as mixing domains, and the share of tokens that each is to have.
 DOMAIN_WEIGHTS = {"good": 0.96, "low": 0.03, "toxic": 0.01}
@@ -67,3 +69,28 @@ def tokenizer_definition() -> str:
 def token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Token folder of all documents, described as read back."""
     return tokens.token_digests(read_table(spark, folder, "documents"), tokenizer_definition(), END_ID)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by the factorisation machine, fitted outside the held-out third."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    machine = quality_factors.train(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1))
+    return docs.select("doc_id", quality_factors.quality(machine).alias("score")).select(
+        "doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)).alias("held_out"),
+        "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and verdict of the quality rules for every document."""
+    docs = read_table(spark, folder, "documents")
+    return quality_trees.judge(docs, quality_trees.train(docs, read_table(spark, folder, "labels")))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line, exactly or nearly."""
+    return line_dedup.repeated_lines(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document already has."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))

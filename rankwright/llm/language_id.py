@@ -175,11 +175,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text",
     without any letter gets ``und`` and 0. Columns of ``docs`` that have the
     new names are replaced; all others stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
     def found(texts: pd.Series) -> pd.DataFrame:
-        language, score = predict(shared.value, texts.tolist())
+        language, score = predict(model, texts.tolist())
         return pd.DataFrame({"lang": language, "score": score})
 
     out = docs.withColumn("__found", found(F.col(text)))

@@ -9,11 +9,11 @@ DataFrame code; only one number per domain and step reaches the driver.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +79,7 @@ def train(docs: DataFrame, labelled: DataFrame, domains: list[str], key: str = "
 
 def evidence(row: list[int]) -> Column:
     """Sum of the row's values at every word bucket of the document."""
-    table = F.from_json(F.lit(json.dumps(row)), "array<int>")  # folded into a constant
+    table = F.expr(f"array({','.join(map(str, row))})")  # folded into a constant
     return F.aggregate("__bucket", F.lit(0).cast("long"), lambda a, b: a + F.get(table, b))
 
 
@@ -102,47 +102,57 @@ def with_posteriors(docs: DataFrame, model: DomainModel, text: str = "text") ->
     )
 
 
+def number_list(values: list[float]) -> str:
+    return ",".join(f"{v!r}D" for v in values)
+
+
 def rate(steps: list[list[float]]) -> Column:
     """A document's rate after the given gradient steps: it starts at 1, each
     step moves it against the errors of its domains, and it never falls below 0."""
     if not steps:
         return F.lit(1.0)
-    table = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+    table = F.expr(f"array({','.join(f'array({number_list(e)})' for e in steps)})")
     return F.aggregate(table, F.lit(1.0), lambda r, e: F.greatest(F.lit(0.0), r - F.aggregate(
         F.zip_with("__share", e, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)))
 
 
 def fit_rates(scored: DataFrame, weights: Mapping[str, float], model: DomainModel, total: float | None = None,
-              keep: str | None = None, tolerance: float = 1e-3, most_steps: int = 60) -> list[list[float]]:
+              keep: str | None = None, tolerance: float = 1e-3, most_steps: int = 30) -> list[list[float]]:
     """Gradient steps after which expected domain tokens match the targets.
 
     The targets are ``weights`` (made to add up to 1) of ``total`` tokens; by
     default as many as the corpus has or, with ``keep``, as many as leave that
     domain at its present size. Documents with equal posteriors always share a
     rate, so tokens are first added up by posterior; each step then sums that
-    small table. A domain without any tokens can't be matched and is left out.
+    small table. Steps are scaled by the overlap of the domains, without which
+    domains that share documents would approach their targets very slowly. A
+    domain without any tokens can't be matched and is left out.
     """
     cells = store(scored.groupBy("__share").agg(F.sum("__tokens").alias("__tokens")), "domain-cells")
     n = range(len(model.domains))
-
-    def totals(steps: list[list[float]]) -> list[float]:
-        r = rate(steps)
-        row = cells.select(*[F.sum(F.col("__tokens") * r * F.col("__share")[k]).alias(f"t{k}") for k in n]).first()
-        return [row[k] or 0.0 for k in n]
-
-    now = start = totals([])
-    wanted = [max(0.0, weights.get(d, 0.0)) for d in model.domains]
-    share = [w / (sum(wanted) or 1.0) for w in wanted]
+    share = [F.col("__share")[k] for k in n]
+
+    def totals(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens per domain, and how much of a step for one domain reaches each other one."""
+        rated = cells.withColumn("rate", rate(steps))
+        moved = F.when(F.col("rate") > 0, F.col("__tokens")).otherwise(0)
+        row = rated.select(*[F.sum(F.col("__tokens") * F.col("rate") * p) for p in share],
+                           *[F.sum(moved * p * q) for p in share for q in share]).first()
+        found = np.array([x or 0.0 for x in row])
+        return found[: len(n)], found[len(n) :].reshape(len(n), len(n))
+
+    now, spread = totals([])
+    start = np.maximum(now, 1.0)
+    wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in model.domains])
+    wanted = wanted / (wanted.sum() or 1.0)
     if total is None:
         k = model.domains.index(keep) if keep else None
-        total = start[k] / share[k] if k is not None and share[k] else sum(start)
+        total = now[k] / wanted[k] if k is not None and wanted[k] else now.sum()
+    target = np.where(now > 0, total * wanted, 0.0)
     steps: list[list[float]] = []
-    while len(steps) < most_steps:
-        errors = [(now[k] - total * share[k]) / start[k] if start[k] else 0.0 for k in n]
-        if max(map(abs, errors), default=0.0) <= tolerance:
-            break
-        steps.append(errors)
-        now = totals(steps)
+    while len(steps) < most_steps and (abs(now - target) / start).max() > tolerance:
+        steps.append(np.linalg.lstsq(spread, now - target, rcond=1e-6)[0].tolist())
+        now, spread = totals(steps)
     return steps
 
 

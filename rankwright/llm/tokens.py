@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from .common import fresh_path, store
 
 #: Encoded pieces of text that a Python process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: How the vocabulary of byte-level BPE writes a space.
+SPACE = "\u0120"
 #: Lengths of the four values that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -43,36 +45,57 @@ class CachedTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
-    def learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> None:
-        if len(known) + len(pieces) > REMEMBERED:
-            known.clear()
-        new = list(pieces - known.keys())
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            for piece, e in zip(part, self.tokenizer.encode_batch([lead + p for p in part], add_special_tokens=False),
-                                strict=True):
-                known[piece] = np.array(e.ids, dtype="<u4").tobytes()
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4") for e in found]
+
+    def learn_first(self, pieces: set[str]) -> None:
+        if len(self.first) + len(pieces) > REMEMBERED // 10:
+            self.first.clear()
+        new = list(pieces - self.first.keys())
+        self.first.update(zip(new, (x.tobytes() for x in self.ids(new)), strict=True))
+
+    def learn_later(self, pieces: set[str]) -> None:
+        """Pieces that follow a space. Many are encoded as one text: each opens
+        with the only token that starts with a space, which parts them again."""
+        if len(self.later) + len(pieces) > REMEMBERED:
+            self.later.clear()
+        new = pieces - self.later.keys()
+        alone = [p for p in new if not p or p[0].isspace() or p[-1].isspace()]
+        self.later.update(zip(alone, (x.tobytes() for x in self.ids([" " + p for p in alone])), strict=True))
+        plain = list(new.difference(alone))
+        parts = [plain[i : i + 256] for i in range(0, len(plain), 256)]
+        for part, ids in zip(parts, self.ids([" " + " ".join(p) for p in parts]), strict=True):
+            raw, cuts = ids.tobytes(), [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            self.later.update(zip(part, [raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [t.split(" ") if not re.search(r"\s \s", t) else re.split(r"(?<=\S) (?=\S)", t) for t in texts]
-        self.learn(self.first, {c[0] for c in cut}, "")
-        self.learn(self.later, set().union(*(c[1:] for c in cut)), " ")
+        self.learn_first({c[0] for c in cut})
+        self.learn_later(set().union(*(c[1:] for c in cut)))
         first, later = self.first, self.later
         return [first[c[0]] + b"".join([later[p] for p in c[1:]]) for c in cut]
 
 
-_TOKENIZERS: dict[str, CachedTokenizer] = {}
+def tokenizer_of(definition: str) -> CachedTokenizer:
+    """One tokenizer per Python process and definition.
 
+    It is kept on the ``tokenizers`` module: this module's own globals are
+    sent with each task and last no longer than it.
+    """
+    import tokenizers
 
-def tokenizer_of(definition: str) -> CachedTokenizer:
-    """One tokenizer per Python process and definition."""
-    if definition not in _TOKENIZERS:
-        _TOKENIZERS[definition] = CachedTokenizer(definition)
-    return _TOKENIZERS[definition]
+    kept = vars(tokenizers).setdefault("_cached_tokenizers", {})
+    if definition not in kept:
+        kept[definition] = CachedTokenizer(definition)
+    return kept[definition]
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -101,12 +124,11 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 def tokenize(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, ids)`` with the ids of each whole text and ``end_id`` as 32-bit
     integers; a null text has the end id only."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = tokenizer_of(shared.value)
+        tokenizer = tokenizer_of(definition)
         for texts in batches:
             out: list[bytes] = []
             for i in range(0, len(texts), 256):
@@ -145,14 +167,13 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int,
     ids = np.array([i for _, i in ranked], dtype=np.int64)
     rank = np.zeros(int(ids.max(initial=0)) + 1, dtype=np.uint32)
     rank[ids] = np.arange(len(ids))
-    shared = spark.sparkContext.broadcast(rank)
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []
             for k, raw in zip(batch["key"], batch["ids"], strict=True):
-                ranks = shared.value[np.frombuffer(raw, dtype="<u4")]
+                ranks = rank[np.frombuffer(raw, dtype="<u4")]
                 rows.append((shard, offset, None if pd.isna(k) else k, len(ranks), *pack(ranks)))
                 offset += len(ranks)
             yield pd.DataFrame(rows, columns=["shard", "offset", "key", "n_tokens", "control", "data"]).astype({"key": batch["key"].dtype})
@@ -173,11 +194,10 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
     ranks = spark.read.parquet(f"{path}/ranks").collect()  # bounded by the vocabulary
     ids = np.zeros(len(ranks), dtype="<u4")
     ids[[r["rank"] for r in ranks]] = [r["id"] for r in ranks]
-    shared = spark.sparkContext.broadcast(ids)
 
     @F.pandas_udf("binary")
     def decoded(control: pd.Series, data: pd.Series, count: pd.Series) -> pd.Series:
-        return pd.Series([shared.value[unpack(c, d, n)].tobytes() for c, d, n in zip(control, data, count, strict=True)],
+        return pd.Series([ids[unpack(c, d, n)].tobytes() for c, d, n in zip(control, data, count, strict=True)],
                          dtype=object)
 
     documents, shards = spark.read.parquet(f"{path}/documents"), spark.read.parquet(f"{path}/shards")
