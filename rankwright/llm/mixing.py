@@ -27,7 +27,8 @@ STEP = 64
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Word evidence per domain against the first one, by word bucket."""
+    """Log odds of each domain against the first one: those of a document
+    without any telling word, and what each word bucket adds to them."""
 
     domains: list[str]
     prior: list[float]
@@ -44,37 +45,41 @@ def bucketed(words: Column, buckets: int) -> Column:
 
 
 def train(docs: DataFrame, labelled: DataFrame, domains: list[str], key: str = "doc_id", text: str = "text",
-          domain: str = "domain", rows: int = 2048, buckets: int = 8192) -> DomainModel:
+          domain: str = "domain", rows: int = 2048, buckets: int = 16384) -> DomainModel:
     """Fit word evidence on at most ``rows`` labelled documents per domain.
 
     ``labelled`` has the document key and its domain; rows with nulls or with a
-    domain outside ``domains`` are ignored. A bucket counts only as far as its
-    difference between two domains exceeds twice its standard error, so rare
-    words add no noise. Shares of the whole labelled table give the prior.
+    domain outside ``domains`` are ignored. A bucket counts, by its presence or
+    absence in a document, if its odds are over four standard errors higher than
+    in the first domain, which is the one without marks of its own; rare words
+    then add no noise. Shares of the whole labelled table give the prior.
     """
     known = labelled.select(F.col(key).alias("key"), F.col(domain).alias("domain")).where(F.col("domain").isin(domains))
     shares = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     drawn = bounded_sample(known, "domain", "key", rows)
-    words = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
+    texts = (
+        docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
+        .dropDuplicates(["domain", "text"])  # copies would make chance words look telling
+    )
     counted = (
-        words.select("domain", F.explode(bucketed(words_of("text"), buckets)).alias("bucket"))
+        texts.select("domain", F.explode(F.array_distinct(bucketed(words_of("text"), buckets))).alias("bucket"))
         .groupBy("domain", "bucket").count().collect()
     )
-    counts = {d: [0] * buckets for d in domains}
+    held = {r["domain"]: r["count"] for r in texts.groupBy("domain").count().collect()}
+    share = {d: np.full(buckets, 1.0) for d in domains}
     for r in counted:
-        counts[r["domain"]][r["bucket"]] = r["count"]
-    total = {d: sum(c) + buckets for d, c in counts.items()}
-    base = counts[domains[0]]
-
-    def weight(n: int, d: str, n0: int) -> int:
-        ratio = math.log((n + 1) / total[d]) - math.log((n0 + 1) / total[domains[0]])
-        sure = abs(ratio) - 2 * math.sqrt(1 / (n + 1) + 1 / (n0 + 1))
-        return round(math.copysign(max(0.0, sure), ratio) * STEP)
-
-    labels = sum(shares.values()) + len(domains)
-    return DomainModel(
-        domains, [math.log((shares.get(d, 0) + 1) / labels) for d in domains],
-        [[weight(n, d, n0) for n, n0 in zip(counts[d], base, strict=True)] for d in domains[1:]])
+        share[r["domain"]][r["bucket"]] += r["count"]
+    seen = {d: c.copy() for d, c in share.items()}
+    share = {d: c / (held.get(d, 0) + 2) for d, c in share.items()}
+    base, labels = domains[0], sum(shares.values()) + len(domains)
+    prior, words = [math.log((shares.get(base, 0) + 1) / labels)], []
+    for d in domains[1:]:
+        odds = np.log(share[d] / (1 - share[d])) - np.log(share[base] / (1 - share[base]))
+        telling = odds > 4 * np.sqrt(1 / seen[d] + 1 / seen[base])
+        absent = np.log((1 - share[d]) / (1 - share[base]))[telling].sum()
+        prior.append(math.log((shares.get(d, 0) + 1) / labels) + float(absent))
+        words.append(np.where(telling, np.round(odds * STEP), 0).astype(int).tolist())
+    return DomainModel(domains, prior, words)
 
 
 def evidence(row: list[int]) -> Column:
@@ -94,8 +99,9 @@ def with_posteriors(docs: DataFrame, model: DomainModel, text: str = "text") ->
     odds = F.transform("__score", lambda s: F.exp(s - top))
     total = F.aggregate("__odds", F.lit(0.0), lambda a, x: a + x)
     return (
-        docs.withColumn("__bucket", bucketed(words_of(text), buckets))
-        .withColumns({"__tokens": F.size("__bucket").cast("long"), "__score": F.array(*scores)})
+        docs.withColumn("__words", words_of(text))
+        .withColumns({"__tokens": F.size("__words").cast("long"), "__bucket": F.array_distinct(bucketed(F.col("__words"), buckets))})
+        .drop("__words").withColumn("__score", F.array(*scores))
         .withColumn("__odds", odds)
         .withColumn("__share", F.transform("__odds", lambda x: F.round(x / total, DECIMALS)))
         .drop("__bucket", "__score", "__odds")
@@ -151,8 +157,14 @@ def fit_rates(scored: DataFrame, weights: Mapping[str, float], model: DomainMode
     target = np.where(now > 0, total * wanted, 0.0)
     steps: list[list[float]] = []
     while len(steps) < most_steps and (abs(now - target) / start).max() > tolerance:
-        steps.append(np.linalg.lstsq(spread, now - target, rcond=1e-6)[0].tolist())
-        now, spread = totals(steps)
+        step, error = np.linalg.lstsq(spread, now - target, rcond=1e-6)[0], np.linalg.norm((now - target) / start)
+        while True:  # rates that reach 0 can make a step too long
+            found = totals([*steps, step.tolist()])
+            if np.linalg.norm((found[0] - target) / start) < error or abs(step).max() < 1e-3:
+                break
+            step = step / 3
+        steps.append(step.tolist())
+        now, spread = found
     return steps
 
 
