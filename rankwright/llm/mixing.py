@@ -27,11 +27,13 @@ STEP = 64
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Log odds of each domain against the first one: those of a document
-    without any telling word, and what each word bucket adds to them."""
+    """Log odds of each domain against the first one: ``prior`` for a document
+    without any telling word, and what each of those adds. ``word`` holds their
+    hashes, each at its remainder by the table's size, and 0 elsewhere."""
 
     domains: list[str]
     prior: list[float]
+    word: list[int]
     evidence: list[list[int]]
 
 
@@ -40,12 +42,15 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), "")
 
 
-def bucketed(words: Column, buckets: int) -> Column:
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
+def marks(words: Column) -> Column:
+    """Hashes of the words and of their last two characters, which tell
+    decorated or shouted text."""
+    return F.concat(F.transform(words, lambda w: F.xxhash64(w)),
+                    F.transform(words, lambda w: F.xxhash64(F.right(w, F.lit(2)), F.lit(2))))
 
 
 def train(docs: DataFrame, labelled: DataFrame, domains: list[str], key: str = "doc_id", text: str = "text",
-          domain: str = "domain", rows: int = 2048, buckets: int = 16384) -> DomainModel:
+          domain: str = "domain", rows: int = 2048, slots: int = 8192) -> DomainModel:
     """Fit word evidence on at most ``rows`` labelled documents per domain.
 
     ``labelled`` has the document key and its domain; rows with nulls or with a
@@ -61,37 +66,49 @@ def train(docs: DataFrame, labelled: DataFrame, domains: list[str], key: str = "
         docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
         .dropDuplicates(["domain", "text"])  # copies would make chance words look telling
     )
+    held = {r["domain"]: r["count"] for r in texts.groupBy("domain").count().collect()}
+    counts = [F.count(F.when(F.col("domain") == d, 1)) for d in domains]
+    # With fewer documents than this a word can't be telling; the sample bounds the rest.
     counted = (
-        texts.select("domain", F.explode(F.array_distinct(bucketed(words_of("text"), buckets))).alias("bucket"))
-        .groupBy("domain", "bucket").count().collect()
+        texts.select("domain", F.explode(F.array_distinct(marks(words_of("text")))).alias("word"))
+        .groupBy("word").agg(F.array(*counts).alias("n")).where(F.size(F.filter("n", lambda n: n > 8)) > 0).collect()
     )
-    held = {r["domain"]: r["count"] for r in texts.groupBy("domain").count().collect()}
-    share = {d: np.full(buckets, 1.0) for d in domains}
-    for r in counted:
-        share[r["domain"]][r["bucket"]] += r["count"]
-    seen = {d: c.copy() for d, c in share.items()}
-    share = {d: c / (held.get(d, 0) + 2) for d, c in share.items()}
-    base, labels = domains[0], sum(shares.values()) + len(domains)
-    prior, words = [math.log((shares.get(base, 0) + 1) / labels)], []
-    for d in domains[1:]:
-        odds = np.log(share[d] / (1 - share[d])) - np.log(share[base] / (1 - share[base]))
-        telling = odds > 4 * np.sqrt(1 / seen[d] + 1 / seen[base])
-        absent = np.log((1 - share[d]) / (1 - share[base]))[telling].sum()
-        prior.append(math.log((shares.get(d, 0) + 1) / labels) + float(absent))
-        words.append(np.where(telling, np.round(odds * STEP), 0).astype(int).tolist())
-    return DomainModel(domains, prior, words)
+    found = sorted((r["word"], r["n"]) for r in counted)
+    n = np.array([x for _, x in found], dtype=float).reshape(len(found), len(domains)) + 1
+    share = n / (np.array([held.get(d, 0) for d in domains]) + 2)
+    odds = np.log(share / (1 - share))
+    odds -= odds[:, :1]
+    telling = odds > 4 * np.sqrt(1 / n + 1 / n[:, :1])
+    odds, absent = np.where(telling, odds, 0), np.where(telling, np.log((1 - share) / (1 - share[:, :1])), 0)
+    word, evidence = [0] * slots, [[0] * slots for _ in domains[1:]]
+    used = np.zeros(len(found), dtype=bool)
+    for i in np.argsort(-odds.max(axis=1), kind="stable") if len(found) else []:
+        at = found[i][0] % slots
+        if telling[i].any() and not word[at]:  # of two words with one remainder the more telling stays
+            word[at], used[i] = found[i][0], True
+            for k, row in enumerate(evidence):
+                row[at] = round(odds[i, k + 1] * STEP)
+    labels = sum(shares.values()) + len(domains)
+    prior = [math.log((shares.get(d, 0) + 1) / labels) + float(absent[used, k].sum()) for k, d in enumerate(domains)]
+    return DomainModel(domains, prior, word, evidence)
+
+
+def constant(values: list[int]) -> Column:
+    """An array that Spark folds into a constant."""
+    return F.expr(f"array({','.join(map(str, values))})")
 
 
 def evidence(row: list[int]) -> Column:
-    """Sum of the row's values at every word bucket of the document."""
-    table = F.expr(f"array({','.join(map(str, row))})")  # folded into a constant
-    return F.aggregate("__bucket", F.lit(0).cast("long"), lambda a, b: a + F.get(table, b))
+    """Sum of the table row's values over the document's telling words."""
+    table, slots = constant(row), F.lit(len(row))
+    return F.aggregate("__known", F.lit(0).cast("long"), lambda a, h: a + F.get(table, F.pmod(h, slots).cast("int")))
 
 
 def with_posteriors(docs: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:
     """Add ``__tokens`` (words of the whole text) and ``__share``, an array with
     the probability of each domain."""
-    buckets = len(model.evidence[0]) if model.evidence else 1
+    slots, word = F.lit(len(model.word)), F.expr(f"array({','.join(f'{w}L' if w > -2**63 else '0L' for w in model.word)})")
+    known = F.array_distinct(F.filter(marks(F.col("__words")), lambda h: F.get(word, F.pmod(h, slots).cast("int")) == h))
     scores = [F.lit(model.prior[0])]
     for prior, row in zip(model.prior[1:], model.evidence, strict=True):
         scores.append(F.lit(prior) + evidence(row) / STEP)
@@ -100,11 +117,10 @@ def with_posteriors(docs: DataFrame, model: DomainModel, text: str = "text") ->
     total = F.aggregate("__odds", F.lit(0.0), lambda a, x: a + x)
     return (
         docs.withColumn("__words", words_of(text))
-        .withColumns({"__tokens": F.size("__words").cast("long"), "__bucket": F.array_distinct(bucketed(F.col("__words"), buckets))})
-        .drop("__words").withColumn("__score", F.array(*scores))
-        .withColumn("__odds", odds)
+        .withColumns({"__tokens": F.size("__words").cast("long"), "__known": known})
+        .drop("__words").withColumn("__score", F.array(*scores)).withColumn("__odds", odds)
         .withColumn("__share", F.transform("__odds", lambda x: F.round(x / total, DECIMALS)))
-        .drop("__bucket", "__score", "__odds")
+        .drop("__known", "__score", "__odds")
     )
 
 

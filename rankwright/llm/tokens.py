@@ -13,11 +13,11 @@ shard, key, number of ids, control bytes, data bytes; in ascending key order),
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .common import fresh_path, store
 
 #: Encoded pieces of text that a Python process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: How the vocabulary of byte-level BPE writes a space.
 SPACE = "\u0120"
 #: Lengths of the four values that a control byte describes.
@@ -67,7 +67,7 @@ class CachedTokenizer:
         if len(self.later) + len(pieces) > REMEMBERED:
             self.later.clear()
         new = pieces - self.later.keys()
-        alone = [p for p in new if not p or p[0].isspace() or p[-1].isspace()]
+        alone = [p for p in new if not p or " " in p or p[0].isspace() or p[-1].isspace()]
         self.later.update(zip(alone, (x.tobytes() for x in self.ids([" " + p for p in alone])), strict=True))
         plain = list(new.difference(alone))
         parts = [plain[i : i + 256] for i in range(0, len(plain), 256)]
@@ -79,9 +79,14 @@ class CachedTokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [t.split(" ") if not re.search(r"\s \s", t) else re.split(r"(?<=\S) (?=\S)", t) for t in texts]
         self.learn_first({c[0] for c in cut})
-        self.learn_later(set().union(*(c[1:] for c in cut)))
-        first, later = self.first, self.later
-        return [first[c[0]] + b"".join([later[p] for p in c[1:]]) for c in cut]
+        found = [list(map(self.later.get, c)) for c in cut]
+        gaps = [[i for i, ids in enumerate(f) if ids is None and i] for f in found]
+        self.learn_later({c[i] for c, gap in zip(cut, gaps, strict=True) for i in gap})
+        for c, f, gap in zip(cut, found, gaps, strict=True):
+            for i in gap:
+                f[i] = self.later[c[i]]
+            f[0] = self.first[c[0]]
+        return [b"".join(f) for f in found]
 
 
 def tokenizer_of(definition: str) -> CachedTokenizer:
@@ -121,18 +126,23 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out
 
 
+def expand(ids: bytes) -> np.ndarray:
+    """The ids that :func:`tokenize` compressed."""
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(ids), dtype="<u4")
+
+
 def tokenize(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, ids)`` with the ids of each whole text and ``end_id`` as 32-bit
-    integers; a null text has the end id only."""
+    integers, compressed; a null text has the end id only."""
     end = np.array([end_id], dtype="<u4").tobytes()
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = tokenizer_of(definition)
+        tokenizer, compress = tokenizer_of(definition), zstandard.ZstdCompressor(level=1).compress
         for texts in batches:
             out: list[bytes] = []
             for i in range(0, len(texts), 256):
-                out += [ids + end for ids in tokenizer.encode([t or "" for t in texts.iloc[i : i + 256]])]
+                out += [compress(ids + end) for ids in tokenizer.encode([t or "" for t in texts.iloc[i : i + 256]])]
             yield pd.Series(out, dtype=object)
 
     return docs.select(F.col(key).alias("key"), encoded(F.col(text)).alias("ids"))
@@ -144,8 +154,9 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                n = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
+            for i in range(0, len(batch), 256):
+                ids = np.concatenate([expand(x) for x in batch["ids"].iloc[i : i + 256]])
+                n = np.bincount(ids, minlength=len(total))
                 n[: len(total)] += total
                 total = n
         seen = np.flatnonzero(total)
@@ -173,7 +184,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int,
         for batch in batches:
             rows = []
             for k, raw in zip(batch["key"], batch["ids"], strict=True):
-                ranks = rank[np.frombuffer(raw, dtype="<u4")]
+                ranks = rank[expand(raw)]
                 rows.append((shard, offset, None if pd.isna(k) else k, len(ranks), *pack(ranks)))
                 offset += len(ranks)
             yield pd.DataFrame(rows, columns=["shard", "offset", "key", "n_tokens", "control", "data"]).astype({"key": batch["key"].dtype})
