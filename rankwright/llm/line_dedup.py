@@ -25,11 +25,11 @@ BUCKETS = 1 << 18
 def line_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(doc, line, words, id)`` for every line with a word: its distinct
     lower-case words as hashes, and a hash of the whole set."""
-    words = F.array_distinct(F.array_remove(F.split(F.lower(F.col("text")), r"\s+"), ""))
+    words = F.transform(F.array_remove(F.split(F.lower(F.col("text")), r"\s+"), ""), lambda w: F.hash(w))
     return (
         docs.where(F.col(key).isNotNull())
         .select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "text"))
-        .select("doc", "line", F.array_sort(F.transform(words, lambda w: F.hash(w))).alias("words"))
+        .select("doc", "line", F.array_sort(F.array_distinct(words)).alias("words"))
         .where(F.size("words") > 0).withColumn("id", F.xxhash64("words"))
     )
 
@@ -94,12 +94,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id"
     lines = store(line_sets(docs, key, text), "line-sets")
     first = store(lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first")), "first-lines")
     rarest = prefix(word_counts(lines), similarity)
-    entries = store(
-        lines.select("id", F.size("words").alias("n"), F.posexplode(rarest("words")).alias("at", "word")).distinct()
-        .join(first, "id"), "line-prefixes")
-    earliest = entries.groupBy("word").agg(F.min(F.struct("first", "id", "n", "at")).alias("e"), F.count("*").alias("sets"))
-    shared = store(earliest.where("sets > 1").select("word", "e.*"), "shared-words")
-    entries = store(entries.join(shared.select("word"), "word", "left_semi"), "shared-prefixes")
+    every = store(lines.select("id", F.size("words").alias("n"), F.posexplode(rarest("words")).alias("at", "word")).distinct(),
+                  "line-prefixes")
+    common = every.groupBy("word").count().where("count > 1")
+    entries = store(every.join(common, "word", "left_semi").join(first, "id"), "shared-prefixes")
+    shared = store(entries.groupBy("word").agg(F.min(F.struct("first", "id", "n", "at")).alias("e")).select("word", "e.*"), "shared-words")
     later = F.col("b.first") < F.col("a.first")
     ids = [F.col("a.id").alias("a"), F.col("b.id").alias("b")]
 
