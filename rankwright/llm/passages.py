@@ -179,7 +179,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
     own = store(texts.join(copies, "doc", "left_anti").select("doc", "text"), "distinct-texts")
 
     seed = store(own.select("doc", F.explode(found_seeds("text")).alias("s")).select("doc", "s.*"), "seeds")
-    leader = seed.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("lead"), F.count("*").alias("n")).where("n > 1")
+    # Stored before the join, so that Spark can split the rows of a very common seed there.
+    leader = store(seed.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("lead"), F.count("*").alias("n")).where("n > 1"),
+                   "first-seeds")
     matches = seed.join(leader, "seed").where(F.col("doc") > F.col("lead.doc")).select(
         "doc", F.col("lead.doc").alias("source"), F.struct("at", F.col("lead.at").alias("there")).alias("m"))
     chained = matches.groupBy("doc", "source").agg(F.collect_list("m").alias("m")).where(F.size("m") > 1)
