@@ -468,7 +468,7 @@ def combined_load(spark: SparkSession, root: str) -> DataFrame:
             loaded, violations = load()
             results.append((table, batch, loaded.count(), violations.count(), True, None))
         except Exception as e:
-            results.append((table, batch, 0, 0, False, str(e).splitlines()[0][:300]))
+            results.append((table, batch, 0, 0, False, str(e)))
     ok = all(r[4] for r in results)
     rows = [r + (ok,) for r in results]
     return spark.createDataFrame(rows, "table_name string, batch_id string, rows bigint, violations bigint, "
@@ -522,7 +522,7 @@ def latest_profile_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_path(spark, "latest-captures")
     caps = streams.table_stream(spark, root, "profile_pages")
     streams.upsert_latest_captures(caps, f"{base}/table", f"{base}/checkpoint")
-    return streams.read_latest_captures(spark, f"{base}/table")
+    return streams.read_latest_captures(spark, f"{base}/table", _t(spark, root, "profile_pages"))
 
 
 def daily_run_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -84,6 +84,12 @@ class _Builder(HTMLParser):
                 del stack[i:]
                 return
 
+    def handle_comment(self, data):
+        """A comment ends the text node before it."""
+        kids = self.stack[-1].children
+        if kids and type(kids[-1]) is str and kids[-1]:
+            kids.append("")
+
     def handle_data(self, data):
         kids = self.stack[-1].children
         if kids and type(kids[-1]) is str:
@@ -95,11 +101,8 @@ class _Builder(HTMLParser):
 def parse(html: str) -> Node:
     """Parse HTML text into a tree rooted at a synthetic ``#root`` node."""
     b = _Builder()
-    try:
-        b.feed(html)
-        b.close()
-    except Exception:
-        pass
+    b.feed(html)
+    b.close()
     _index(b.root)
     return b.root
 

@@ -394,14 +394,11 @@ def request_schema(request: dict) -> T.StructType:
 def _evaluate(html, request):
     if html is None:
         return {k: None for k in request}
-    root = dom.parse(html)
-    out = {}
-    for k, spec in request.items():
-        try:
-            out[k] = spec.eval(root, root)
-        except Exception:
-            out[k] = None
-    return out
+    try:
+        root = dom.parse(html)
+        return {k: spec.eval(root, root) for k, spec in request.items()}
+    except (AssertionError, RecursionError, ValueError):  # markup beyond the parser: the whole page counts as failed
+        return {k: None for k in request}
 
 
 def match(df: DataFrame, request: dict, html_col: str = "html", keep: list[str] | None = None,

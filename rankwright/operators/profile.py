@@ -187,7 +187,6 @@ PARTS = {
         "section_tags": All(
             "section", order=Order(), h2=All("h2", text=Text()), lines=Lines(), items=All(ITEMS, lines=Lines())
         ),
-        "body": Page(lines=Lines()),
     },
     "loose": lambda: {
         "spans": All(LOOSE_SPANS, text=Glued(), classes=Classes()),
@@ -399,10 +398,10 @@ def _label_is_ranking(label: Column) -> Column:
 
 
 def free_text_entries() -> Column:
-    """Within each ranking container (the whole page when it has none):
-    structured items whose label names a rank or position (or whose value
+    """Within each ranking container: structured items whose label names a rank or position (or whose value
     starts with an ordinal); without any, every ``label: value`` and then
-    ``label = value`` pair of its text, filed as a score or a rank."""
+    ``label = value`` pair of its text whose label names a rank or position,
+    filed as a score or a rank."""
 
     def one(s):
         items = _classified(
@@ -414,17 +413,13 @@ def free_text_entries() -> Column:
             found = F.transform(s["lines"], lambda line: F.struct(
                 F.regexp_extract(line, p, 1).alias("l"), F.regexp_extract(line, p, 2).alias("v")))
             z = F.transform(found, lambda x: F.struct(ustrip(x["l"]).alias("l"), ustrip(x["v"]).alias("v")))
-            z = F.filter(z, lambda x: _nonempty(x["l"]) & _nonempty(x["v"]))
+            z = F.filter(z, lambda x: _label_is_ranking(x["l"]) & _nonempty(x["v"]))
             return F.filter(F.transform(z, lambda x: classify_metric(metric_key(x["l"]), x["v"])), lambda e: e.isNotNull())
 
         loose = F.concat(pattern(r"^:*([^:]+):\s*(.+)$"), pattern(r"^=*([^=]+)=\s*(.+)$"))
         return let(items, lambda it: F.when(F.size(it) > 0, it).otherwise(loose))
 
-    sections = ranking_sections()
-    page = F.array(F.struct(F.lit(0).alias("order"), F.col("body.lines").alias("lines"),
-                            F.array().cast("array<struct<lines:array<string>>>").alias("items")))
-    containers = let(sections, lambda s: F.when(F.size(s) > 0, s).otherwise(page))
-    return F.flatten(F.transform(containers, one))
+    return F.flatten(F.transform(ranking_sections(), one))
 
 
 def loose_entries() -> Column:
@@ -456,7 +451,7 @@ def loose_entries() -> Column:
 def adjacent_entries() -> Column:
     """A label line naming a rank, position or score followed by a number or
     ordinal line; the ordinal suffix is removed before filing."""
-    words = ["rank", "ranking", "position", "score", "#"]
+    words = ["rank", "position", "score", "#"]
 
     def has_word(s):
         low = F.lower(s)
@@ -776,6 +771,7 @@ def detail_records(pages: DataFrame, publisher: str = DEFAULT_PUBLISHER, order_c
     keep = list(dict.fromkeys(["page_id", "url", order_col, *carry]))
     if rendered and "captured_at" in pages.columns and "captured_at" not in keep:
         keep.append("captured_at")
+    pages = pages.withColumn("html", F.nullif("html", F.lit("")))  # an empty page is a failed capture
     m = match(pages, request(*(RENDERED_PARTS if rendered else ALL_PARTS)), keep=keep, spread_input=spread_input)
     subj = F.transform(
         rendered_subjects_list() if rendered else subjects_list(),

@@ -10,6 +10,7 @@ also cuts the lineage of the HTML extraction.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ..functions.ranking import DEFAULT_BASE
 from ..functions.stamps import new_batch_id
 from ..operators import joins, league, prepare, profile, scores
 from ..sources import sinks, warehouse
+from ..sources.pages import by_edition
 
 RECORDS_SCHEMA = (
     "page_id BIGINT, row_pos INT, captured_at TIMESTAMP_NTZ, rank INT, name STRING, country STRING, "
@@ -32,7 +34,7 @@ RANKINGS_JOB_COLUMNS = [
 DETAILS_SCHEMA = (
     "url STRING, name STRING, ranking_data MAP<STRING,STRING>, key_stats MAP<STRING,STRING>, "
     "subjects ARRAY<STRUCT<category:STRING,name:STRING,rank:STRING,score:STRING>>, "
-    "additional_info MAP<STRING,STRING>, scrape_timestamp DOUBLE, error STRING, seq BIGINT, page_id BIGINT"
+    "additional_info MAP<STRING,STRING>, scrape_timestamp DOUBLE, error STRING, seq STRUCT<source:BIGINT,line:BIGINT>, page_id BIGINT"
 )
 
 
@@ -43,8 +45,7 @@ def run_rankings(pages: DataFrame, out_path: str, base: str = DEFAULT_BASE) -> D
     """League pages -> ranking records tagged with edition, plus one error row
     per page without a league table; written partitioned by year and view."""
     recs = league.ranking_records_with_errors(pages, base)
-    (recs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "view").parquet(out_path))
+    by_edition(recs).parquet(out_path)
     return read_rankings(pages.sparkSession, out_path)
 
 
@@ -95,14 +96,15 @@ def ranking_profile_urls(records: DataFrame, domain: str = prepare.DEFAULT_DOMAI
     path), each with its record order as ``seq``."""
     picked = prepare.url_pick(records.where(F.col("error").isNull()), ["university_url"])
     ok = picked.where(prepare.is_profile_url(F.col("profile_url"), domain, path))
-    seq = F.col("page_id") * F.lit(1_000_000) + F.col("row_pos")
+    seq = F.struct(F.col("page_id").alias("source"), F.col("row_pos").cast("bigint").alias("line"))
     return ok.select(F.col("profile_url").alias("url"), seq.alias("seq"))
 
 
 def list_urls(url_lists: DataFrame, domain: str = prepare.DEFAULT_DOMAIN, path: str = prepare.DEFAULT_PATH) -> DataFrame:
     """Profile URLs listed in URL files, in file and line order as ``seq``."""
     lines = prepare.url_filter(url_lists, domain, path)
-    return lines.select("url", (F.col("list_id") * F.lit(1_000_000) + F.col("line_no")).alias("seq"))
+    seq = F.struct(F.col("list_id").alias("source"), F.col("line_no").cast("bigint").alias("line"))
+    return lines.select("url", seq.alias("seq"))
 
 
 # --------------------------------------------------------------------- full
@@ -114,7 +116,9 @@ def run_full(spark: SparkSession, league_pages: DataFrame, profile_pages: DataFr
     under one batch id, exported to every enabled sink, and logged."""
     batch_id = new_batch_id("full_pipeline", batch_stamp)
     rankings = run_rankings(league_pages, f"{work}/rankings")
-    details = run_details(ranking_profile_urls(rankings), profile_pages, f"{work}/details")
+    began = time.monotonic()
+    requested = ranking_profile_urls(rankings)
+    details = run_details(requested, profile_pages, f"{work}/details")
 
     latest = details.where(F.col("error").isNull()).groupBy("url").agg(
         F.max_by(F.struct("ranking_data", "key_stats", "subjects", "additional_info"), F.col("seq")).alias("_d")
@@ -144,8 +148,12 @@ def run_full(spark: SparkSession, league_pages: DataFrame, profile_pages: DataFr
             sinks.Sink("parquet", "parquet", True, f"{work}/export/parquet"),
         ],
     )
-    outcomes = details.select(F.col("error").isNull().alias("ok"))
-    log = warehouse.run_record(spark, batch_id, "full_pipeline", batch_stamp, batch_stamp, outcomes,
+    # Every URL asked for counts, also those never captured and those whose capture failed.
+    urls = requested.select("url").distinct()
+    found = joins.latest_captures(profile_pages, urls).where(~F.col("failed")).select("url", F.lit(True).alias("found"))
+    outcomes = urls.join(found, "url", "left").select(F.col("found").isNotNull().alias("ok"))
+    ended = batch_stamp + dt.timedelta(seconds=time.monotonic() - began)
+    log = warehouse.run_record(spark, batch_id, "full_pipeline", batch_stamp, ended, outcomes,
                                {"mode": "full-pipeline"})
     warehouse.run_log_append(log, f"{work}/warehouse/logs")
     return {

@@ -53,8 +53,18 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     """Write pages partitioned by year and view. Only the partitions present
     in ``pages`` are replaced, so rewriting the same input is idempotent and
     other editions already archived are left alone."""
-    (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "view").parquet(path))
+    by_edition(pages).parquet(path)
+
+
+def by_edition(rows: DataFrame):
+    """Writer that replaces the editions (year and view) present in ``rows``.
+
+    Folders are named after copies of the two columns, since a folder name
+    can't tell an empty value from a missing one; the columns stay as they are."""
+    return (
+        rows.withColumns({"edition_year": F.col("year"), "edition_view": F.col("view")})
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("edition_year", "edition_view")
+    )
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,12 @@ TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # quoted field stays an empty string and an empty unquoted field is null.
 _CSV_NULL_ON_READ = "\u0000"
 
+#: How CSV is written everywhere: quotes doubled, white space kept.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "timestampNTZFormat": TIMESTAMP_TEXT,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def number_chunks(records: DataFrame, order_cols: list[str], chunk_size: int = 50) -> DataFrame:
     """Number consecutive runs of ``chunk_size`` records in ``order_cols``
@@ -55,8 +61,8 @@ def csv_export(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8"
     """CSV with a header line. Fields holding the separator, quotes or line
     breaks are quoted with quotes doubled; nested columns are written as JSON
     text; null is an empty field and the empty string a quoted empty field."""
-    (nested_as_json(df).write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", encoding)
-     .option("quote", '"').option("escape", '"').option("timestampNTZFormat", TIMESTAMP_TEXT).csv(path))
+    (nested_as_json(df).write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep).option("encoding", encoding)
+     .csv(path))
 
 
 def nested_as_json(df: DataFrame) -> DataFrame:
@@ -138,13 +144,13 @@ def export_fanout(df: DataFrame, sinks: list[Sink]) -> DataFrame:
             continue
         try:
             out = nested_as_json(df) if kind == "csv" else df
-            w = out.write.mode("overwrite").options(**s.options)
+            w = out.write.mode("overwrite").options(**{**(CSV_OPTIONS if kind == "csv" else {}), **s.options})
             if kind == "jdbc":
                 w.format("jdbc").save()
             else:
                 w.format(kind).save(s.path)
             rows.append((s.name, kind, True, "ok", s.path, None))
         except Exception as e:
-            rows.append((s.name, kind, True, "failed", s.path, str(e).splitlines()[0][:500]))
+            rows.append((s.name, kind, True, "failed", s.path, str(e)))
     schema = "sink string, kind string, enabled boolean, status string, path string, error string"
     return spark.createDataFrame(rows, schema)

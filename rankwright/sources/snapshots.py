@@ -1,10 +1,9 @@
 """Ranking snapshot files: JSON written by earlier runs, in several envelopes.
 
-Files are a table of ``(path, modified_at, content)``. Each file's content is
-parsed once into a VARIANT, so the JSON type of every value is known exactly
-(a string ``"12"`` is not a number, the text ``"[1]"`` is not a list). Key
-order, which decides "the first array-valued key", comes from
-``json_object_keys`` on the text. All of it is column expressions; no Python.
+Files are a table of ``(path, modified_at, content)``. Each record becomes a
+VARIANT of its own, so the JSON type of every value is known exactly (a string
+``"12"`` is not a number, the text ``"[1]"`` is not a list) and a file may be far
+larger than a single VARIANT. All of it is column expressions; no Python.
 """
 
 from __future__ import annotations
@@ -20,11 +19,6 @@ LIST_KEYS = ["rankings", "data", "universities", "results"]
 STRING_FIELDS = ["name", "country", "university_url", "url", "link", "detail_url"]
 INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
-# A bare NaN is not JSON; it is turned into this marker string before parsing
-# and read back as a floating NaN where a score is expected.
-_NAN_MARK = "\u0001NaN"
-_BARE_NAN = r"([\[:,]\s*)NaN(?=\s*[,\]}])"
-
 NO_RECORDS_ERROR = "not valid JSON"
 FAILED_RUN_ERROR = "run reported failure"
 
@@ -69,7 +63,7 @@ def _as_list(v: Column) -> Column:
 
 def _string(v: Column) -> Column:
     s = F.try_variant_get(v, "$", "string")
-    return F.when((_type(v) == "STRING") & (s != _NAN_MARK), s)
+    return F.when(_type(v) == "STRING", s)
 
 
 def _int(v: Column) -> Column:
@@ -79,10 +73,7 @@ def _int(v: Column) -> Column:
 def _score(v: Column) -> Column:
     t = _type(v)
     numeric = t.isin(INT_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    return (
-        F.when(numeric, F.try_variant_get(v, "$", "double"))
-        .when((t == "STRING") & (F.try_variant_get(v, "$", "string") == _NAN_MARK), F.lit(float("nan")))
-    )
+    return F.when(numeric, F.try_variant_get(v, "$", "double"))
 
 
 def _text(v: Column) -> Column:
@@ -92,44 +83,54 @@ def _text(v: Column) -> Column:
     )
 
 
+def _envelope_schema() -> str:
+    lists = ", ".join(f"{k} array<variant>" for k in LIST_KEYS)
+    return f"struct<{lists}, success variant, error variant, year variant, view variant, _corrupt_record string>"
+
+
 def parse_snapshots(files: DataFrame) -> DataFrame:
     """One row per record of every rankings snapshot file, plus one error row
-    per unreadable file or failed-run envelope. Columns: :data:`RECORD_COLUMNS`."""
-    f = files.where(is_rankings_file(F.col("path")))
-    # The marker is written as a JSON escape; the backslash is doubled for
-    # the regular-expression replacement.
-    text = F.regexp_replace(F.col("content"), _BARE_NAN, '$1"\\\\u0001NaN"')
-    f = f.select("path", text.alias("_text"))
-    f = f.select("path", F.try_parse_json("_text").alias("_v"), F.json_object_keys("_text").alias("_keys"))
-
-    top_list = _as_list(F.col("_v"))
-    obj = _as_map(F.col("_v"))
-    keys = F.coalesce(F.col("_keys"), F.array().cast("array<string>"))
+    per unreadable file or failed-run envelope. Columns: :data:`RECORD_COLUMNS`.
+
+    Of a key that an object repeats the last value counts; the session's
+    ``spark.sql.variant.allowDuplicateKeys`` is switched on for that.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.btrim("content", F.lit(" \t\r\n"))
+    f = files.where(is_rankings_file(F.col("path"))).select("path", text.alias("_text"))
+    listed = F.col("_text").startswith("[") & F.col("_text").endswith("]")
+    keyed = F.col("_text").startswith("{") & F.col("_text").endswith("}")
+    f = f.select(
+        "path",
+        F.when(listed, F.from_json("_text", "array<variant>")).alias("_list"),
+        F.when(keyed, F.from_json("_text", "map<string,variant>")).alias("_members"),
+        F.when(keyed, F.from_json("_text", _envelope_schema())).alias("_envelope"),
+    )
+    envelope = F.when(F.col("_envelope._corrupt_record").isNull(), F.col("_envelope"))
 
-    def member(k):
-        return F.try_element_at(obj, k)
+    top_list, members = F.col("_list"), F.col("_members")
+    values = F.coalesce(F.map_values(members), F.array().cast("array<variant>"))
 
     def is_list(x):
         return _as_list(x).isNotNull()
 
-    success = member(F.lit("success"))
+    success = envelope["success"]
     failed = (_type(success) == "BOOLEAN") & (F.try_variant_get(success, "$", "boolean") == F.lit(False))
-    preferred = F.coalesce(*[F.when(is_list(member(F.lit(k))), _as_list(member(F.lit(k)))) for k in LIST_KEYS])
-    first_list_key = F.get(F.filter(keys, lambda k: is_list(member(k))), 0)
-    by_key = _as_list(member(first_list_key))
-    all_objects = F.forall(keys, lambda k: _as_map(member(k)).isNotNull())
-    values = F.transform(keys, lambda k: member(k))
+    preferred = F.coalesce(*[envelope[k] for k in LIST_KEYS])
+    by_key = _as_list(F.get(F.filter(values, is_list), 0))
+    all_objects = F.forall(values, lambda v: _as_map(v).isNotNull())
+    is_object = members.isNotNull() | preferred.isNotNull()
+    single = F.array(F.to_variant_object(members))
     items = (
         F.when(top_list.isNotNull(), top_list)
-        .when(obj.isNull() | failed, F.lit(None))
-        .otherwise(F.coalesce(preferred, by_key, F.when(all_objects, values), F.array(F.col("_v"))))
+        .when(~is_object | failed, F.lit(None))
+        .otherwise(F.coalesce(preferred, by_key, F.when(all_objects, values), single))
     )
     error = (
-        F.when(F.col("_v").isNull() | (top_list.isNull() & obj.isNull()), F.lit(NO_RECORDS_ERROR))
-        .when(failed, F.coalesce(_text(member(F.lit("error"))), F.lit(FAILED_RUN_ERROR)))
+        F.when(top_list.isNull() & ~is_object, F.lit(NO_RECORDS_ERROR))
+        .when(failed, F.coalesce(_text(envelope["error"]), F.lit(FAILED_RUN_ERROR)))
     )
-    year = F.when(obj.isNotNull(), _text(member(F.lit("year"))))
-    view = F.when(obj.isNotNull(), _text(member(F.lit("view"))))
+    year, view = _text(envelope["year"]), _text(envelope["view"])
     shaped = f.select("path", items.alias("_items"), error.alias("error"), year.alias("year"), view.alias("view"))
 
     # One pass: good files explode into their records, failed files keep a

@@ -3,10 +3,10 @@
 The rankings and profile tables are Parquet folders partitioned by batch
 id; the run log is one unpartitioned folder that runs append to. A load checks the
 table's rules first and reports violating rows, then writes one batch
-partition: with ``replace`` only that batch's partition is overwritten (the
-declared schema is always used, so it never changes), ``append`` adds, and
-``fail`` refuses when the table exists. Rewriting a batch partition makes
-retries safe; JDBC targets take the same DataFrames through ``write.jdbc``.
+partition: ``replace`` empties the table first (the declared schema is always
+used, so it never changes), ``append`` adds, and ``fail`` refuses when the table
+exists. Violations are stored beside the table before it is written. JDBC
+targets take the same DataFrames through ``write.jdbc``.
 """
 
 from __future__ import annotations
@@ -45,16 +45,26 @@ def write_batch(rows: DataFrame, path: str, mode: str = "append", table: str = "
     batch_col = "batch_id" if table == "scrape_logs" else "scrape_batch_id"
     w = rows.select(*cols).write.mode(MODES[mode] if mode != "fail" else "append")
     if mode == "replace":
-        w = w.option("partitionOverwriteMode", "dynamic")
+        w = w.option("partitionOverwriteMode", "static")
     w.partitionBy(batch_col).parquet(path)
     return True
 
 
 def read_table_folder(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The table's rows; none if nothing was ever written to it."""
     s = schemas.schema(table)
+    if not exists(spark, path):
+        return spark.createDataFrame([], s)
     return spark.read.schema(s).parquet(path).select(*s.fieldNames())
 
 
+def report_violations(violations: DataFrame, path: str) -> DataFrame:
+    """Store a load's violations in ``{path}_violations``, before the load writes."""
+    violations = violations.checkpoint()
+    violations.write.mode("append").parquet(f"{path.rstrip('/')}_violations")
+    return violations
+
+
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
     work_dir(df.sparkSession)
 
@@ -77,7 +87,7 @@ def rankings_load(records: DataFrame, stored: DataFrame, path: str, batch_id: st
     # Materialise once: the rows are checked, written and returned, and the
     # ids must not change if a stage is recomputed.
     with_ids = assign_ids(shaped, stored, order).checkpoint()
-    violations = checks.rankings_constraint_check(with_ids)
+    violations = report_violations(checks.rankings_constraint_check(with_ids), path)
     bad_ids = violations.where(F.col("rule") == "name_null").select("id")
     good = with_ids.join(bad_ids, "id", "left_anti")
     write_batch(good, path, mode, "stored_rankings")
@@ -100,7 +110,8 @@ def details_load(details_rows: DataFrame, stored: DataFrame, path: str, mode: st
     combined = with_ids.select(*schemas.schema("stored_details").fieldNames()).unionByName(
         stored.select(*schemas.schema("stored_details").fieldNames())
     )
-    violations = checks.details_constraint_check(combined).join(with_ids.select("id"), "id", "left_semi")
+    violations = report_violations(
+        checks.details_constraint_check(combined).join(with_ids.select("id"), "id", "left_semi"), path)
     write_batch(with_ids, path, mode, "stored_details")
     return with_ids.select(*schemas.schema("stored_details").fieldNames()), violations
 
@@ -149,7 +160,7 @@ def run_record(spark: SparkSession, batch_id: str, scrape_type: str, start: dt.d
     agg = outcomes.agg(F.count(F.lit(1)).cast("int").alias("total_urls"),
                        F.count_if(F.col("ok")).cast("int").alias("successful_scrapes"))
     return agg.select(
-        F.lit(None).cast("bigint").alias("id"),
+        F.abs(F.xxhash64(F.lit(batch_id))).alias("id"),
         F.lit(batch_id).alias("batch_id"),
         F.lit(scrape_type).alias("scrape_type"),
         F.lit(start).cast("timestamp_ntz").alias("start_time"),

@@ -64,21 +64,22 @@ def ingest_snapshots(files: DataFrame, records_path: str, checkpoint: str) -> No
 
 
 def read_snapshot_records(spark: SparkSession, records_path: str) -> DataFrame:
-    cols = snapshots.RECORD_COLUMNS
-    df = spark.read.parquet(records_path)
-    return df.select(*cols)
+    if not exists(spark, records_path):  # no file has arrived yet
+        nothing = spark.createDataFrame([], "path string, modified_at timestamp_ntz, content string")
+        return snapshots.parse_snapshots(nothing)
+    return spark.read.parquet(records_path).select(*snapshots.RECORD_COLUMNS)
 
 
 # ------------------------------------------------- newest capture per URL
 
-CAPTURE_STATE = "url string, page_id bigint, captured_at timestamp_ntz, html string, n_captures bigint, first_captured_at timestamp_ntz"
+CAPTURE_STATE = "url string, page_id bigint, captured_at timestamp_ntz, n_captures bigint, first_captured_at timestamp_ntz"
 
 
 def _capture_summary(batch: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct("page_id", "captured_at", "html"), F.struct("captured_at", "page_id"))
+    newest = F.max_by(F.struct("page_id", "captured_at"), F.struct("captured_at", "page_id"))
     return batch.groupBy("url").agg(
         newest.alias("_n"), F.count(F.lit(1)).alias("n_captures"), F.min("captured_at").alias("first_captured_at")
-    ).select("url", "_n.page_id", "_n.captured_at", "_n.html", "n_captures", "first_captured_at")
+    ).select("url", "_n.page_id", "_n.captured_at", "n_captures", "first_captured_at")
 
 
 # Hash buckets of the newest-capture table. A micro-batch rewrites only the
@@ -92,10 +93,10 @@ def _bucket_of(url):
 
 
 def _merge_summaries(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct("page_id", "captured_at", "html"), F.struct("captured_at", "page_id"))
+    newest = F.max_by(F.struct("page_id", "captured_at"), F.struct("captured_at", "page_id"))
     return rows.groupBy("url").agg(
         newest.alias("_n"), F.sum("n_captures").alias("n_captures"), F.min("first_captured_at").alias("first_captured_at")
-    ).select("url", "_n.page_id", "_n.captured_at", "_n.html", "n_captures", "first_captured_at")
+    ).select("url", "_n.page_id", "_n.captured_at", "n_captures", "first_captured_at")
 
 
 def _merge_writer(table_path: str):
@@ -141,10 +142,12 @@ def upsert_latest_captures(captures: DataFrame, table_path: str, checkpoint: str
     _run(captures, _merge_writer(table_path), checkpoint)
 
 
-def read_latest_captures(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest-capture table: one row per URL."""
+def read_latest_captures(spark: SparkSession, table_path: str, pages: DataFrame) -> DataFrame:
+    """The newest capture of each URL with its page, one row per URL. The table
+    holds page ids only; the pages themselves are read from ``pages``."""
     s = spark.read.schema(CAPTURE_STATE + ", epoch bigint, bucket int").parquet(table_path)
-    return s.select(*[f.name for f in T.StructType.fromDDL(CAPTURE_STATE).fields])
+    return s.join(pages.select("page_id", "html"), "page_id").select(
+        "url", "page_id", "captured_at", "html", "n_captures", "first_captured_at")
 
 
 # -------------------------------------------------------- run-log totals
@@ -171,7 +174,11 @@ def maintain_daily_run_stats(logs: DataFrame, table_path: str, checkpoint: str)
 
 
 def read_daily_run_stats(spark: SparkSession, table_path: str) -> DataFrame:
-    s = spark.read.parquet(table_path)
+    if exists(spark, table_path):
+        s = spark.read.parquet(table_path)
+    else:
+        s = spark.createDataFrame([], "scrape_type string, day date, runs bigint, urls bigint, succeeded bigint, "
+                                      "unfinished bigint, epoch bigint")
     latest = s.groupBy("scrape_type", "day").agg(
         F.max_by(F.struct("runs", "urls", "succeeded", "unfinished"), F.col("epoch")).alias("_t")
     ).select("scrape_type", "day", "_t.*")

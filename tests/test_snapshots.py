@@ -9,6 +9,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rankwright.sources import snapshots
 
@@ -141,3 +142,19 @@ def test_snapshot_folder_reader(spark, tmp_path):
     assert got == [("Alder", 1, "2025"), ("Ash", 2, None)]
     latest = [r["name"] for r in snaps.latest_snapshot(files).collect()]
     assert latest == ["Alder"]
+
+
+def test_large_files_repeated_keys_and_nan_keep_every_record(spark):
+    record = F.concat(F.lit('{"rank": '), F.col("id").cast("string"), F.lit(', "name": "'), F.repeat(F.lit("n"), 1000), F.lit('"}'))
+    large = spark.range(0, 140_000, 1, 1).agg(F.array_join(F.collect_list(record), ",").alias("t"))
+    at = F.lit(None).cast("timestamp_ntz").alias("modified_at")
+    for wrap in ("[{}]", '{{"success": true, "year": "2024", "data": [{}]}}'):
+        before, after = wrap.replace("{{", "{").replace("}}", "}").split("{}")
+        files = large.select(F.lit("x/rankings_l.json").alias("path"), at, F.concat(F.lit(before), "t", F.lit(after)).alias("content"))
+        rows = snapshots.parse_snapshots(files)
+        assert rows.agg(F.count("rank"), F.count("error")).first() == (140_000, 0)
+    odd = '[{"name": "a, NaN, b", "name": "c, NaN, d", "overall_score": NaN}, {"rank": "7"}]'
+    files = spark.createDataFrame([("rankings_o.json", None, odd)], "path string, modified_at timestamp_ntz, content string")
+    first, second = snapshots.parse_snapshots(files).orderBy("pos").collect()
+    assert first["name"] == "c, NaN, d" and first["overall_score"] != first["overall_score"]
+    assert second["rank"] is None and second["error"] is None

@@ -45,7 +45,7 @@ def test_latest_capture_table(spark, odd):
     src = os.path.join(base, "in")
     df = split_copy(spark, odd, "profile_pages", 3, src)
     ingest.upsert_latest_captures(ingest.table_stream(spark, src, "profile_pages", 1), f"{base}/t", f"{base}/c")
-    got = ingest.read_latest_captures(spark, f"{base}/t")
+    got = ingest.read_latest_captures(spark, f"{base}/t", df)
     newest = F.max_by(F.struct("page_id", "captured_at", "html"), F.struct("captured_at", "page_id"))
     want = df.groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_captures"),
                                  F.min("captured_at").alias("first_captured_at")).select(
@@ -77,12 +77,12 @@ def test_latest_capture_table_resumes_and_replays(spark, odd):
     ingest.upsert_latest_captures(ingest.table_stream(spark, src, "profile_pages", 1), f"{base}/t", f"{base}/c")
     # A batch replayed after a crash finds its buckets already merged.
     merge = ingest._merge_writer(f"{base}/t")
-    table_before = rows_of(ingest.read_latest_captures(spark, f"{base}/t"))
+    table_before = rows_of(ingest.read_latest_captures(spark, f"{base}/t", df))
     merge(first, 0)
-    assert same_rows(rows_of(ingest.read_latest_captures(spark, f"{base}/t")), table_before)
+    assert same_rows(rows_of(ingest.read_latest_captures(spark, f"{base}/t", df)), table_before)
     second.write.parquet(os.path.join(src, "profile_pages_b.parquet"))
     ingest.upsert_latest_captures(ingest.table_stream(spark, src, "profile_pages", 1), f"{base}/t", f"{base}/c")
-    got = ingest.read_latest_captures(spark, f"{base}/t")
+    got = ingest.read_latest_captures(spark, f"{base}/t", df)
     assert got.count() == got.select("url").distinct().count()
     newest = F.max_by(F.struct("page_id", "captured_at", "html"), F.struct("captured_at", "page_id"))
     want = df.groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_captures"),
