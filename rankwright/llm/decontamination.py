@@ -28,7 +28,7 @@ def shingle_hashes(text: str, words: int) -> tuple[Column, Column]:
     Words are runs of letters and digits in lower case. A text with fewer
     than ``words`` words is one shingle; one without any has none.
     """
-    parts = F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
+    parts = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     count = F.greatest(F.size("word") - words + 1, F.least(F.size("word"), F.lit(1)))
     hashed = F.when(count > 0, F.transform(
         F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice("word", i, words))))

@@ -24,6 +24,12 @@ WINDOW = 16
 #: Cost of each word between two matches, counted in both texts.
 GAP_COST = 0.1
 
+# Result types of the functions that run in Python workers.
+FOUND_SEEDS = "array<struct<seed: long, at: int>>"
+FOUND_CHAINS = "array<struct<a0: int, a1: int, b0: int, b1: int>>"
+CUT_WORDS = "array<binary>"
+ALIGNED = "back int, ahead int, similarity double"
+
 
 def word_codes(text: str | None) -> np.ndarray:
     """32-bit hashes of the text's words; only A-Z are lower-cased."""
@@ -106,12 +112,10 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return 2 * common / max(1, len(a) + len(b))
 
 
-@F.pandas_udf("array<struct<seed: long, at: int>>")
 def found_seeds(texts: pd.Series) -> pd.Series:
     return pd.Series([[{"seed": s, "at": p} for s, p in zip(*(v.tolist() for v in seeds(word_codes(t))), strict=True)] for t in texts])
 
 
-@F.pandas_udf("array<struct<a0: int, a1: int, b0: int, b1: int>>")
 def found_chains(matches: pd.Series) -> pd.Series:
     out = []
     for m in matches:
@@ -120,7 +124,6 @@ def found_chains(matches: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-@F.pandas_udf("array<binary>")
 def cut_words(texts: pd.Series, ranges: pd.Series) -> pd.Series:
     out = []
     for t, spans in zip(texts, ranges, strict=True):
@@ -135,7 +138,6 @@ def reach(same: np.ndarray) -> int:
     return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
 
 
-@F.pandas_udf("back int, ahead int, similarity double")
 def aligned(a: pd.Series, b: pd.Series, lead: pd.Series, in_a: pd.Series, in_b: pd.Series) -> pd.DataFrame:
     """Alignment of two word ranges whose chains lie ``lead`` words inside and
     cover ``in_a`` and ``in_b`` words: how far both ends reach, and how similar
@@ -154,7 +156,7 @@ def aligned(a: pd.Series, b: pd.Series, lead: pd.Series, in_a: pd.Series, in_b:
 def words_under(ranges: DataFrame, texts: DataFrame) -> DataFrame:
     """``(doc, start, end, words)`` for distinct ranges ``(doc, start, end)``."""
     per_doc = ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    cut = texts.join(per_doc, "doc").select("doc", "ranges", cut_words("text", "ranges").alias("words"))
+    cut = texts.join(per_doc, "doc").select("doc", "ranges", F.pandas_udf(cut_words, CUT_WORDS)("text", "ranges").alias("words"))
     return cut.select("doc", F.explode(F.arrays_zip("ranges", "words")).alias("r")).select("doc", "r.ranges.*", "r.words")
 
 
@@ -178,7 +180,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
         .join(copied, "same").where("doc > source").select("doc", "end", "source"), "copies")
     own = store(texts.join(copies, "doc", "left_anti").select("doc", "text"), "distinct-texts")
 
-    seed = store(own.select("doc", F.explode(found_seeds("text")).alias("s")).select("doc", "s.*"), "seeds")
+    seed = store(own.select("doc", F.explode(F.pandas_udf(found_seeds, FOUND_SEEDS)("text")).alias("s")).select("doc", "s.*"), "seeds")
     # Stored before the join, so that Spark can split the rows of a very common seed there.
     leader = store(seed.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("lead"), F.count("*").alias("n")).where("n > 1"),
                    "first-seeds")
@@ -188,7 +190,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
     # A chain begins and ends with a seed; up to a window of shared words may lie beyond either.
     lead = F.least(F.lit(WINDOW), "c.a0", "c.b0")
     chain = store(
-        chained.select("doc", "source", F.explode(found_chains("m")).alias("c"))
+        chained.select("doc", "source", F.explode(F.pandas_udf(found_chains, FOUND_CHAINS)("m")).alias("c"))
         .select("doc", "source", lead.alias("lead"), (F.col("c.a1") - F.col("c.a0")).alias("in_a"), (F.col("c.b1") - F.col("c.b0")).alias("in_b"),
                 (F.col("c.a0") - lead).alias("a0"), (F.col("c.a1") + WINDOW).alias("a1"),
                 (F.col("c.b0") - lead).alias("b0"), (F.col("c.b1") + WINDOW).alias("b1"))
@@ -198,7 +200,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
     both = (
         chain.join(words.toDF("doc", "a0", "a1", "wa"), ["doc", "a0", "a1"])
         .join(words.toDF("source", "b0", "b1", "wb"), ["source", "b0", "b1"])
-        .withColumn("r", aligned("wa", "wb", "lead", "in_a", "in_b"))
+        .withColumn("r", F.pandas_udf(aligned, ALIGNED)("wa", "wb", "lead", "in_a", "in_b"))
     )
     begin, there = F.col("a0") + F.col("lead") - F.col("r.back"), F.col("b0") + F.col("lead") - F.col("r.back")
     length = F.col("r.back") + F.col("r.ahead")
