@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import let
 from .common import bounded_sample, store
 
 #: Posteriors are rounded to so many decimals; documents with equal posteriors get equal rates.
@@ -134,8 +135,13 @@ def rate(steps: list[list[float]]) -> Column:
     if not steps:
         return F.lit(1.0)
     table = F.expr(f"array({','.join(f'array({number_list(e)})' for e in steps)})")
-    return F.aggregate(table, F.lit(1.0), lambda r, e: F.greatest(F.lit(0.0), r - F.aggregate(
-        F.zip_with("__share", e, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)))
+
+    def along(share: Column, errors: Column) -> Column:
+        return F.aggregate(F.zip_with(share, errors, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
+
+    # Bound once: Spark would else work out the document's probabilities again for every step.
+    return let(F.col("__share"), lambda share: F.aggregate(
+        table, F.lit(1.0), lambda r, errors: F.greatest(F.lit(0.0), r - along(share, errors))))
 
 
 def fit_rates(scored: DataFrame, weights: Mapping[str, float], model: DomainModel, total: float | None = None,
@@ -197,8 +203,7 @@ def mix(docs: DataFrame, model: DomainModel, weights: Mapping[str, float], keep:
     scored = with_posteriors(docs, model, text)
     steps = fit_rates(scored.select("__share", "__tokens"), weights, model, keep=keep)
     return (
-        scored.withColumn("__copies", copies(key, rate(steps))).where("__copies > 0")
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+        scored.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies(key, rate(steps)))))
         .select(*docs.columns)
     )
 
