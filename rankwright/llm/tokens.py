@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .common import fresh_path, store
 
 #: Encoded pieces of text that a Python process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: How the vocabulary of byte-level BPE writes a space.
 SPACE = "\u0120"
 #: Lengths of the four values that a control byte describes.
@@ -170,7 +170,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int,
     """Encode ``docs`` into a new token folder at ``path``.
 
     Documents are written in ascending key order, null keys first; rows that
-    share a key are ordered by their ids. Each text is tokenized once.
+    share a key are in a fixed order. Each text is tokenized once.
     """
     spark = docs.sparkSession
     tokens = store(tokenize(docs, definition, end_id, key, text), "token-ids")
@@ -191,7 +191,9 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int,
 
     kind = tokens.schema["key"].dataType.simpleString()
     layout = f"shard int, offset long, key {kind}, n_tokens long, control binary, data binary"
-    (tokens.repartitionByRange("key", "ids").sortWithinPartitions("key", "ids")
+    # Ranges are drawn from a sample of their columns, so a short digest stands for the ids there.
+    tie = F.crc32("ids")
+    (tokens.repartitionByRange("key", tie).sortWithinPartitions("key", tie, "ids")
      .mapInPandas(encode, layout).write.parquet(f"{path}/documents"))
     sums = spark.read.parquet(f"{path}/documents").groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
