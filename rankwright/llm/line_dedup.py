@@ -8,74 +8,118 @@ sizes and positions rule out most of those, and the rest is verified.
 
 from __future__ import annotations
 
-import math
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import store
+from .common import groups, store
 
 #: Words are counted in so many buckets to order them by rarity. Any common
 #: order gives the same result, so words that share a bucket do no harm.
-BUCKETS = 1 << 18
-
-
-def line_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``(doc, line, words, id)`` for every line with a word: its distinct
-    lower-case words as hashes, and a hash of the whole set."""
-    words = F.transform(F.array_remove(F.split(F.lower(F.col("text")), r"\s+"), ""), lambda w: F.hash(w))
-    return (
-        docs.where(F.col(key).isNotNull())
-        .select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "text"))
-        .select("doc", "line", F.array_sort(F.array_distinct(words)).alias("words"))
-        .where(F.size("words") > 0).withColumn("id", F.xxhash64("words"))
-    )
-
-
-def word_counts(lines: DataFrame) -> np.ndarray:
-    """Occurrences per word bucket over the whole corpus."""
-    bucket = F.pmod(F.col("word"), F.lit(BUCKETS)).alias("bucket")
-    found = lines.select(F.explode("words").alias("word")).groupBy(bucket).count().toPandas()  # BUCKETS rows at most
-    counts = np.zeros(BUCKETS, dtype=np.int64)
-    counts[found["bucket"]] = found["count"]
+BUCKETS = 1 << 20
+#: How many of a line's rarest words are tried in the first comparison.
+HEADS = 4
+ENTRY = "id long, settled boolean, bits long, n int, at int, nth int, word int"
+
+
+def word_sets(text: str) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Number, hash of the set, and sorted word hashes of every line with a word."""
+    for number, line in enumerate(text.lower().encode("utf-8", "replace").split(b"\n")):
+        words = sorted(set(map(zlib.crc32, line.split())))
+        if words:
+            codes = np.array(words, dtype=np.uint32).view(np.int32)
+            yield number, xxhash.xxh64_intdigest(codes.tobytes()) - (1 << 63), codes
+
+
+def line_sets(docs: DataFrame, key: str, text: str, words: bool) -> DataFrame:
+    """``(doc, line, id)`` for every line with a word, and with ``words`` its set of word hashes."""
+    names = ["doc", "line", "id", "words"][: 4 if words else 3]
+
+    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in groups([len(t) for t in batch["text"]]):
+                rows = [(doc, *found)[: len(names)] for doc, t in batch[part].itertuples(index=False) for found in word_sets(t)]
+                if rows:
+                    yield pd.DataFrame(rows, columns=names)
+
+    kind = docs.schema[key].dataType.simpleString()
+    layout = f"doc {kind}, line int, id long" + (", words array<int>" if words else "")
+    rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
+    return rows.select(F.col(key).alias("doc"), F.col(text).alias("text")).mapInPandas(cut, layout)
+
+
+def word_counts(sets: DataFrame) -> np.ndarray:
+    """Lines per word bucket over the whole corpus."""
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(BUCKETS, dtype=np.int64)
+        for batch in batches:
+            if len(batch):
+                total += np.bincount(np.concatenate(batch["words"].tolist()) & BUCKETS - 1, minlength=BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": seen, "n": total[seen]})
+
+    found = (sets.select("words").mapInPandas(count, "bucket int, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())  # BUCKETS rows at most
+    counts = np.zeros(BUCKETS, dtype=np.int32)
+    counts[found["bucket"]] = np.minimum(found["n"], np.iinfo(np.int32).max)
     return counts
 
 
-def prefix(counts: np.ndarray, similarity: float):
-    """UDF: a set's rarest words, as many as any similar set must share one of."""
+def prefixes(sets: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest words of each set, as many as any similar set must share one of.
 
-    @F.pandas_udf("array<int>")
-    def rarest(sets: pd.Series) -> pd.Series:
-        out = []
-        for s in sets:
-            order = np.lexsort((s, counts[np.mod(s.astype(np.int64), BUCKETS)]))
-            out.append(s[order[: len(s) - math.ceil(similarity * len(s) - 1e-9) + 1]])
-        return pd.Series(out)
+    ``at`` is a word's place in the order by rarity and ``nth`` its place among
+    those that another line may have; words of a single line are left out.
+    ``bits`` has a bit set for each word of the whole set.
+    """
 
-    return rarest
+    def rarest(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in groups([len(w) for w in batch["words"]]):
+                some = batch[part]
+                n = some["words"].map(len).to_numpy()
+                start, row = np.cumsum(n) - n, np.repeat(np.arange(len(n)), n)
+                word = np.concatenate(some["words"].tolist())
+                bits = np.bitwise_or.reduceat(np.int64(1) << (word & 63).astype(np.int64), start)
+                count = counts[word & BUCKETS - 1]
+                order = np.lexsort((word, count, row))
+                word, shared = word[order], count[order] > 1
+                before = np.cumsum(shared) - shared
+                at, nth = np.arange(len(word)) - start[row], before - before[start][row]
+                taken = np.flatnonzero(shared & (at <= n[row] - np.ceil(similarity * n - 1e-9)[row]))
+                of = row[taken]
+                yield pd.DataFrame({"id": some["id"].to_numpy()[of], "settled": some["settled"].to_numpy()[of], "bits": bits[of],
+                                    "n": n[of], "at": at[taken], "nth": nth[taken], "word": word[taken]})
+
+    return sets.select("id", "settled", "words").mapInPandas(rarest, ENTRY)
 
 
 def may_match(similarity: float) -> Column:
-    """Length and position filters for entries ``a`` and ``b`` of one word."""
+    """Length and position filters for entries ``a`` and ``b`` of one word, and
+    a look at the words' bits: each that only one set has is a word apart."""
     na, nb = F.col("a.n"), F.col("b.n")
     needed = F.ceil(similarity / (1 + similarity) * (na + nb) - 1e-9)
     return ((F.least(na, nb) >= similarity * F.greatest(na, nb) - 1e-9)
-            & (1 + F.least(na - F.col("a.at"), nb - F.col("b.at")) - 1 >= needed))
+            & (F.least(na - F.col("a.at"), nb - F.col("b.at")) >= needed)
+            & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= na + nb - 2 * needed))
 
 
-def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Ids ``a`` of the pairs whose sets are really similar to set ``b``."""
+def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Ids of the later line of every pair ``(a, b)`` whose sets are really similar."""
     pairs = store(pairs.distinct(), "line-pairs")
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = store(lines.join(asked, "id", "left_semi").groupBy("id").agg(F.any_value("words").alias("words")), "line-words")
-    both = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("words").alias("wa")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("words").alias("wb")), "b")
-    )
+    side = sets.select("id", "first", "words")
+    both = pairs.join(side.toDF("a", "fa", "wa"), "a").join(side.toDF("b", "fb", "wb"), "b")
     common = F.size(F.array_intersect("wa", "wb"))
-    return both.where(common >= similarity * (F.size("wa") + F.size("wb") - common) - 1e-9).select(F.col("a").alias("id")).distinct()
+    return (
+        both.where(common >= similarity * (F.size("wa") + F.size("wb") - common) - 1e-9)
+        .select(F.when(F.col("fa") > F.col("fb"), F.col("a")).otherwise(F.col("b")).alias("id")).distinct()
+    )
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -87,31 +131,33 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id"
     are never repeated. Rows with a null key are left out; rows that share a
     key count as one document, whose equal line numbers are taken together.
 
-    A word that very many variants of one line share would pair them all. So
-    each set is first compared with the earliest one of every word; only sets
-    still without a match meet all earlier ones.
+    Equal lines are compared once. A word that very many variants of one line
+    share would still pair them all, so each line first meets the earliest one
+    of its rarest words only. Lines settled by that needn't meet each other.
     """
-    lines = store(line_sets(docs, key, text), "line-sets")
-    first = store(lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first")), "first-lines")
-    rarest = prefix(word_counts(lines), similarity)
-    every = store(lines.select("id", F.size("words").alias("n"), F.posexplode(rarest("words")).alias("at", "word")).distinct(),
-                  "line-prefixes")
-    common = every.groupBy("word").count().where("count > 1")
-    entries = store(every.join(common, "word", "left_semi").join(first, "id"), "shared-prefixes")
-    shared = store(entries.groupBy("word").agg(F.min(F.struct("first", "id", "n", "at")).alias("e")).select("word", "e.*"), "shared-words")
-    later = F.col("b.first") < F.col("a.first")
+    lines = store(line_sets(docs, key, text, words=False), "lines")
+    place = F.struct("doc", "line")
+    sets = store(line_sets(docs, key, text, words=True).groupBy("id").agg(F.min(place).alias("first"), F.any_value("words").alias("words")),
+                 "line-sets")
+    counts = word_counts(sets)
+
+    heads = prefixes(sets.withColumn("settled", F.lit(False)), counts, similarity).where(F.col("nth") < HEADS)
+    heads = store(heads.join(sets.select("id", "first"), "id"), "line-heads")
+    earliest = heads.groupBy("word").agg(F.min(F.struct("first", "id", "n", "at", "bits")).alias("e")).select("word", "e.*")
+    near_earliest = heads.alias("a").join(earliest.alias("b"), "word").where((F.col("a.id") != F.col("b.id")) & may_match(similarity))
     ids = [F.col("a.id").alias("a"), F.col("b.id").alias("b")]
+    settled = store(verified(near_earliest.select(*ids), sets, similarity), "settled-lines")
 
-    near_earliest = entries.alias("a").join(shared.alias("b"), "word").where(later & may_match(similarity)).select(*ids)
-    matched = store(verified(near_earliest, lines, similarity), "similar-lines")
-    rest = entries.join(matched, "id", "left_anti")
-    near_any = rest.alias("a").join(entries.alias("b"), "word").where(later & may_match(similarity)).select(*ids)
-    matched = matched.union(verified(near_any, lines, similarity))
+    marked = sets.join(settled.withColumn("settled", F.lit(True)), "id", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    entries = prefixes(marked, counts, similarity).drop("nth")
+    open_pair = (F.col("a.id") < F.col("b.id")) & ~(F.col("a.settled") & F.col("b.settled"))
+    near_any = entries.alias("a").join(entries.alias("b"), "word").where(open_pair & may_match(similarity))
+    matched = settled.union(verified(near_any.select(*ids), sets, similarity)).distinct()
 
-    fate = first.join(matched.withColumn("similar", F.lit(True)), "id", "left")
-    gone = F.col("similar").isNotNull() | (F.struct("doc", "line") != F.col("first"))
+    fate = sets.select("id", "first").join(matched.withColumn("similar", F.lit(True)), "id", "left")
+    gone = F.col("similar").isNotNull() | (place != F.col("first"))
     found = (
-        lines.select("doc", "line", "id").join(fate, "id")
+        lines.join(fate, "id")
         .groupBy("doc").agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_set(F.when(gone, F.col("line")))).alias("repeated"))
     )
     keys = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc")).distinct()
