@@ -53,9 +53,33 @@ def result_count(spark: SparkSession, root: str) -> DataFrame:
     return league.result_count(_t(spark, root, "league_pages"))
 
 
+def current_league_tables(spark: SparkSession, root: str) -> DataFrame:
+    return league.current_league_tables(_t(spark, root, "league_pages"), _t(spark, root, "ranking_editions"))
+
+
 # ------------------------------------------------------- stored rankings
 
 
+def estimated_overall_scores(spark: SparkSession, root: str) -> DataFrame:
+    return scores.estimated_overall_scores(_t(spark, root, "stored_rankings"))
+
+
+def subject_league_tables(spark: SparkSession, root: str) -> DataFrame:
+    return reports.subject_league_tables(_t(spark, root, "stored_rankings"), _t(spark, root, "stored_details"))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.run_summary(_t(spark, root, "scrape_logs"))
+
+
+def rankings_validation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted and rejected records are written apart, the latter with the rules they break."""
+    checked = checks.validated_records(snapshots.snapshot_records(_t(spark, root, "snapshot_files")))
+    out = fresh_path(spark, "validated-records")
+    checked.write.partitionBy("accepted").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select("path", "pos", "name", "accepted", "failures")
+
+
 def fill_scores(spark: SparkSession, root: str) -> DataFrame:
     r = _t(spark, root, "stored_rankings")
     return scores.fill_scores(r).select("id", "rank_position", *SCORE_COLUMNS)

@@ -14,12 +14,6 @@ def ustrip(c: Column) -> Column:
     return F.regexp_replace(c, _ENDS, "")
 
 
-def blank_to_null(c: Column) -> Column:
-    """Strip; an empty result becomes null."""
-    s = ustrip(c)
-    return F.when(s != "", s)
-
-
 def is_blank(c: Column) -> Column:
     """True for null or all-white-space text."""
     return c.isNull() | (ustrip(c) == "")
@@ -49,10 +43,3 @@ def last_wins_map(entries: Column) -> Column:
 
     kept = F.aggregate(F.coalesce(entries.cast(t), F.array().cast(t)), F.array().cast(t), step)
     return F.map_from_entries(kept)
-
-
-def merge_maps(first: Column, second: Column) -> Column:
-    """Union of two string maps; on a shared key the second map's value wins."""
-    a = F.coalesce(first, F.create_map().cast("map<string,string>"))
-    b = F.coalesce(second, F.create_map().cast("map<string,string>"))
-    return F.map_zip_with(a, b, lambda k, x, y: F.coalesce(y, x))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import is_blank
+from ..schemas import SCORE_COLUMNS
+from ..sources.tables import materialize
 from .ordering import with_position
 
 # Length limits of the warehouse columns (characters).
@@ -71,6 +76,28 @@ def details_constraint_check(df: DataFrame) -> DataFrame:
     return _violations(flagged, rules)
 
 
+def validated_records(records: DataFrame) -> DataFrame:
+    """Ranking records of snapshot files with the validation rules they break
+    (``failures``, alphabetical) and whether they are ``accepted``.
+
+    Name, rank and country must be given, scores lie between 0 and 100, and of
+    several records of a file with one name only the first is accepted.
+    """
+    named = records.where(~is_blank(F.col("name")))
+    first = named.groupBy("path", "name").agg(F.min("pos").alias("_first"))
+    later = F.coalesce(F.col("pos") > F.col("_first"), F.lit(False))
+    outside = [F.coalesce(F.isnan(c) | (F.col(c) < 0) | (F.col(c) > 100), F.lit(False)) for c in SCORE_COLUMNS]
+    rules = {
+        "country_missing": is_blank(F.col("country")), "duplicate_name": later, "name_missing": is_blank(F.col("name")),
+        "rank_missing": F.col("rank").isNull(), "score_range": reduce(lambda a, b: a | b, outside),
+    }
+    failures = F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in rules.items()]))
+    return (
+        records.join(first, ["path", "name"], "left").withColumn("failures", failures)
+        .withColumn("accepted", F.size("failures") == 0).drop("_first")
+    )
+
+
 def chunk_assign(df: DataFrame, size: int = CHUNK_ROWS, batch_col: str = "scrape_batch_id",
                  order_col: str = "id", kind: str = "rankings") -> DataFrame:
     """Number consecutive chunks of ``size`` rows within each batch, in
@@ -96,7 +123,8 @@ def chunk_success_gate(df: DataFrame, size: int = CHUNK_ROWS, share: float = PAS
     chunks have no row breaking a rankings rule. Chunks are counted, not rows."""
     flagged = with_duplicate_flag(df, ["university_name", "scrape_batch_id"])
     bad = F.exists(F.array(*[cond for _, cond in rankings_rules(flagged)]), lambda x: F.coalesce(x, F.lit(False)))
-    rows = chunk_assign(flagged.withColumn("_bad", bad), size=size)
+    # Stored once: numbering samples, numbers and counts these rows.
+    rows = chunk_assign(materialize(flagged.select("id", "scrape_batch_id", bad.alias("_bad"))), size=size)
     per_chunk = rows.groupBy("scrape_batch_id", "chunk_no").agg(F.bool_or("_bad").alias("_bad"))
     out = per_chunk.groupBy("scrape_batch_id").agg(
         F.count(F.lit(1)).cast("int").alias("chunks"),

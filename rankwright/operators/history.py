@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import work_dir
+from ..sources.tables import materialize, work_dir
 from .ordering import with_position
 
 
@@ -148,7 +148,8 @@ def capture_changes(pages: DataFrame) -> DataFrame:
     previous one is found by an equi-join on ``(url, position - 1)``, so a URL
     captured very often is never gathered into one task."""
     s = pages.select("url", "page_id", "captured_at", _digest(F.col("html")).alias("_d"))
-    pos = with_position(s, ["url"], ["captured_at", "page_id"], "_pos")
+    # Digests are stored first: numbering samples its input, and would read all HTML again.
+    pos = with_position(materialize(s), ["url"], ["captured_at", "page_id"], "_pos")
     prev = pos.select("url", (F.col("_pos") + 1).alias("_pos"), F.col("page_id").alias("prev_page_id"),
                       F.col("captured_at").alias("_prev_at"), F.col("_d").alias("_prev_d"))
     j = pos.join(prev, on=["url", "_pos"], how="inner")

@@ -24,7 +24,7 @@ TABLE_CLASSES = ["rankings-table", "data-table"]
 # An unmarked table is taken when it has more than this many rows.
 MIN_ROWS = 10
 
-NO_TABLE_ERROR = "Could not find rankings table in HTML"
+NO_TABLE_ERROR = "page has no league table"
 
 _IDENTITY = Nth(
     "td",
@@ -180,6 +180,33 @@ def ranking_records_with_errors(pages: DataFrame, base: str = DEFAULT_BASE) -> D
     )
 
 
+def current_league_tables(pages: DataFrame, editions: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
+    """Each edition's league table as its newest captures show it.
+
+    A capture belongs to an edition if its URL is the edition's results URL,
+    alone or followed by ``&`` and more. Of each URL the newest capture with a
+    league table counts, and an institution that moved between pages is listed
+    once, from the newest of them. Records without a profile URL all stay.
+    """
+    parts = F.split("url", "&")
+    starts = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "&"))
+    edition = editions.select("edition_id", "year", "view", "results_url").distinct()
+    asked = pages.select("url").distinct().select("url", F.explode(starts).alias("results_url")).join(edition, "results_url").drop("results_url")
+    tags = ["page_id", "url", "captured_at"]
+    wanted = pages.select(*tags, "html").join(asked.select("url").distinct(), "url", "left_semi")
+    read = _records(match(wanted, _ranking_request(), keep=tags, spread_input=False), base, tags).where("has_table")
+    newest = read.groupBy("url").agg(
+        F.max_by(F.struct("page_id", "captured_at", "records"), F.struct("captured_at", "page_id")).alias("c"))
+    rows = newest.join(asked, "url").select(
+        "edition_id", "year", "view", "c.page_id", "c.captured_at", F.posexplode("c.records").alias("row_pos", "x"))
+    link = F.col("x.university_url")
+    alone = F.when(link.isNull(), F.struct("page_id", "row_pos"))
+    once = rows.groupBy("edition_id", "year", "view", link.alias("link"), alone.alias("alone")).agg(
+        F.max_by(F.struct("page_id", "row_pos", "captured_at", "x"), F.struct("captured_at", "page_id", -F.col("row_pos"))).alias("r"))
+    return once.select("edition_id", "r.page_id", "r.row_pos", "year", "view", "r.captured_at",
+                       *[F.col("r.x")[c].alias(c) for c in RECORD_FIELDS])
+
+
 def result_count(pages: DataFrame) -> DataFrame:
     """The institution total a page advertises, else its table body row count."""
     m = match(

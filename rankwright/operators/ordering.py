@@ -46,9 +46,8 @@ def with_position(df: DataFrame, group_cols: list[str], order_cols: list, name:
     return joined.withColumn(name, pos).drop("_pid", "_mid", "_start", "_before")
 
 
-def with_group_size(df: DataFrame, group_cols: list[str], name: str = "group_rows") -> DataFrame:
-    """Add the row count of each row's group, through a pre-aggregated join
-    rather than a window, so a hot group is counted with partial aggregation."""
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, on=group_cols, how="inner")
-
+def first_rows(df: DataFrame, group_cols: list[str], order_cols: list, n: int, name: str = "pos") -> DataFrame:
+    """The first ``n`` rows of each group with their 1-based position. Spark
+    drops the others before the shuffle, so a large group costs ``n`` rows a task."""
+    place = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols))
+    return df.withColumn(name, place).where(F.col(name) <= n)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import STAT_COLUMNS, STRING_MAP, SUBJECTS
 from ..functions.metrics import location_country
-from .ordering import with_position
+from ..functions.text import ustrip
+from .ordering import first_rows, with_position
 
 HEAD_ROWS = 10
 
@@ -30,8 +31,8 @@ def rankings_summary(df: DataFrame, head: int = HEAD_ROWS) -> DataFrame:
         F.min(overall).alias("min_overall"),
         F.max(overall).alias("max_overall"),
     )
-    firsts = with_position(df.select("scrape_batch_id", "id", "university_name"), ["scrape_batch_id"], ["id"], "_pos")
-    firsts = firsts.where(F.col("_pos") <= head).groupBy("scrape_batch_id").agg(
+    firsts = first_rows(df.select("scrape_batch_id", "id", "university_name"), ["scrape_batch_id"], ["id"], head, "_pos")
+    firsts = firsts.groupBy("scrape_batch_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_pos", "university_name"))), lambda s: s["university_name"]).alias("first_ten")
     )
     out = agg.join(firsts, on="scrape_batch_id", how="left")
@@ -139,7 +140,7 @@ def latest_rankings(df: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most recently loaded rows, best rank first within a load time."""
     order = [F.col("created_at").desc_nulls_last(), F.col("rank_position").asc_nulls_last(), F.col("id").asc()]
     top = df.orderBy(*order).limit(n)
-    ranked = with_position(top, [], order, "_ord")
+    ranked = top.withColumn("_ord", F.row_number().over(Window.orderBy(*order)))  # n rows
     return ranked.select(
         F.col("_ord").cast("int").alias("ord"), "id", "rank_position", "university_name", "country",
         "overall_score", "created_at", "scrape_batch_id",
@@ -231,5 +232,49 @@ def head_in_source_order(records: DataFrame, n: int | None = 10, group_col: str
     as a run limit takes them before rescaling; not a sort by rank."""
     if not n:
         return records
-    pos = with_position(records, [group_col], [order_col], "_k")
-    return pos.where(F.col("_k") <= n).drop("_k")
+    return first_rows(records, [group_col], [order_col], n, "_k").drop("_k")
+
+
+def run_summary(logs: DataFrame) -> DataFrame:
+    """One row per recorded invocation (``batch_id``): duration, status, steps,
+    URL totals, finished export targets, and the errors its steps logged.
+
+    Errors are the texts in the ``errors`` list of each step's details, in step
+    order; details that are no valid JSON have none.
+    """
+    listed = F.try_variant_get(F.try_parse_json("error_details"), "$.errors", "array<variant>")
+    texts = F.transform(F.filter(listed, lambda e: F.schema_of_variant(e) == "STRING"), lambda e: e.cast("string"))
+    exported = F.when(F.col("scrape_type").startswith("export_") & F.col("end_time").isNotNull(),
+                      F.substring("scrape_type", len("export_") + 1, 2**31 - 1))
+    logged = F.struct("id", F.coalesce(texts, F.array().cast("array<string>")).alias("texts"))
+    return logs.groupBy("batch_id").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.when(F.count_if(F.col("end_time").isNull()) == 0, "completed").otherwise("failed").alias("status"),
+        F.array_sort(F.collect_set("scrape_type")).alias("steps"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("total_urls", "successful_scrapes", "failed_scrapes")],
+        F.array_sort(F.collect_set(exported)).alias("exported_to"),
+        F.flatten(F.transform(F.array_sort(F.collect_list(logged)), lambda x: x["texts"])).alias("errors"),
+    )
+
+
+def subject_league_tables(rankings: DataFrame, details: DataFrame) -> DataFrame:
+    """Per batch and subject, the institutions that teach it in league order.
+
+    Subjects come from an institution's latest stored profile. Equal rank and
+    overall score share a position; the next one is skipped accordingly.
+    """
+    latest = details.where(_nonempty("university_url")).groupBy("university_url").agg(F.max_by("subjects_data", "id").alias("_s"))
+    names = F.transform(F.from_json("_s", SUBJECTS), lambda s: ustrip(s["name"]))
+    taught = latest.select("university_url", F.explode(F.array_distinct(names)).alias("subject")).where(_nonempty("subject"))
+    columns = ["university_name", "rank_position", "overall_score"]
+    listed = (
+        rankings.where(_nonempty("university_url")).groupBy("scrape_batch_id", "university_url")
+        .agg(F.min_by(F.struct(*columns), "id").alias("r")).select("scrape_batch_id", "university_url", "r.*")
+    )
+    order = [F.col("rank_position").asc_nulls_last(), F.col("overall_score").desc_nulls_last(), F.col("university_url")]
+    placed = with_position(listed.join(taught, "university_url"), ["scrape_batch_id", "subject"], order, "_pos")
+    level = ["scrape_batch_id", "subject", "rank_position", "overall_score"]
+    best = placed.groupBy(*level).agg(F.min("_pos").cast("int").alias("position")).alias("b")
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"b.{c}")) for c in level]
+    return placed.alias("p").join(best, same).select(
+        "p.scrape_batch_id", "p.subject", "university_url", "university_name", "p.rank_position", "p.overall_score", "position")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +70,45 @@ def score_outliers(df: DataFrame, group_col: str = "scrape_batch_id", threshold:
     j = long.join(stats, on=[group_col, "column"], how="inner")
     z = (F.col("value") - F.col("_mean")) / F.col("_sd")
     return j.where(F.abs(z) > threshold).select(id_col, group_col, "column", "value", z.alias("z"))
+
+
+def _least_squares(sums: list[int], n_columns: int) -> list[float] | None:
+    """Solve the normal equations exactly; None if they have no unique solution."""
+    width = n_columns + 1
+    rows = [[Fraction(v) for v in sums[i : i + width]] for i in range(0, len(sums), width)]
+    for i in range(n_columns):
+        pivot = next((r for r in range(i, n_columns) if rows[r][i]), None)
+        if pivot is None:
+            return None
+        rows[i], rows[pivot] = rows[pivot], rows[i]
+        rows[i] = [v / rows[i][i] for v in rows[i]]
+        for r in range(n_columns):
+            if r != i and rows[r][i]:
+                rows[r] = [a - rows[r][i] * b for a, b in zip(rows[r], rows[i], strict=True)]
+    return [float(r[-1]) for r in rows]
+
+
+def estimated_overall_scores(df: DataFrame) -> DataFrame:
+    """Overall scores of rows without one, estimated from their component scores.
+
+    Each batch has its own least-squares fit over its complete rows. Spark adds
+    up the products of the scores in hundredths, as whole numbers; the few sums
+    per batch are then solved exactly, so an undetermined fit is recognised as
+    one and gives no estimate.
+    """
+    target, *parts = SCORE_COLUMNS
+    cents = [F.lit(1).cast("long"), *[(F.col(c) * 100).cast("long") for c in (*parts, target)]]
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in SCORE_COLUMNS])
+    n = len(parts) + 1
+    products = [F.sum(a * b) for a in cents[:n] for b in cents]
+
+    @F.pandas_udf("array<double>")
+    def solved(sums: pd.Series) -> pd.Series:
+        return pd.Series([_least_squares([int(v) for v in s], n) for s in sums], dtype=object)
+
+    models = df.where(complete).groupBy("scrape_batch_id").agg(F.count("*").alias("training_rows"), F.array(*products).alias("s"))
+    models = models.select(F.col("scrape_batch_id").alias("_batch"), "training_rows", solved("s").alias("w"))
+    open_rows = df.where(F.col(target).isNull()).join(models, F.col("scrape_batch_id").eqNullSafe(F.col("_batch")), "left")
+    value = reduce(lambda a, b: a + b, [F.col(c).cast("double") * F.col("w")[i + 1] for i, c in enumerate(parts)], F.col("w")[0] / 100)
+    bounded = F.when(value.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(100.0), value)))
+    return open_rows.select("id", "scrape_batch_id", bounded.alias("estimate"), F.coalesce("training_rows", F.lit(0)).alias("training_rows"))
