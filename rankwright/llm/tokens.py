@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import fresh_path, store
+from .common import fresh_path, groups, store
 
 #: Encoded pieces of text that a Python process remembers.
 REMEMBERED = 300_000
@@ -141,8 +141,8 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id",
         tokenizer, compress = tokenizer_of(definition), zstandard.ZstdCompressor(level=1).compress
         for texts in batches:
             out: list[bytes] = []
-            for i in range(0, len(texts), 256):
-                out += [compress(ids + end) for ids in tokenizer.encode([t or "" for t in texts.iloc[i : i + 256]])]
+            for part in groups([len(t or "") for t in texts]):
+                out += [compress(ids + end) for ids in tokenizer.encode([t or "" for t in texts.iloc[part]])]
             yield pd.Series(out, dtype=object)
 
     return docs.select(F.col(key).alias("key"), encoded(F.col(text)).alias("ids"))
