@@ -1,10 +1,12 @@
 """Fuzzy repeated passages by collinear chaining.
 
 Documents that share a passage share many of its k-word seeds in the same
-order, even if words were changed in between. Seeds shared with an earlier
-document are chained: a Fenwick tree finds for each match the best chain that
-ends before it in both texts, gaps cost in proportion to their length, and
-the words under each chain are aligned to measure how similar they are.
+order, even if words were changed in between. A document's seeds
+name the earlier documents it may share a passage with. For
+each such pair all common seeds are chained: a Fenwick tree finds for each
+run of equal words the best chain that ends before it in both texts. A chain
+is then cut where the words in between would make its parts too unlike, and
+every part is aligned to measure how similar it is.
 """
 
 from __future__ import annotations
@@ -13,22 +15,25 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import store
 
 SEED_WORDS = 5
-#: One seed is taken from every run of so many: the one with the least hash.
+#: To find pairs, one seed is taken from every run of so many: the one with the least hash.
 WINDOW = 16
+#: A seed names an earlier document if another seed known from one lies within so many words.
+NEAR = 45
 #: Cost of each word between two matches, counted in both texts.
 GAP_COST = 0.1
+#: A seed with more pairs of places in two texts than this is matched by its first places and in order only.
+PLACES = 16
 
 # Result types of the functions that run in Python workers.
 FOUND_SEEDS = "array<struct<seed: long, at: int>>"
-FOUND_CHAINS = "array<struct<a0: int, a1: int, b0: int, b1: int>>"
-CUT_WORDS = "array<binary>"
-ALIGNED = "back int, ahead int, similarity double"
+CANDIDATES = "array<int>"
+FOUND_PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, similarity: double>>"
 
 
 def word_codes(text: str | None) -> np.ndarray:
@@ -38,68 +43,123 @@ def word_codes(text: str | None) -> np.ndarray:
     return np.fromiter(map(code.__getitem__, words), dtype=np.uint32, count=len(words))
 
 
-def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word positions of the chosen seeds. Two texts that share
-    ``SEED_WORDS + WINDOW - 1`` words in a row share a seed there."""
-    n = len(codes) - SEED_WORDS + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+def all_seeds(codes: np.ndarray) -> np.ndarray:
+    """Hashes of every ``SEED_WORDS`` words in a row."""
+    n = max(0, len(codes) - SEED_WORDS + 1)
     h = np.zeros(n, dtype=np.uint64)
     for i in range(SEED_WORDS):
         h = (h ^ codes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         h ^= h >> np.uint64(29)
-    span = min(WINDOW, n)
-    view = np.lib.stride_tricks.sliding_window_view(h, span)
-    at = np.unique(np.concatenate([view[i : i + 65536].argmin(axis=1) + np.arange(i, min(i + 65536, len(view)))
-                                   for i in range(0, len(view), 65536)]))
-    return h[at].view(np.int64), at.astype(np.int32)
+    return h
+
 
+def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and word positions of the chosen seeds. Two texts that share
+    ``SEED_WORDS + WINDOW - 1`` words in a row share a seed there."""
+    h = all_seeds(codes)
+    if not len(h):
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    view = np.lib.stride_tricks.sliding_window_view(h, min(WINDOW, len(h)))
+    at = np.unique(view.argmin(axis=1) + np.arange(len(view)))
+    return h[at].view(np.int64), at.astype(np.int32)
 
-def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Word ranges ``(start, end, start there, end there)`` of the best chains.
 
-    Matches are taken in order of their position; each extends the best chain
-    that ends before it in both texts if that outweighs the gap.
+def near_matches(at: np.ndarray, reach: int) -> np.ndarray:
+    """Which of the sorted places have another one within ``reach`` words."""
+    close = np.diff(at) <= reach
+    return np.append(close, False) | np.insert(close, 0, False)
+
+
+def matches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal seeds in two texts."""
+    x, y = all_seeds(a), all_seeds(b)
+    order = np.argsort(y, kind="stable")
+    ranked = y[order]
+    first = np.searchsorted(ranked, x, side="left")
+    count = np.searchsorted(ranked, x, side="right") - first
+    here = np.flatnonzero(count)
+    if not len(here):
+        return here, here
+    first, count = first[here], count[here]
+    _, group, uses = np.unique(first, return_inverse=True, return_counts=True)
+    by_seed = np.argsort(group, kind="stable")
+    nth = np.empty(len(here), np.int64)
+    nth[by_seed] = np.arange(len(here)) - np.repeat(np.cumsum(uses) - uses, uses)
+    many = uses[group] * count > PLACES
+    # Every place with the first one there, and the first place here with every one there.
+    full = np.where(many & (nth > 0), 1, count)
+    i = np.repeat(here, full)
+    j = order[np.repeat(first, full) + np.arange(len(i)) - np.repeat(np.cumsum(full) - full, full)]
+    same = many & (nth > 0) & (nth < count)  # and the n-th place with the n-th
+    return np.concatenate([i, here[same]]), np.concatenate([j, order[first[same] + nth[same]]])
+
+
+def blocks(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of equal words ``(start, start there, words)``, in order of their start."""
+    shift = here - there
+    order = np.lexsort((here, shift))
+    x, s = here[order], shift[order]
+    new = np.flatnonzero(np.insert((np.diff(x) != 1) | (np.diff(s) != 0), 0, True))
+    last = np.append(new[1:], len(x)) - 1
+    size = x[last] - x[new] + SEED_WORDS
+    # Long runs are cut, so that a chain can leave one halfway.
+    pieces = np.maximum(1, size // (2 * SEED_WORDS))
+    run = np.repeat(np.arange(len(new)), pieces)
+    k = np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin, end = k * size[run] // pieces[run], (k + 1) * size[run] // pieces[run]
+    at, to, size = x[new][run] + begin, (x[new] - s[new])[run] + begin, end - begin
+    order = np.lexsort((-to, at))
+    return at[order], to[order], size[order]
+
+
+def chains(at: np.ndarray, to: np.ndarray, size: np.ndarray) -> list[list[int]]:
+    """Chains of blocks, each block in one of them, best chains first.
+
+    Blocks are taken in order of their start; each extends the best chain that
+    ends before it in both texts if that outweighs the gap. Neighbours may
+    overlap by less than a seed.
     """
-    order = np.lexsort((-there, here))
-    x, y = here[order].tolist(), there[order].tolist()
-    rank = {v: i + 1 for i, v in enumerate(sorted(set(y)))}
+    size = np.maximum(1, size - SEED_WORDS + 1)
+    x, y, n = at.tolist(), to.tolist(), size.tolist()
+    ends = sorted({b + k for b, k in zip(y, n, strict=True)})
+    rank = {v: i + 1 for i, v in enumerate(ends)}
+    before = np.searchsorted(ends, to, side="right").tolist()
     tree: list[tuple[float, int]] = [(0.0, -1)] * (len(rank) + 1)
-    total, start, size, held = [0.0] * len(x), list(range(len(x))), [1] * len(x), []
-    previous = None
-
-    def enter(i: int) -> None:
-        value, r = (total[i] + GAP_COST * (x[i] + y[i]), i), rank[y[i]]
-        while r < len(tree):
-            if tree[r][1] < 0 or value > tree[r]:
-                tree[r] = value
-            r += r & -r
-
+    total, previous = [0.0] * len(x), [-1] * len(x)
+    by_end, done = np.argsort(at + size, kind="stable").tolist(), 0
     for i, (a, b) in enumerate(zip(x, y, strict=True)):
-        if a != previous:  # matches at one position never follow each other
-            for j in held:
-                enter(j)
-            held, previous = [], a
-        best, r = (0.0, -1), rank[b] - 1
+        while x[by_end[done]] + n[by_end[done]] <= a:  # ends before this block starts
+            j = by_end[done]
+            value, r = (total[j] + GAP_COST * (x[j] + y[j] + 2 * n[j]), j), rank[y[j] + n[j]]
+            while r < len(tree):
+                if tree[r][1] < 0 or value > tree[r]:
+                    tree[r] = value
+                r += r & -r
+            done += 1
+        best, r = (0.0, -1), before[i]
         while r > 0:
             if tree[r][1] >= 0 and (best[1] < 0 or tree[r] > best):
                 best = tree[r]
             r -= r & -r
         gain = best[0] - GAP_COST * (a + b) if best[1] >= 0 else 0.0
-        total[i] = SEED_WORDS + max(0.0, gain)
+        total[i] = n[i] + max(0.0, gain)
         if gain > 0:
-            start[i], size[i] = start[best[1]], size[best[1]] + 1
-        held.append(i)
-    ends: dict[int, int] = {}
-    for i, s in enumerate(start):
-        if s not in ends or total[i] > total[ends[s]]:
-            ends[s] = i
-    return [(x[s], x[e] + SEED_WORDS, y[s], y[e] + SEED_WORDS) for s, e in ends.items() if size[e] > 1]
-
-
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of words in a longest common subsequence, found with one long
-    integer whose bits stand for the words of ``a``."""
+            previous[i] = best[1]
+    used, out = [False] * len(x), []
+    for i in sorted(range(len(x)), key=lambda i: -total[i]):
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(i)
+            i = previous[i]
+        if chain:
+            out.append(chain[::-1])
+    return out
+
+
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of a longest common subsequence, found with one long integer
+    whose bits stand for the words of ``a``."""
     where: dict[int, int] = {}
     for i, w in enumerate(a.tolist()):
         where[w] = where.get(w, 0) | 1 << i
@@ -107,29 +167,44 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     row = full
     for w in b.tolist():
         hit = row & where.get(w, 0)
-        row = (row + hit | row - hit) & full
-    common = len(a) - row.bit_count()
-    return 2 * common / max(1, len(a) + len(b))
+        if hit:
+            row = (row + hit | row - hit) & full
+    return len(a) - row.bit_count()
 
 
-def found_seeds(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"seed": s, "at": p} for s, p in zip(*(v.tolist() for v in seeds(word_codes(t))), strict=True)] for t in texts])
-
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of words in a longest common subsequence."""
+    return 2 * common_words(a, b) / max(1, len(a) + len(b))
 
-def found_chains(matches: pd.Series) -> pd.Series:
-    out = []
-    for m in matches:
-        here, there = (np.array([r[k] for r in m], dtype=np.int64) for k in ("at", "there"))
-        out.append([dict(zip(("a0", "a1", "b0", "b1"), c, strict=True)) for c in chains(here, there)])
-    return pd.Series(out)
 
+def parts(begin: np.ndarray, end: np.ndarray, inside: np.ndarray, gap: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+    """Cuts a chain into ranges of blocks (first, last) that are similar enough.
 
-def cut_words(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-    out = []
-    for t, spans in zip(texts, ranges, strict=True):
-        codes = word_codes(t)
-        out.append([codes[s["start"] : s["end"]].tobytes() for s in spans])
-    return pd.Series(out)
+    ``inside`` and ``gap`` say by how much each block, and the words before it,
+    raise or lower a range; a range is similar enough if they add up to 0 or
+    more. The longest one is taken first, without ends that only lower it, then
+    those on both sides of it.
+    """
+    out, todo = [], [(0, len(begin))]
+    after = np.cumsum(inside + gap)
+    before = after - inside
+    while todo:
+        lo, hi = todo.pop()
+        if lo >= hi:
+            continue
+        # The farthest end that keeps a range from each start similar enough.
+        best_after = np.maximum.accumulate(after[lo:hi][::-1])[::-1]
+        far = lo + np.searchsorted(-best_after, -(before[lo:hi] - 1e-9), side="right") - 1
+        first = lo + int(np.argmax(end[far] - begin[lo:hi]))
+        last = int(far[first - lo])
+        enough = np.flatnonzero(end[first : last + 1] - begin[first] >= least_words)
+        if len(enough):
+            last = first + int(enough[np.argmax(after[first + enough])])
+            enough = np.flatnonzero(end[last] - begin[first : last + 1] >= least_words)
+            first += int(enough[np.argmin(before[first + enough])])
+        out.append((first, last))
+        todo += [(lo, first), (last + 1, hi)]
+    return out
 
 
 def reach(same: np.ndarray) -> int:
@@ -138,26 +213,53 @@ def reach(same: np.ndarray) -> int:
     return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
 
 
-def aligned(a: pd.Series, b: pd.Series, lead: pd.Series, in_a: pd.Series, in_b: pd.Series) -> pd.DataFrame:
-    """Alignment of two word ranges whose chains lie ``lead`` words inside and
-    cover ``in_a`` and ``in_b`` words: how far both ends reach, and how similar
-    the words in between are."""
-    out = []
-    for x, y, n, la, lb in zip(a, b, lead, in_a, in_b, strict=True):
-        x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-        back = reach((x[:n] == y[:n])[::-1])
-        after_x, after_y = x[n + la :], y[n + lb :]
-        shared = min(len(after_x), len(after_y))
-        ahead = reach(after_x[:shared] == after_y[:shared])
-        out.append((back, ahead, similarity(x[n - back : n + la + ahead], y[n - back : n + lb + ahead])))
-    return pd.DataFrame(out, columns=["back", "ahead", "similarity"])
-
-
-def words_under(ranges: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(doc, start, end, words)`` for distinct ranges ``(doc, start, end)``."""
-    per_doc = ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    cut = texts.join(per_doc, "doc").select("doc", "ranges", F.pandas_udf(cut_words, CUT_WORDS)("text", "ranges").alias("words"))
-    return cut.select("doc", F.explode(F.arrays_zip("ranges", "words")).alias("r")).select("doc", "r.ranges.*", "r.words")
+def shared_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages of ``a`` that ``b`` has too: ``(start, end, start there, end there, similarity)``."""
+    here, there = matches(a, b)
+    if not len(here):
+        return []
+    at, to, size = blocks(here, there)
+    found = []
+    for chain in chains(at, to, size):
+        x, y, n = at[chain], to[chain], size[chain]
+        over = np.zeros(len(chain), np.int64)
+        over[1:] = np.maximum(0, np.maximum((x + n)[:-1] - x[1:], (y + n)[:-1] - y[1:]))
+        x, y, n = x + over, y + over, n - over
+        in_a, in_b = np.append(0, x[1:] - (x + n)[:-1]), np.append(0, y[1:] - (y + n)[:-1])
+        gap = -least_similarity * (in_a + in_b)
+        for k in np.flatnonzero((in_a > 0) & (in_b > 0)):
+            gap[k] += 2 * common_words(a[x[k] - in_a[k] : x[k]], b[y[k] - in_b[k] : y[k]])
+        for first, last in parts(x, x + n, 2 * n * (1 - least_similarity), gap, least_words):
+            a0, a1, b0, b1 = (int(v) for v in (x[first], x[last] + n[last], y[first], y[last] + n[last]))
+            back, ahead = min(a0, b0, least_words), min(len(a) - a1, len(b) - b1, least_words)
+            back = reach((a[a0 - back : a0] == b[b0 - back : b0])[::-1])
+            ahead = reach(a[a1 : a1 + ahead] == b[b1 : b1 + ahead])
+            for p, q in dict.fromkeys(((back, ahead), (back, 0), (0, ahead), (0, 0))):  # the words around it may make it too unlike
+                if a1 - a0 + p + q < least_words:
+                    continue
+                alike = similarity(a[a0 - p : a1 + q], b[b0 - p : b1 + q])
+                if alike >= least_similarity:
+                    found.append((a0 - p, a1 + q, b0 - p, b1 + q, alike))
+                    break
+    out: list[tuple[int, int, int, int, float]] = []
+    for p in sorted(found, key=lambda p: (p[0] - p[1], -p[4], p)):  # one place there is enough
+        if not any(q[0] <= p[0] and p[1] <= q[1] for q in out):
+            out.append(p)
+    return out
+
+
+def coded(texts: pd.Series) -> pd.Series:
+    return pd.Series([word_codes(t).tobytes() for t in texts])
+
+
+def found_seeds(words: pd.Series) -> pd.Series:
+    return pd.Series([[{"seed": s, "at": p} for s, p in zip(*(v.tolist() for v in seeds(np.frombuffer(w, np.uint32))), strict=True)]
+                      for w in words])
+
+
+def candidates(at: pd.Series) -> pd.Series:
+    """Of one document's matches with earlier ones: those with another nearby."""
+    return pd.Series([np.flatnonzero(near_matches(np.asarray(v), NEAR)) for v in at])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity: float = 0.8,
@@ -166,11 +268,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
     and ``end`` (word positions, end excluded), the earlier document as
     ``source`` with its positions, and their ``similarity``.
 
-    Every seed refers to the first document that has it, so a passage shared
-    by many documents gives one row for each of them, not one per pair. Equal
-    texts are compared once: each copy is one row over its whole length, and
-    the passages of its text are listed with the first copy. Null keys and
-    texts are left out; of rows that share a key each text counts.
+    A document is compared with the first document that has one of its seeds,
+    so a passage shared by many documents gives one row for
+    each of them, not one per pair. Equal texts are compared once: each
+    copy is one row over its whole length, and the passages of its text are
+    listed with the first copy. Null keys and texts are left out; of rows that
+    share a key each text counts.
     """
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).alias("doc"), F.col(text).alias("text"), F.xxhash64(text, F.crc32(text)).alias("same"))
@@ -178,38 +281,33 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
     copies = store(
         texts.select("doc", "same", F.size(F.array_remove(F.split("text", r"\s+"), "")).alias("end"))
         .join(copied, "same").where("doc > source").select("doc", "end", "source"), "copies")
-    own = store(texts.join(copies, "doc", "left_anti").select("doc", "text"), "distinct-texts")
+    own = store(texts.join(copies, "doc", "left_anti").select("doc", F.pandas_udf(coded, "binary")("text").alias("words")), "distinct-texts")
 
-    seed = store(own.select("doc", F.explode(F.pandas_udf(found_seeds, FOUND_SEEDS)("text")).alias("s")).select("doc", "s.*"), "seeds")
+    seed = store(own.select("doc", F.explode(F.pandas_udf(found_seeds, FOUND_SEEDS)("words")).alias("s")).select("doc", "s.*"), "seeds")
     # Stored before the join, so that Spark can split the rows of a very common seed there.
-    leader = store(seed.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("lead"), F.count("*").alias("n")).where("n > 1"),
+    leader = store(seed.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("lead"), F.max("doc").alias("last")).where("last > lead.doc"),
                    "first-seeds")
-    matches = seed.join(leader, "seed").where(F.col("doc") > F.col("lead.doc")).select(
-        "doc", F.col("lead.doc").alias("source"), F.struct("at", F.col("lead.at").alias("there")).alias("m"))
-    chained = matches.groupBy("doc", "source").agg(F.collect_list("m").alias("m")).where(F.size("m") > 1)
-    # A chain begins and ends with a seed; up to a window of shared words may lie beyond either.
-    lead = F.least(F.lit(WINDOW), "c.a0", "c.b0")
-    chain = store(
-        chained.select("doc", "source", F.explode(F.pandas_udf(found_chains, FOUND_CHAINS)("m")).alias("c"))
-        .select("doc", "source", lead.alias("lead"), (F.col("c.a1") - F.col("c.a0")).alias("in_a"), (F.col("c.b1") - F.col("c.b0")).alias("in_b"),
-                (F.col("c.a0") - lead).alias("a0"), (F.col("c.a1") + WINDOW).alias("a1"),
-                (F.col("c.b0") - lead).alias("b0"), (F.col("c.b1") + WINDOW).alias("b1"))
-        .where(F.least("in_a", "in_b") + 2 * WINDOW >= least_words), "chains")
-    ranges = chain.select("doc", F.col("a0").alias("start"), F.col("a1").alias("end")).union(chain.select("source", "b0", "b1"))
-    words = store(words_under(ranges, own), "chain-words")
-    both = (
-        chain.join(words.toDF("doc", "a0", "a1", "wa"), ["doc", "a0", "a1"])
-        .join(words.toDF("source", "b0", "b1", "wb"), ["source", "b0", "b1"])
-        .withColumn("r", F.pandas_udf(aligned, ALIGNED)("wa", "wb", "lead", "in_a", "in_b"))
+    first = (
+        seed.join(leader, "seed").where(F.col("doc") > F.col("lead.doc"))
+        .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", F.col("lead.doc").alias("source")))).alias("m"))
     )
-    begin, there = F.col("a0") + F.col("lead") - F.col("r.back"), F.col("b0") + F.col("lead") - F.col("r.back")
-    length = F.col("r.back") + F.col("r.ahead")
-    passages = both.select(
-        "doc", begin.alias("start"), (begin + F.col("in_a") + length).alias("end"), "source",
-        there.alias("source_start"), (there + F.col("in_b") + length).alias("source_end"), F.col("r.similarity").alias("similarity"))
-    whole = copies.select("doc", F.lit(0).alias("start"), "end", "source", F.lit(0).alias("source_start"),
-                          F.col("end").alias("source_end"), F.lit(1.0).alias("similarity"))
-    return (
-        passages.union(whole).where((F.col("end") - F.col("start") >= least_words) & (F.col("similarity") >= least_similarity))
-        .withColumnRenamed("doc", key)
+    near = F.pandas_udf(candidates, CANDIDATES)("m.at")
+    pairs = store(first.withColumn("near", near).select(
+        "doc", F.explode(F.array_distinct(F.transform("near", lambda i: F.get("m.source", i)))).alias("source")), "pairs")
+
+    def found(a: pd.Series, b: pd.Series) -> pd.Series:
+        names = ("start", "end", "source_start", "source_end", "similarity")
+        return pd.Series([[dict(zip(names, p, strict=True)) for p in shared_passages(
+            np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), least_words, least_similarity)] for x, y in zip(a, b, strict=True)])
+
+    passages = (
+        pairs.join(own, "doc").join(own.toDF("source", "there"), "source")
+        .select("doc", "source", F.explode(F.pandas_udf(found, FOUND_PASSAGES)("words", "there")).alias("p"))
+        .select("doc", "p.start", "p.end", "source", "p.source_start", "p.source_end", "p.similarity")
     )
+    # Of sources with the same passage, or a part of it, one row is enough.
+    wider = Window.partitionBy("doc").orderBy("start", F.desc("end"), "source").rowsBetween(Window.unboundedPreceding, -1)
+    passages = passages.withColumn("known", F.max("end").over(wider)).where("known is null or end > known").drop("known")
+    whole = copies.where(F.col("end") >= least_words).select(
+        "doc", F.lit(0).alias("start"), "end", "source", F.lit(0).alias("source_start"), F.col("end").alias("source_end"), F.lit(1.0).alias("similarity"))
+    return passages.union(whole).withColumnRenamed("doc", key)

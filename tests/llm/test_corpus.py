@@ -173,6 +173,13 @@ def test_passages_are_found_despite_changes(spark):
     assert passages.similarity(a, b) == pytest.approx(2 * 3 / 9)
 
 
+@pytest.mark.parametrize("between", [50, 110, 250, 500])
+def test_copied_passages_around_other_words_are_both_found(spark, between):
+    head, foot = prose(1, 100, 10**6), prose(2, 100, 10**6)
+    rows = passages.repeated_passages(documents(spark, [f"{head} {prose(s, between, 10**6)} {foot}" for s in (3, 4)])).collect()
+    assert sorted((r["start"], r["end"], r["similarity"]) for r in rows) == [(0, 100, 1.0), (100 + between, 200 + between, 1.0)]
+
+
 def test_trees_keep_their_constraints_and_statistics():
     draw = np.random.default_rng(0)
     x = draw.random((600, 2))
