@@ -1,8 +1,8 @@
 """Fuzzy repeated passages by collinear chaining.
 
 Documents that share a passage share many of its k-word seeds in the same
-order, even if words were changed in between. A document's seeds
-name the earlier documents it may share a passage with. For
+order, even if words were changed in between. A document's seeds, and longer
+runs of them, name the earlier documents it may share a passage with. For
 each such pair all common seeds are chained: a Fenwick tree finds for each
 run of equal words the best chain that ends before it in both texts. A chain
 is then cut where the words in between would make its parts too unlike, and
@@ -23,6 +23,8 @@ from .common import store
 SEED_WORDS = 5
 #: To find pairs, one seed is taken from every run of so many: the one with the least hash.
 WINDOW = 16
+#: Lengths in words of the runs of seeds that also name an earlier document.
+RUN_WORDS = (12, 24, 42)
 #: A seed names an earlier document if another seed known from one lies within so many words.
 NEAR = 45
 #: Cost of each word between two matches, counted in both texts.
@@ -32,7 +34,7 @@ PLACES = 16
 
 # Result types of the functions that run in Python workers.
 FOUND_SEEDS = "array<struct<seed: long, at: int>>"
-CANDIDATES = "array<int>"
+CANDIDATES = "near array<int>, runs array<long>"
 FOUND_PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, similarity: double>>"
 
 
@@ -70,6 +72,24 @@ def near_matches(at: np.ndarray, reach: int) -> np.ndarray:
     return np.append(close, False) | np.insert(close, 0, False)
 
 
+def seed_runs(seed: np.ndarray, at: np.ndarray, source: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of neighbouring seeds that no single earlier document
+    is known to have: its seeds were first seen in several, or apart."""
+    n, out = len(at), []
+    odd = np.uint64(0xD1342543DE82EF95)
+    power = np.cumprod(np.full(n, odd))
+    undo = np.cumprod(np.full(n, np.uint64(pow(int(odd), -1, 1 << 64))))
+    total = np.insert(np.cumsum(seed.view(np.uint64) * power), 0, np.uint64(0))
+    breaks = np.insert(np.cumsum(np.diff(at) > WINDOW), 0, 0)
+    moves = np.insert(np.cumsum((np.diff(source) != 0) | (np.diff(at - there) != 0)), 0, 0)
+    for words in RUN_WORDS:
+        last = np.searchsorted(at, at + words - SEED_WORDS, side="right") - 1
+        full = at[last] + SEED_WORDS > at + words - WINDOW
+        take = np.flatnonzero(full & (breaks[last] == breaks) & (moves[last] != moves))
+        out.append((total[last[take] + 1] - total[take]) * undo[take] ^ np.uint64(words))
+    return np.unique(np.concatenate(out)).view(np.int64)
+
+
 def matches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of equal seeds in two texts."""
     x, y = all_seeds(a), all_seeds(b)
@@ -257,9 +277,14 @@ def found_seeds(words: pd.Series) -> pd.Series:
                       for w in words])
 
 
-def candidates(at: pd.Series) -> pd.Series:
-    """Of one document's matches with earlier ones: those with another nearby."""
-    return pd.Series([np.flatnonzero(near_matches(np.asarray(v), NEAR)) for v in at])
+def candidates(seed: pd.Series, at: pd.Series, source: pd.Series, there: pd.Series) -> pd.DataFrame:
+    """Of one document's matches with earlier ones: those with another nearby, and the runs they form."""
+    out = []
+    for row in zip(seed, at, source, there, strict=True):
+        s, p, who, to = (np.asarray(v, dtype=np.int64) for v in row)
+        near = np.flatnonzero(near_matches(p, NEAR))
+        out.append((near, seed_runs(s[near], p[near], who[near], to[near])))
+    return pd.DataFrame(out, columns=["near", "runs"])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity: float = 0.8,
@@ -268,8 +293,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
     and ``end`` (word positions, end excluded), the earlier document as
     ``source`` with its positions, and their ``similarity``.
 
-    A document is compared with the first document that has one of its seeds,
-    so a passage shared by many documents gives one row for
+    A document is compared with the first document that has one of its seeds
+    or runs of seeds, so a passage shared by many documents gives one row for
     each of them, not one per pair. Equal texts are compared once: each
     copy is one row over its whole length, and the passages of its text are
     listed with the first copy. Null keys and texts are left out; of rows that
@@ -289,11 +314,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
                    "first-seeds")
     first = (
         seed.join(leader, "seed").where(F.col("doc") > F.col("lead.doc"))
-        .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", F.col("lead.doc").alias("source")))).alias("m"))
+        .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "seed", F.col("lead.at").alias("there"), F.col("lead.doc").alias("source")))).alias("m"))
     )
-    near = F.pandas_udf(candidates, CANDIDATES)("m.at")
-    pairs = store(first.withColumn("near", near).select(
-        "doc", F.explode(F.array_distinct(F.transform("near", lambda i: F.get("m.source", i)))).alias("source")), "pairs")
+    named = store(
+        first.withColumn("c", F.pandas_udf(candidates, CANDIDATES)("m.seed", "m.at", F.transform("m.source", lambda d: F.xxhash64(d)), "m.there"))
+        .select("doc", F.array_distinct(F.transform("c.near", lambda i: F.get("m.source", i))).alias("sources"), "c.runs"), "named")
+    runs = named.select("doc", F.explode("runs").alias("run"))
+    first_run = runs.groupBy("run").agg(F.min("doc").alias("source"), F.max("doc").alias("last")).where("last > source")
+    pairs = store(
+        named.select("doc", F.explode("sources").alias("source"))
+        .union(runs.join(first_run, "run").where("doc > source").select("doc", "source")).distinct(), "pairs")
 
     def found(a: pd.Series, b: pd.Series) -> pd.Series:
         names = ("start", "end", "source_start", "source_end", "similarity")

@@ -180,6 +180,15 @@ def test_copied_passages_around_other_words_are_both_found(spark, between):
     assert sorted((r["start"], r["end"], r["similarity"]) for r in rows) == [(0, 100, 1.0), (100 + between, 200 + between, 1.0)]
 
 
+def test_passages_made_of_known_parts_are_found(spark):
+    parts = [prose(s, 20, 10**6) for s in (1, 2, 3)]
+    joints = [" ".join(" ".join(parts[i : i + 2]).split()[10:30]) for i in (0, 1)]  # known too, so no seed is new
+    known = [f"{prose(s, 80, 10**6)} {p} {prose(s + 50, 80, 10**6)}" for s, p in enumerate([*parts, *joints], 10)]
+    later = [f"{prose(s, 80, 10**6)} {' '.join(parts)} {prose(s + 50, 80, 10**6)}" for s in (30, 31)]
+    rows = passages.repeated_passages(documents(spark, known + later)).collect()
+    assert [(r["doc_id"], r["source"], r["start"], r["end"]) for r in rows] == [(6, 5, 80, 140)]
+
+
 def test_trees_keep_their_constraints_and_statistics():
     draw = np.random.default_rng(0)
     x = draw.random((600, 2))
