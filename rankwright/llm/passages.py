@@ -22,7 +22,7 @@ from .common import store
 
 SEED_WORDS = 5
 #: To find pairs, one seed is taken from every run of so many: the one with the least hash.
-WINDOW = 16
+WINDOW = 4
 #: Lengths in words of the runs of seeds that also name an earlier document.
 RUN_WORDS = (12, 24, 42)
 #: A seed names an earlier document if another seed known from one lies within so many words.

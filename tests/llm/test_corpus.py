@@ -189,6 +189,17 @@ def test_passages_made_of_known_parts_are_found(spark):
     assert [(r["doc_id"], r["source"], r["start"], r["end"]) for r in rows] == [(6, 5, 80, 140)]
 
 
+def test_short_passages_with_every_tenth_word_changed_are_found(spark):
+    texts = []
+    for s in range(100):
+        words = 50 + s % 11
+        passage = prose(s, words, 10**6)
+        texts += [f"{prose(s + 1000 * k, 70, 10**6)} {p} {prose(s + 1000 * k + 500, 70, 10**6)}"
+                  for k, p in enumerate((passage, changed(passage, *range(5, words, 10))), 1)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["source"]) for r in rows} == {(i + 1, i) for i in range(0, 200, 2)}
+
+
 def test_trees_keep_their_constraints_and_statistics():
     draw = np.random.default_rng(0)
     x = draw.random((600, 2))
