@@ -115,6 +115,9 @@ RENDERED_CHART_PATTERNS = [
 SECTIONS = "div.rankings-section, div.css-ejuz3m > div:nth-child(1)"
 ITEMS = "div.css-11m5q9m, div.css-1dvz8m0"
 LOOSE_SPANS = "span.barlabel-text, span.barlabel-score"
+# Labels whose score is the first later sibling with "score" or "value" in its class.
+LOOSE_LABELS = "span.barlabel-text, td.ranking-label, div.ranking-name"
+LOOSE_VALUES = "[class*='score'], [class*='value']"
 LOOSE_ROWS = "div.css-11m5q9m, div.css-1dvz8m0, div[role='row']"
 ADJACENT_CONTAINERS = ["div[data-testid='keyStats']", "div.css-ejuz3m", "div.css-1heidyz"]
 WRAPPER = "div[data-testid*='profiles-section-wrapper']"
@@ -189,7 +192,8 @@ PARTS = {
         ),
     },
     "loose": lambda: {
-        "spans": All(LOOSE_SPANS, text=Glued(), classes=Classes()),
+        "spans": All(LOOSE_SPANS, order=Order(), text=Glued(), classes=Classes()),
+        "loose_pairs": All(LOOSE_LABELS, text=Text(), value=NextSibling(LOOSE_VALUES, order=Order(), text=Text())),
         "loose_rows": All(LOOSE_ROWS, order=Order(), lines=Lines()),
         "label_rows": All("tr", order=Order(), labels=Count("td.ranking-label"), lines=Lines()),
     },
@@ -423,7 +427,10 @@ def free_text_entries() -> Column:
 
 
 def loose_entries() -> Column:
-    """Page-wide last resort: ``label=value`` spans, then labelled rows."""
+    """Page-wide last resort: ``label=value`` spans, labels with a score beside them, then labelled rows."""
+    pairs = F.filter(F.coalesce(F.col("loose_pairs"), F.array()),
+                     lambda p: _nonempty(p["text"]) & ~p["text"].contains("=") & _nonempty(p["value"]["text"]))
+    paired = F.transform(pairs, lambda p: p["value"]["order"])
 
     def span(sp):
         text = sp["text"]
@@ -434,7 +441,7 @@ def loose_entries() -> Column:
         bare_key = F.when(is_score, F.lit("overall_score")).otherwise(F.lit("rank_rank"))
         return (
             F.when(text.contains("="), _entry(F.concat(metric_key(label), suffix), value))
-            .when(text.rlike(r"^[0-9.]+$"), _entry(bare_key, text))
+            .when(text.rlike(r"^[0-9.]+$") & ~F.array_contains(paired, sp["order"]), _entry(bare_key, text))
         )
 
     spans = F.filter(F.transform(F.coalesce(F.col("spans"), F.array()), span), lambda e: e.isNotNull())
@@ -445,7 +452,8 @@ def loose_entries() -> Column:
     )
     rows = F.array_sort(rows, lambda a, b: a["order"] - b["order"])
     picked = _classified(rows, keep=lambda l, v: F.lower(l).contains("rank") | v.rlike(r"^[0-9]+(?:st|nd|rd|th)"))
-    return F.concat(spans, picked)
+    scores = F.transform(pairs, lambda p: _entry(F.concat(metric_key(p["text"]), F.lit("_score")), p["value"]["text"]))
+    return F.concat(spans, scores, picked)
 
 
 def adjacent_entries() -> Column:

@@ -189,3 +189,13 @@ def test_success_preview_picks_pages_before_extraction(spark, odd):
 
     full = reports.success_preview(profile.detail_records(read_table(spark, odd, "profile_pages")))
     assert [tuple(r) for r in entrypoints.success_preview(spark, odd).collect()] == [tuple(r) for r in full.collect()]
+
+
+def test_loose_scores_are_filed_under_the_label_beside_them(spark):
+    html = "".join(
+        f"<div><span class='barlabel-text'>{label}</span><i>of 100</i><span class='barlabel-score'>{score}</span></div>"
+        for label, score in (("Teaching", "71.5"), ("Research Quality", "80"), ("Industry", "64.2"))
+    ) + "<span class='barlabel-score score'>77</span>"
+    rows = profile.loose_metrics(pages(spark, [html])).collect()
+    assert {(r["metric"], r["value"]) for r in rows} == {
+        ("teaching_score", "71.5"), ("research_quality_score", "80"), ("industry_score", "64.2"), ("overall_score", "77")}
