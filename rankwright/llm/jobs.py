@@ -8,14 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
+from ..sources.tables import fresh_path, read_table
 from . import (
-    decontamination, language_id, line_dedup, mixing, passages, quality_factors, quality_trees, simhash, tokens,
+    alignment, decontamination, importance, language_id, line_dedup, mixing, passages, quality_factors, quality_trees,
+    sharding, simhash, tokens,
 )
 
 #: Label classes as mixing domains, and the share of tokens that each is to have.
 DOMAIN_WEIGHTS = {"good": 0.96, "low": 0.03, "toxic": 0.01}
 END_ID = 2
+SHARDS = 40
 
 
 def language_model(docs: DataFrame) -> language_id.LanguageModel:
@@ -60,12 +62,17 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
                                  DOMAIN_WEIGHTS, keep="good")
 
 
-def tokenizer_definition() -> str:
-    """The byte-level BPE definition in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+def tokenizer_file(name: str) -> bytes:
+    """A file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
+def tokenizer_definition() -> str:
+    """The byte-level BPE definition."""
+    return tokenizer_file("byte_bpe_50k.json").decode()
+
+
 def token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Token folder of all documents, described as read back."""
     return tokens.token_digests(read_table(spark, folder, "documents"), tokenizer_definition(), END_ID)
@@ -94,3 +101,26 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document already has."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for a corpus that reads like the benchmark, and the tenth that is drawn."""
+    return importance.importance(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into shards of equal weight and describe what the
+    files hold, with the shard that each document would have if there were one more."""
+    docs, path = read_table(spark, folder, "documents"), fresh_path(spark, "shards")
+    sharding.write_shards(docs, path, [1] * SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return sharding.read_shards(spark, path, docs.schema).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot",
+        sharding.shard_of(sharding.record_key("doc_id", "text"), [1] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return alignment.align_documents(read_table(spark, folder, "documents"), tokenizer_definition(),
+                                     tokenizer_file("piece_bpe_32k.model"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .common import fresh_path, groups, store
 
 #: Encoded pieces of text that a Python process remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: How the vocabulary of byte-level BPE writes a space.
 SPACE = "\u0120"
 #: Lengths of the four values that a control byte describes.
@@ -37,14 +37,15 @@ class CachedTokenizer:
 
     Byte-level BPE never merges across a single space that has a
     non-white-space character beside it, so the text may be cut before such
-    spaces and each piece encoded alone.
+    spaces and each piece encoded alone. A special token written out in a text
+    becomes that token, or with ``specials_as_text`` ordinary text.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, specials_as_text: bool = False) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = specials_as_text
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
@@ -75,6 +76,10 @@ class CachedTokenizer:
             raw, cuts = ids.tobytes(), [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
             self.later.update(zip(part, [raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
 
+    def forget(self) -> None:
+        """Free the remembered pieces."""
+        self.first, self.later = {}, {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [t.split(" ") if not re.search(r"\s \s", t) else re.split(r"(?<=\S) (?=\S)", t) for t in texts]
@@ -139,11 +144,14 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id",
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer, compress = tokenizer_of(definition), zstandard.ZstdCompressor(level=1).compress
-        for texts in batches:
-            out: list[bytes] = []
-            for part in groups([len(t or "") for t in texts]):
-                out += [compress(ids + end) for ids in tokenizer.encode([t or "" for t in texts.iloc[part]])]
-            yield pd.Series(out, dtype=object)
+        try:
+            for texts in batches:
+                out: list[bytes] = []
+                for part in groups([len(t or "") for t in texts]):
+                    out += [compress(ids + end) for ids in tokenizer.encode([t or "" for t in texts.iloc[part]])]
+                yield pd.Series(out, dtype=object)
+        finally:  # an idle worker process may live on for long
+            tokenizer.forget()
 
     return docs.select(F.col(key).alias("key"), encoded(F.col(text)).alias("ids"))
 
