@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .operators import checks, history, joins, league, prepare, profile, reports, scores
-from .plans import jobs
+from .operators import checks, history, institutions, joins, league, prepare, profile, reports, scores, templates, tiers, versions
+from .plans import jobs, resumable
 from .functions.stamps import new_batch_id
 from .schemas import SCORE_COLUMNS
 from .sources import pages, sinks, snapshots, warehouse
@@ -364,7 +364,7 @@ def success_preview(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     chosen before extraction (a top-k over the scan) and only they are
     parsed."""
     pages = _t(spark, root, "profile_pages")
-    first = pages.where(F.col("html").isNotNull()).orderBy("page_id").limit(n)
+    first = pages.where(F.col("html") != "").orderBy("page_id").limit(n)
     return reports.success_preview(profile.detail_records(first, spread_input=False), n)
 
 
@@ -473,16 +473,17 @@ def details_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combined_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the newest edition's league table and all profiles under one batch
+    id; ``batch_ok`` tells whether both loads succeeded."""
     lp, p = _t(spark, root, "league_pages"), _t(spark, root, "profile_pages")
     stored_r, stored_d = _t(spark, root, "stored_rankings"), _t(spark, root, "stored_details")
     when = _newest(p, "captured_at")
     batch = new_batch_id("full_pipeline", when)
     out = fresh_path(spark, "combined")
     results = []
-    # Extracted once: numbering the new rows samples and then reads its input.
-    recs = materialize(league.ranking_records_with_errors(lp).where(F.col("error").isNull()).select(
-        "rank", "name", "country", "university_url", *SCORE_COLUMNS,
-        F.col("page_id").alias("path"), F.col("row_pos").alias("pos")))
+    # Extracted once: choosing the edition and numbering the new rows both read them again.
+    extracted = materialize(league.ranking_records_with_errors(lp))
+    recs = jobs.rows_for_load(league.newest_edition(extracted, lp))
     for table, load in [
         ("university_rankings", lambda: warehouse.rankings_load(recs, stored_r, f"{out}/rankings", batch, when)),
         ("university_details", lambda: warehouse.details_load(jobs.details_rows_for_load(p, batch, when), stored_d,
@@ -554,3 +555,57 @@ def daily_run_stats(spark: SparkSession, root: str) -> DataFrame:
     logs = streams.table_stream(spark, root, "scrape_logs")
     streams.maintain_daily_run_stats(logs, f"{base}/table", f"{base}/checkpoint")
     return streams.read_daily_run_stats(spark, f"{base}/table")
+
+
+def capture_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile's unbroken periods of regular capture, kept up as captures stream in."""
+    base = fresh_path(spark, "capture-periods")
+    streams.follow_captures(streams.table_stream(spark, root, "profile_pages"), f"{base}/table", f"{base}/checkpoint")
+    return streams.capture_sessions(spark, f"{base}/table")
+
+
+# ------------------------------------------------ institutions and versions
+
+
+def resumable_run(spark: SparkSession, root: str) -> DataFrame:
+    """Captured pages to the combined table of institutions, in steps that a stopped run doesn't repeat."""
+    table = resumable.run_in_steps(spark, _t(spark, root, "league_pages"), _t(spark, root, "profile_pages"), fresh_path(spark, "run"))
+    return table.select("page_id", "row_pos", "university_url", "overall_score", "score_category", "profile_page_id", "profile_name")
+
+
+def consolidated_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The stored profile table rebuilt with one row per URL, written as a table of its own."""
+    found = institutions.consolidated_profiles(_t(spark, root, "stored_details"))
+    out = fresh_path(spark, "consolidated-profiles")
+    found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
+
+
+def country_student_report(spark: SparkSession, root: str) -> DataFrame:
+    """Student figures by country, from the newest known figures of each institution."""
+    return institutions.country_student_report(institutions.consolidated_profiles(_t(spark, root, "stored_details")), _t(spark, root, "stored_rankings"))
+
+
+def similar_institutions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored names that differ by a slip or two."""
+    return institutions.similar_institutions(_t(spark, root, "stored_rankings"))
+
+
+def score_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The five natural tiers of each stored batch's overall scores."""
+    return tiers.score_breaks(_t(spark, root, "stored_rankings"))
+
+
+def profile_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Profile versions with their validity and the rankings batches loaded meanwhile."""
+    return versions.profile_versions(_t(spark, root, "profile_pages"), _t(spark, root, "stored_rankings"))
+
+
+def recapture_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Change rate of each profile and its share of the capture budget."""
+    return versions.recapture_plan(_t(spark, root, "profile_pages"))
+
+
+def page_template_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Profile captures grouped by the page template behind them."""
+    return templates.page_template_groups(_t(spark, root, "profile_pages"))

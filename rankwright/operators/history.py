@@ -65,36 +65,44 @@ def batch_diff(df: DataFrame, old_batch: str, new_batch: str) -> DataFrame:
 
 
 def institution_identity(df: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Connected groups of rows linked by a shared URL or a shared (name, country).
+    """Connected groups of rows linked by a shared URL or a shared (name, country)."""
+    url_key = F.when(F.col("university_url").isNotNull() & (F.col("university_url") != ""),
+                     F.concat(F.lit("u:"), F.col("university_url")))
+    name_key = F.when(F.col("university_name").isNotNull() & F.col("country").isNotNull(),
+                      F.concat(F.lit("n:"), F.to_json(F.array("university_name", "country"))))
+    edges = df.select("id", F.explode(F.array(url_key, name_key)).alias("key")).where(F.col("key").isNotNull())
+    labels = linked_groups(df.select("id"), edges, max_rounds)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").select("id", F.col("label").alias("institution_id"), "group_size")
+
 
-    Rows and link keys form a bipartite graph; each row starts with its own id
-    as label and labels flow row -> key -> row as minima until nothing changes;
-    each round also replaces a label by the label of the row it names, so long
+def linked_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``(id, label)``: groups of nodes ``id`` that share a key of ``edges``
+    ``(id, key)``, taken transitively; the label is the group's least id.
+
+    Nodes and keys form a bipartite graph; each node starts with its own id
+    as label and labels flow node -> key -> node as minima until nothing changes;
+    each round also replaces a label by the label of the node it names, so long
     chains of links settle in few rounds. Every round is two aggregates and
     three joins, none of which can fan out, and lineage is cut
     with ``checkpoint()`` so that long chains stay cheap to recover. Rounds
     run until no label moves; ``max_rounds`` only guards against a runaway
     job and raises rather than return unfinished groups.
     """
-    work_dir(df.sparkSession)
-    url_key = F.when(F.col("university_url").isNotNull() & (F.col("university_url") != ""),
-                     F.concat(F.lit("u:"), F.col("university_url")))
-    name_key = F.when(F.col("university_name").isNotNull() & F.col("country").isNotNull(),
-                      F.concat(F.lit("n:"), F.to_json(F.array("university_name", "country"))))
-    edges = df.select("id", F.explode(F.array(url_key, name_key)).alias("key")).where(F.col("key").isNotNull())
+    work_dir(nodes.sparkSession)
     edges = edges.checkpoint()
-    labels = df.select("id", F.col("id").alias("label"))
+    labels = nodes.select("id", F.col("id").alias("label"))
     rounds = 0
     while True:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"institution groups not settled after {max_rounds} rounds")
+            raise RuntimeError(f"groups not settled after {max_rounds} rounds")
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
         pulled = edges.join(key_min, "key").groupBy("id").agg(F.min("label").alias("pulled"))
         prop = labels.join(pulled, "id", "left").select(
             "id", F.least("label", F.coalesce("pulled", "label")).alias("label"), F.col("label").alias("_old")
         )
-        # Shortcut: a label is itself a row id, so take that row's label too
+        # Shortcut: a label is itself a node id, so take that node's label too
         # (as of the last round, already materialised). Chains then shrink
         # geometrically instead of by one hop per round.
         hop = labels.select(F.col("id").alias("_lid"), F.col("label").alias("_hop"))
@@ -105,9 +113,7 @@ def institution_identity(df: DataFrame, max_rounds: int | None = None) -> DataFr
         moved = new.where("_moved").limit(1).count()
         labels = new.drop("_moved")
         if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("institution_id"), "group_size")
+            return labels
 
 
 def capture_freshness(pages: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -76,22 +76,23 @@ def enrich_rankings(rankings: DataFrame, details: DataFrame) -> DataFrame:
                     "detailed_ranking_data", "key_stats", "subjects", "additional_info")
 
 
-# Key lists up to this many rows (a page id and a URL each, some tens of MB)
-# are broadcast to every task; longer lists are joined with a shuffle.
-BROADCAST_KEYS = 1_000_000
+# Key lists up to this many bytes are broadcast to every task; longer ones are
+# joined with a shuffle.
+BROADCAST_BYTES = 64 << 20
 
 
-def join_keys(big: DataFrame, keys: DataFrame, on: str, max_broadcast: int = BROADCAST_KEYS) -> tuple[DataFrame, bool]:
+def join_keys(big: DataFrame, keys: DataFrame, on: str, max_broadcast: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Inner join of a large table with a key list, moving the large table
     only when the list is too long to broadcast.
 
-    The list is materialised in the shared work folder and counted; up to
-    ``max_broadcast`` rows it is broadcast, so the large side keeps its scan
+    The list is materialised in the shared work folder and measured; up to
+    ``max_broadcast`` bytes it is broadcast, so the large side keeps its scan
     partitioning and its wide columns (page HTML) never cross the network.
     Returns the join and whether the list was broadcast.
     """
     keys = materialize(keys)
-    small = keys.count() <= max_broadcast
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in keys.columns), F.lit(0))
+    small = (keys.agg(F.sum(width.cast("long"))).first()[0] or 0) <= max_broadcast
     return big.join(F.broadcast(keys) if small else keys, on, "inner"), small
 
 

@@ -207,6 +207,26 @@ def current_league_tables(pages: DataFrame, editions: DataFrame, base: str = DEF
                        *[F.col("r.x")[c].alias(c) for c in RECORD_FIELDS])
 
 
+def newest_edition(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ranking records of the edition captured last, as one load takes them.
+
+    ``records`` come from :func:`ranking_records_with_errors`. Of each results
+    URL the newest capture with records counts, and an institution that moved
+    between pages is taken once. Records without a profile URL all stay.
+    """
+    good = records.where(F.col("error").isNull() & F.col("year").isNotNull() & F.col("view").isNotNull())
+    shots = good.select("page_id", "year", "view", "captured_at").distinct().join(pages.select("page_id", "url").distinct(), "page_id")
+    newest = shots.groupBy("url").agg(
+        F.max_by(F.struct("page_id", "year", "view", "captured_at"), F.struct("captured_at", "page_id")).alias("c")).select("c.*")
+    edition = newest.agg(F.max_by(F.struct("year", "view"), F.struct("captured_at", "page_id")).alias("e")).select("e.*")  # a single row
+    chosen = newest.join(F.broadcast(edition), ["year", "view"]).select("page_id")
+    link = F.col("university_url")
+    alone = F.when(link.isNull(), F.struct("page_id", "row_pos"))
+    once = good.join(chosen, "page_id", "left_semi").groupBy(link.alias("link"), alone.alias("alone")).agg(
+        F.max_by(F.struct(*good.columns), F.struct("captured_at", "page_id", -F.col("row_pos"))).alias("r"))
+    return once.select("r.*")
+
+
 def result_count(pages: DataFrame) -> DataFrame:
     """The institution total a page advertises, else its table body row count."""
     m = match(

@@ -262,9 +262,9 @@ def request(*parts: str) -> dict:
     return out
 
 
-def matched(pages: DataFrame, *parts: str, keep=("page_id", "url")) -> DataFrame:
+def matched(pages: DataFrame, *parts: str, keep=("page_id", "url"), spread_input: bool = True) -> DataFrame:
     """Match the named parts on each page; one row per page."""
-    return match(pages, request(*parts), keep=list(keep))
+    return match(pages, request(*parts), keep=list(keep), spread_input=spread_input)
 
 
 # ---------------------------------------------------------- expressions
@@ -687,8 +687,13 @@ def _check(profile: str) -> str:
 
 
 def detail_name(pages: DataFrame, profile: str = "static") -> DataFrame:
+    return named_pages(pages, profile)
+
+
+def named_pages(pages: DataFrame, profile: str = "static", spread_input: bool = True) -> DataFrame:
+    """``(page_id, url, name)`` of every page."""
     part = "rendered_name" if _check(profile) == "rendered" else "name"
-    m = matched(pages, part)
+    m = matched(pages, part, spread_input=spread_input)
     return m.select("page_id", "url", name_value(profile).alias("name"))
 
 

@@ -112,8 +112,8 @@ def list_urls(url_lists: DataFrame, domain: str = prepare.DEFAULT_DOMAIN, path:
 
 def run_full(spark: SparkSession, league_pages: DataFrame, profile_pages: DataFrame, stored_rankings: DataFrame,
              stored_details: DataFrame, work: str, batch_stamp: dt.datetime) -> dict[str, DataFrame]:
-    """Rankings and profiles, joined, filled, rescaled per edition, stored
-    under one batch id, exported to every enabled sink, and logged."""
+    """Rankings and profiles, joined, filled and rescaled per edition; the
+    newest edition and the profiles stored under one batch id; all exported to every enabled sink, and logged."""
     batch_id = new_batch_id("full_pipeline", batch_stamp)
     rankings = run_rankings(league_pages, f"{work}/rankings")
     began = time.monotonic()
@@ -134,9 +134,7 @@ def run_full(spark: SparkSession, league_pages: DataFrame, profile_pages: DataFr
     processed = spark.read.parquet(processed_path)
 
     loaded_rankings, rank_violations = warehouse.rankings_load(
-        good.select("rank", "name", "country", "university_url", *schemas.SCORE_COLUMNS,
-                    F.col("page_id").alias("path"), F.col("row_pos").alias("pos")),
-        stored_rankings, f"{work}/warehouse/rankings", batch_id, batch_stamp)
+        rows_for_load(league.newest_edition(rankings, league_pages)), stored_rankings, f"{work}/warehouse/rankings", batch_id, batch_stamp)
     shaped_details = prepare.details_table_shape(details, batch_id, batch_stamp).withColumn("seq", F.lit(0))
     loaded_details, detail_violations = warehouse.details_load(shaped_details, stored_details, f"{work}/warehouse/details")
 
@@ -167,6 +165,12 @@ def run_full(spark: SparkSession, league_pages: DataFrame, profile_pages: DataFr
     }
 
 
+def rows_for_load(records: DataFrame) -> DataFrame:
+    """Ranking records as the rankings load takes them, with their order."""
+    return records.select("rank", "name", "country", "university_url", *schemas.SCORE_COLUMNS,
+                          F.col("page_id").alias("path"), F.col("row_pos").alias("pos"))
+
+
 def details_rows_for_load(profile_pages: DataFrame, batch_id: str, load_time: dt.datetime) -> DataFrame:
     """Profile captures -> records -> stored profile layout, one per URL (the newest capture)."""
     ids = joins.newest_capture_ids(profile_pages).select("page_id")

@@ -83,9 +83,12 @@ def _text(v: Column) -> Column:
     )
 
 
+RUN_FIELDS = "success variant, error variant, year variant, view variant"
+
+
 def _envelope_schema() -> str:
     lists = ", ".join(f"{k} array<variant>" for k in LIST_KEYS)
-    return f"struct<{lists}, success variant, error variant, year variant, view variant, _corrupt_record string>"
+    return f"struct<{lists}, {RUN_FIELDS}, _corrupt_record string>"
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:
@@ -105,8 +108,15 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
         F.when(listed, F.from_json("_text", "array<variant>")).alias("_list"),
         F.when(keyed, F.from_json("_text", "map<string,variant>")).alias("_members"),
         F.when(keyed, F.from_json("_text", _envelope_schema())).alias("_envelope"),
+        "_text",
     )
-    envelope = F.when(F.col("_envelope._corrupt_record").isNull(), F.col("_envelope"))
+    # A list key that holds something else spoils the whole envelope. Only then is each part read on its own.
+    whole = F.col("_envelope").isNotNull() & F.col("_envelope._corrupt_record").isNull()
+    alone = {k: F.from_json("_text", f"struct<{k} array<variant>>")[k] for k in LIST_KEYS}
+    lists = [F.when(whole, F.col(f"_envelope.{k}")).when(keyed, alone[k]) for k in LIST_KEYS]
+    run = F.when(whole, F.struct(*[F.col(f"_envelope.{k}").alias(k) for k in ("success", "error", "year", "view")])).when(
+        keyed, F.from_json("_text", f"struct<{RUN_FIELDS}>"))
+    f = f.select("path", "_list", "_members", F.coalesce(*lists).alias("_preferred"), run.alias("_run"))
 
     top_list, members = F.col("_list"), F.col("_members")
     values = F.coalesce(F.map_values(members), F.array().cast("array<variant>"))
@@ -114,9 +124,10 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     def is_list(x):
         return _as_list(x).isNotNull()
 
+    envelope = F.col("_run")
     success = envelope["success"]
     failed = (_type(success) == "BOOLEAN") & (F.try_variant_get(success, "$", "boolean") == F.lit(False))
-    preferred = F.coalesce(*[envelope[k] for k in LIST_KEYS])
+    preferred = F.col("_preferred")
     by_key = _as_list(F.get(F.filter(values, is_list), 0))
     all_objects = F.forall(values, lambda v: _as_map(v).isNotNull())
     is_object = members.isNotNull() | preferred.isNotNull()

@@ -21,7 +21,8 @@ from ..operators import checks
 from ..operators.ordering import with_position
 from .tables import exists, work_dir
 
-MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+#: Which partitions a load overwrites: all of them, or those of its own batch.
+MODES = {"replace": "static", "append": "dynamic", "fail": "dynamic"}
 
 
 def assign_ids(rows: DataFrame, start_after: DataFrame | int, order_cols: list[str]) -> DataFrame:
@@ -35,7 +36,10 @@ def assign_ids(rows: DataFrame, start_after: DataFrame | int, order_cols: list[s
 
 def write_batch(rows: DataFrame, path: str, mode: str = "append", table: str = "stored_rankings") -> bool:
     """Write rows in the table's declared layout, partitioned by batch id.
-    Returns False (nothing written) when there are no rows."""
+    Returns False (nothing written) when there are no rows.
+
+    ``append`` adds the batch, or puts it in place of what an earlier try of
+    the same batch left; ``replace`` leaves nothing else in the table."""
     if rows.isEmpty():
         return False
     spark = rows.sparkSession
@@ -43,10 +47,8 @@ def write_batch(rows: DataFrame, path: str, mode: str = "append", table: str = "
         raise FileExistsError(f"table already exists: {path}")
     cols = schemas.schema(table).fieldNames()
     batch_col = "batch_id" if table == "scrape_logs" else "scrape_batch_id"
-    w = rows.select(*cols).write.mode(MODES[mode] if mode != "fail" else "append")
-    if mode == "replace":
-        w = w.option("partitionOverwriteMode", "static")
-    w.partitionBy(batch_col).parquet(path)
+    (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", MODES[mode])
+     .partitionBy(batch_col).parquet(path))
     return True
 
 
@@ -97,9 +99,10 @@ def rankings_load(records: DataFrame, stored: DataFrame, path: str, batch_id: st
 def details_load(details_rows: DataFrame, stored: DataFrame, path: str, mode: str = "append") -> tuple[DataFrame, DataFrame]:
     """Load shaped profile rows (see ``details_table_shape``) as one batch.
 
-    The profile table's URL is unique, so one row per URL is loaded (the
-    last in input order); the rule report lists every violation, including
-    URLs already stored by earlier batches.
+    One row per URL is loaded, the last in input order. A URL that an earlier
+    batch stored gets another row, so that no batch's state is lost; the rule
+    report lists it as a violation. ``consolidated_profiles`` turns the table
+    into one row per URL.
     """
     _ensure_checkpoint_dir(details_rows)
     order = "seq" if "seq" in details_rows.columns else "university_url"

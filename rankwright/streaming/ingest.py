@@ -11,7 +11,7 @@ this makes restarts exact: no loss, no repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,14 +82,11 @@ def _capture_summary(batch: DataFrame) -> DataFrame:
     ).select("url", "_n.page_id", "_n.captured_at", "n_captures", "first_captured_at")
 
 
-# Hash buckets of the newest-capture table. A micro-batch rewrites only the
-# buckets its URLs fall into; size it so that one bucket stays a few hundred
-# megabytes at the expected table size.
 CAPTURE_BUCKETS = 64
 
 
-def _bucket_of(url):
-    return F.pmod(F.xxhash64(url), F.lit(CAPTURE_BUCKETS)).cast("int")
+def _bucket_of(url, buckets: int):
+    return F.pmod(F.xxhash64(url), F.lit(buckets)).cast("int")
 
 
 def _merge_summaries(rows: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def _merge_summaries(rows: DataFrame) -> DataFrame:
     ).select("url", "_n.page_id", "_n.captured_at", "n_captures", "first_captured_at")
 
 
-def _merge_writer(table_path: str):
+def _merge_writer(table_path: str, buckets: int = CAPTURE_BUCKETS):
     """foreachBatch sink that merges a micro-batch into the table by URL.
 
     The table is partitioned by a hash bucket of the URL. A batch reads only
@@ -113,7 +110,7 @@ def _merge_writer(table_path: str):
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         work_dir(spark)
-        summary = _capture_summary(batch).withColumn("bucket", _bucket_of(F.col("url"))).checkpoint()
+        summary = _capture_summary(batch).withColumn("bucket", _bucket_of(F.col("url"), buckets)).checkpoint()
         touched = [r[0] for r in summary.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -125,7 +122,7 @@ def _merge_writer(table_path: str):
             current = current.where(~F.col("bucket").isin(done))
             merged = _merge_summaries(current.drop("epoch", "bucket").unionByName(summary.drop("bucket")))
             # Materialise before overwriting the buckets the merge has just read.
-            out = merged.withColumns({"epoch": F.lit(epoch).cast("bigint"), "bucket": _bucket_of(F.col("url"))}).checkpoint()
+            out = merged.withColumns({"epoch": F.lit(epoch).cast("bigint"), "bucket": _bucket_of(F.col("url"), buckets)}).checkpoint()
         else:
             out = summary.withColumn("epoch", F.lit(epoch).cast("bigint"))
         # One writer per bucket, so a bucket is one file rather than one per task.
@@ -135,18 +132,27 @@ def _merge_writer(table_path: str):
     return write
 
 
-def upsert_latest_captures(captures: DataFrame, table_path: str, checkpoint: str) -> None:
+def upsert_latest_captures(captures: DataFrame, table_path: str, checkpoint: str, buckets: int = CAPTURE_BUCKETS) -> None:
     """Keep the newest capture of each URL in a table, merging every
     micro-batch of captures into it by URL (see :func:`_merge_writer`). The
-    result does not depend on arrival order or batch boundaries."""
-    _run(captures, _merge_writer(table_path), checkpoint)
+    result does not depend on arrival order or batch boundaries.
+
+    A micro-batch rewrites the hash buckets that its URLs fall into. Choose
+    ``buckets`` so that one stays a few hundred megabytes at the expected size,
+    and keep it for the life of the table."""
+    _run(captures, _merge_writer(table_path, buckets), checkpoint)
 
 
 def read_latest_captures(spark: SparkSession, table_path: str, pages: DataFrame) -> DataFrame:
     """The newest capture of each URL with its page, one row per URL. The table
-    holds page ids only; the pages themselves are read from ``pages``."""
+    holds page ids only; the pages themselves are read from ``pages``, where a
+    repeated row counts once. No rows if no capture has arrived yet."""
+    if not exists(spark, table_path):
+        s = spark.createDataFrame([], CAPTURE_STATE)
+        return s.withColumn("html", F.lit(None).cast("string")).select(
+            "url", "page_id", "captured_at", "html", "n_captures", "first_captured_at")
     s = spark.read.schema(CAPTURE_STATE + ", epoch bigint, bucket int").parquet(table_path)
-    return s.join(pages.select("page_id", "html"), "page_id").select(
+    return s.join(pages.select("page_id", "html"), "page_id").dropDuplicates(["page_id"]).select(
         "url", "page_id", "captured_at", "html", "n_captures", "first_captured_at")
 
 
@@ -184,3 +190,57 @@ def read_daily_run_stats(spark: SparkSession, table_path: str) -> DataFrame:
     ).select("scrape_type", "day", "_t.*")
     rate = F.when(F.col("urls") != 0, F.col("succeeded") / F.col("urls") * 100)
     return latest.withColumn("rate", rate.cast(T.DoubleType()))
+
+
+# ------------------------------------------------------ capture sessions
+
+
+def _periods(gap_seconds: int):
+    """Sums up the captures of each URL by periods of the length of the gap.
+    Captures within one are never further apart, so they share a session."""
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        period = F.floor(F.unix_seconds(F.col("captured_at").cast("timestamp")) / gap_seconds)
+        return batch.groupBy("url", period.alias("period")).agg(
+            F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"), F.count(F.lit(1)).alias("captures"),
+            F.count_if(F.col("html").isNull() | (F.col("html") == "")).alias("failed"))
+
+    return summarize
+
+
+PERIODS = ("url string, period bigint, first_at timestamp_ntz, last_at timestamp_ntz, captures bigint, failed bigint, epoch bigint")
+
+
+def follow_captures(captures: DataFrame, table_path: str, checkpoint: str, gap_days: int = 14) -> None:
+    """Keep the capture periods of each URL, from which :func:`capture_sessions`
+    reads its sessions. However late a capture arrives, its period only grows;
+    no watermark drops any. Keep ``gap_days`` for the life of the table."""
+    _run(captures, _epoch_writer(table_path, _periods(gap_days * 86_400)), checkpoint)
+
+
+def _read_periods(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(PERIODS).parquet(table_path) if exists(spark, table_path) else spark.createDataFrame([], PERIODS)
+
+
+def capture_sessions(spark: SparkSession, table_path: str, gap_days: int = 14) -> DataFrame:
+    """Each profile's unbroken periods of regular capture: a capture more than
+    ``gap_days`` after the one before begins a new session."""
+    periods = _read_periods(spark, table_path).groupBy("url", "period").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("captures").alias("captures"), F.sum("failed").alias("failed"))
+    # A row for each URL and period, however many captures there are.
+    in_order = Window.partitionBy("url").orderBy("period")
+    apart = F.col("first_at") > F.lag("last_at").over(in_order) + F.make_dt_interval(F.lit(gap_days))
+    numbered = periods.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("session", F.sum("new").over(in_order))
+    return numbered.groupBy("url", "session").agg(
+        F.min("first_at").alias("started_at"), F.max("last_at").alias("last_at"), F.sum("captures").alias("captures"),
+        F.sum("failed").alias("failed")).drop("session")
+
+
+def late_captures(spark: SparkSession, table_path: str) -> DataFrame:
+    """Per URL, the captures that arrived in a micro-batch after one that
+    already held a capture of a later period."""
+    periods = _read_periods(spark, table_path)
+    newest = periods.groupBy("url", "epoch").agg(F.max("period").alias("newest"))
+    earlier = Window.partitionBy("url").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    seen = newest.withColumn("seen", F.max("newest").over(earlier)).drop("newest")
+    return periods.join(seen, ["url", "epoch"]).where(F.col("period") < F.col("seen")).groupBy("url").agg(F.sum("captures").alias("late"))

@@ -82,7 +82,7 @@ def test_key_join_same_rows_either_way(spark):
 
     big = spark.range(0, 2000).withColumn("html", F.concat(F.lit("<p>"), F.col("id").cast("string")))
     keys = spark.range(0, 2000, 3).withColumnRenamed("id", "page").withColumn("id", F.col("page"))
-    small_join, broadcast_used = joins.join_keys(big, keys, "id", max_broadcast=10_000)
+    small_join, broadcast_used = joins.join_keys(big, keys, "id", max_broadcast=100_000)
     long_join, long_broadcast = joins.join_keys(big, keys, "id", max_broadcast=100)
     assert broadcast_used and not long_broadcast
     a = sorted(tuple(r) for r in small_join.select("id", "html", "page").collect())

@@ -158,3 +158,20 @@ def test_large_files_repeated_keys_and_nan_keep_every_record(spark):
     first, second = snapshots.parse_snapshots(files).orderBy("pos").collect()
     assert first["name"] == "c, NaN, d" and first["overall_score"] != first["overall_score"]
     assert second["rank"] is None and second["error"] is None
+
+
+@pytest.mark.parametrize("content", [  # made-up envelopes whose list keys hold something else
+    '{"data": {"a": 1}, "results": [{"name": "x"}], "year": "2024"}',
+    '{"data": 5, "first": [{"name": "no"}], "results": [{"name": "x"}, 3, {"name": "y"}], "view": "v"}',
+    '{"rankings": {"a": {"name": "x"}}, "success": false, "error": "stopped", "year": 2024}',
+    '{"rankings": "none", "b": [{"name": "x"}]}', '{"universities": null, "results": [{"rank": 1}]}'])
+def test_envelopes_with_other_values_under_list_keys(spark, content):
+    files = spark.createDataFrame([("a/rankings_x.json", None, content)], "path string, modified_at timestamp_ntz, content string")
+    got = [r.asDict() for r in snapshots.parse_snapshots(files).collect()]
+    want = expected("a/rankings_x.json", content)
+    for r in got + want:
+        r["error"] = r.get("error") is not None
+        if r["error"]:
+            r.update(year=None, view=None)
+    assert sorted(({k: v for k, v in r.items() if v is not None} for r in got), key=repr) == sorted(
+        ({k: v for k, v in r.items() if v is not None} for r in want), key=repr)

@@ -89,3 +89,16 @@ def test_latest_capture_table_resumes_and_replays(spark, odd):
                                  F.min("captured_at").alias("first_captured_at")).select(
         "url", "n.page_id", "n.captured_at", "n.html", "n_captures", "first_captured_at")
     assert same_rows(rows_of(got), rows_of(want))
+
+
+def test_latest_captures_of_repeated_rows_and_of_nothing(spark, tiny):
+    base = tempfile.mkdtemp(prefix="stream-")
+    pages = read_table(spark, tiny, "profile_pages")
+    twice = pages.union(pages.limit(50))
+    twice.write.parquet(os.path.join(base, "in", "profile_pages_0.parquet"))
+    ingest.upsert_latest_captures(ingest.table_stream(spark, f"{base}/in", "profile_pages"), f"{base}/t", f"{base}/c", buckets=3)
+    got = ingest.read_latest_captures(spark, f"{base}/t", twice)
+    assert got.count() == pages.select("url").distinct().count()
+    assert got.agg(F.sum("n_captures")).first()[0] == twice.count()
+    nothing = ingest.read_latest_captures(spark, f"{base}/none", pages)
+    assert nothing.columns == got.columns and nothing.collect() == []
