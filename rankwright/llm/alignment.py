@@ -11,6 +11,7 @@ the second vocabulary stands for one of the first.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import groups, store
-from .tokens import CachedTokenizer
+from .tokens import REMEMBERED, CachedTokenizer, pieces
 
 #: Bytes of text whose links are kept in one row.
 PACK_BYTES = 8 << 20
@@ -57,49 +58,74 @@ class Pair:
 
         self.first = CachedTokenizer(definition, specials_as_text=True)
         self.second = SentencePieceProcessor(model_proto=model)
+        self.known: dict[str, bytes] = {}
         byte = byte_characters()
         entries = {i: t for t, i in self.first.tokenizer.get_vocab().items()}
         self.a = Side([bytes(byte.get(c, 0) for c in entries.get(i, "")) for i in range(max(entries) + 1)])
         piece = self.second
+        if any(BLANK in piece.id_to_piece(i).lstrip(BLANK) for i in range(piece.get_piece_size())):
+            raise ValueError("a token of the second vocabulary spans a space")
         self.b = Side([bytes([int(piece.id_to_piece(i)[3:-1], 16)]) if piece.is_byte(i) else piece.id_to_piece(i).replace(BLANK, " ").encode()
                        for i in range(piece.get_piece_size())])
+        # Each id within a group and at its end, first side then second.
+        self.names = [f"{i}{mark}" for side, marks in ((self.a, ",|"), (self.b, ",;")) for i in range(len(side.bytes)) for mark in marks]
+
+    def second_ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts on the second side. No token of such a model has a
+        space after another character, so pieces are encoded once each."""
+        cut = [pieces(t) for t in texts]
+        new = set().union(*cut)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+        new = list(new.difference(self.known))
+        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.second.encode(new, num_threads=1)), strict=True))
+        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text on both sides; none if a side's tokens don't spell the text."""
         out = []
         none = np.zeros(0, dtype=np.uint32)
         first = self.first.encode([" " + t for t in texts])
-        for text, raw, ids in zip(texts, first, self.second.encode(texts, num_threads=1), strict=True):
-            a = np.frombuffer(raw, dtype="<u4")
+        for text, *raw in zip(texts, first, self.second_ids(texts), strict=True):
+            a, b = (np.frombuffer(r, dtype="<u4") for r in raw)
             whole = (" " + text).encode("utf-8", "replace")
             same = (text and b"".join(map(self.a.bytes.__getitem__, a.tolist())) == whole
-                    and b"".join(map(self.b.bytes.__getitem__, ids)) == whole)
-            out.append((a, np.array(ids, dtype="<u4")) if same else (none, none))
+                    and b"".join(map(self.b.bytes.__getitem__, b.tolist())) == whole)
+            out.append((a, b) if same else (none, none))
         return out
 
 
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[list[int], int, str]:
-    """Links of a window, its number of groups, and the groups as text.
+def common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which values of ``x`` are in ``y`` too; both ascend."""
+    at = np.searchsorted(y, x)
+    return y.take(at, mode="clip") == x if len(y) else np.zeros(len(x), dtype=bool)
 
-    ``a`` and ``b`` spell the same bytes. A link is the first id times 2**32
-    plus the second.
+
+def align(pair: Pair, windows: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Links of windows, how many links and groups each has, and the groups as text.
+
+    A window is the ids of both sides, which spell the same bytes. All windows
+    are laid end to end. Wherever a token ends, it and the other side's token
+    at that place are linked: the first id times 2**32 plus the second.
     """
-    links, shown, closed = [], [], (0, 0)
-    i = j = 0
-    end_a, end_b = size_a[0], size_b[0]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        done_a, done_b = end_a <= end_b, end_b <= end_a
-        i, j = i + done_a, j + done_b
-        if done_a and done_b:
-            shown.append(",".join(map(str, a[closed[0] : i])) + "|" + ",".join(map(str, b[closed[1] : j])))
-            closed = (i, j)
-            if i == len(a):
-                return links, len(shown), ";".join(shown)
-        if done_a:
-            end_a += size_a[i]
-        if done_b:
-            end_b += size_b[j]
+    a, b = (np.frombuffer(b"".join([w[side] for w in windows]), dtype="<u4").astype(np.int64) for side in (0, 1))
+    end_a, end_b = np.cumsum(pair.a.size[a]), np.cumsum(pair.b.size[b])
+    last_a, last_b = (np.cumsum([len(w[side]) // 4 for w in windows]) for side in (0, 1))
+    edges = end_a[last_a - 1]
+    ends = np.sort(np.concatenate([end_a, end_b[~common(end_b, end_a)]]))
+    links = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
+    closes_a, closes_b = common(end_a, end_b), common(end_b, end_a)
+    shared = end_a[closes_a]
+    # Tokens in the order of the text: group by group, the first side's before the second's.
+    through_a, through_b = np.flatnonzero(closes_a) + 1, np.flatnonzero(closes_b) + 1
+    shown = np.empty(len(a) + len(b), dtype=np.int64)
+    shown[np.arange(len(a)) + np.append(0, through_b)[np.searchsorted(shared, end_a)]] = 2 * a + closes_a
+    shown[np.arange(len(b)) + through_a[np.searchsorted(shared, end_b)]] = 2 * (b + len(pair.a.bytes)) + closes_b
+    names = list(map(pair.names.__getitem__, shown.tolist()))
+    stops = (last_a + last_b).tolist()
+    texts = ["".join(names[i:j]) for i, j in zip([0, *stops], stops, strict=False)]
+    n_links, n_groups = (np.diff(np.searchsorted(x, edges, side="right"), prepend=0) for x in (ends, shared))
+    return links, n_links, n_groups, texts
 
 
 @dataclass
@@ -108,51 +134,53 @@ class Pack:
 
     pair: Pair
     seen: dict[tuple[bytes, bytes], int] = field(default_factory=dict)
-    aligned: list[tuple[list[int], int, str]] = field(default_factory=list)
+    links: list[np.ndarray] = field(default_factory=list)
+    n_links: list[np.ndarray] = field(default_factory=list)
+    n_groups: list[np.ndarray] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
     documents: list[dict[str, object]] = field(default_factory=list)
     windows: list[np.ndarray] = field(default_factory=list)
 
-    def window(self, a: np.ndarray, b: np.ndarray) -> int:
-        """Align a window that wasn't seen before."""
-        self.aligned.append(align(a.tolist(), b.tolist(), self.pair.a.size[a].tolist(), self.pair.b.size[b].tolist()))
-        return len(self.aligned) - 1
-
     def add(self, keys: list[object], texts: list[str]) -> None:
+        """Align some more documents."""
         ids = self.pair.encode(texts)
-        lengths = np.array([(len(x), len(y)) for x, y in ids]).reshape(-1, 2)
         a, b = (np.concatenate([p[side] for p in ids]) for side in (0, 1))
-        start_a, start_b = (np.cumsum(s.size[x]) - s.size[x] for s, x in ((self.pair.a, a), (self.pair.b, b)))
-        first = np.cumsum(lengths, axis=0) - lengths
-        held = lengths[:, 0] > 0
-        heads = start_a[first[held, 0]]
-        cuts = np.union1d(np.intersect1d(start_a[self.pair.a.opens[a]], start_b[self.pair.b.opens[b]]), heads)
-        at_a, at_b = np.searchsorted(start_a, cuts), np.searchsorted(start_b, cuts)
-        end_a, end_b = np.append(at_a[1:], len(a)), np.append(at_b[1:], len(b))
-        raw_a, raw_b, seen = a.tobytes(), b.tobytes(), self.seen
-        found = np.zeros(len(cuts), dtype=np.int64)
-        for i, (p, q, r, s) in enumerate(zip(at_a.tolist(), end_a.tolist(), at_b.tolist(), end_b.tolist(), strict=True)):
-            ids_of = raw_a[4 * p : 4 * q], raw_b[4 * r : 4 * s]
-            n = seen.get(ids_of)
-            if n is None:
-                n = seen[ids_of] = self.window(a[p:q], b[r:s])
-            found[i] = n
-        per_document = iter(np.split(found, np.searchsorted(cuts, heads)[1:]))
-        for key, (n_a, n_b), full in zip(keys, lengths.tolist(), held.tolist(), strict=True):
-            windows = next(per_document) if full else np.zeros(0, dtype=np.int64)
-            parts = [self.aligned[n] for n in windows.tolist()]
-            shown = hashlib.sha256(";".join([p[2] for p in parts]).encode()).hexdigest() if parts else ""
-            self.documents.append({"key": key, "n_a": n_a, "n_b": n_b, "n_groups": sum(p[1] for p in parts),
-                                   "n_links": sum(len(p[0]) for p in parts), "groups_sha256": shown})
-            self.windows.append(windows)
+        n_a, n_b = (np.array([len(p[side]) for p in ids]) for side in (0, 1))
+        head_a, head_b = (np.cumsum(n) - n for n in (n_a, n_b))
+        full = n_a > 0
+        start_a, start_b = np.cumsum(self.pair.a.size[a]) - self.pair.a.size[a], np.cumsum(self.pair.b.size[b]) - self.pair.b.size[b]
+        opens_a, opens_b = self.pair.a.opens[a], self.pair.b.opens[b]
+        opens_a[head_a[full]] = opens_b[head_b[full]] = True
+        cut_a, cut_b = np.flatnonzero(opens_a), np.flatnonzero(opens_b)
+        both = common(start_a[cut_a], start_b[cut_b])
+        cut_b = cut_b[common(start_b[cut_b], start_a[cut_a])]
+        cut_a = cut_a[both]
+        raw_a, raw_b = a.tobytes(), b.tobytes()
+        stops = [[*(4 * x[1:]).tolist(), len(raw)] for x, raw in ((cut_a, raw_a), (cut_b, raw_b))]
+        found = [(raw_a[i:j], raw_b[k:m]) for i, j, k, m in zip((4 * cut_a).tolist(), stops[0], (4 * cut_b).tolist(), stops[1], strict=False)]
+        new = [w for w in dict.fromkeys(found) if w not in self.seen]
+        if new:
+            self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new)), strict=True))
+            links, n_links, n_groups, shown = align(self.pair, new)
+            self.links.append(links)
+            self.n_links.append(n_links)
+            self.n_groups.append(n_groups)
+            self.texts += shown
+        numbers = np.fromiter(map(self.seen.__getitem__, found), dtype=np.int64, count=len(found))
+        self.windows += np.split(numbers, np.searchsorted(cut_a, head_a[1:]))
+        self.documents += [{"key": k, "n_a": x, "n_b": y} for k, x, y in zip(keys, n_a.tolist(), n_b.tolist(), strict=True)]
 
     def row(self, pack: int) -> tuple[int, list[dict[str, object]], np.ndarray, np.ndarray, bytes]:
         """The documents, the distinct links with their number of documents, and
         a compressed table of which document has which link how often."""
-        per_window = [len(x[0]) for x in self.aligned]
-        distinct, link = np.unique(np.array([v for x in self.aligned for v in x[0]], dtype=np.int64), return_inverse=True)
-        size = np.array(per_window, dtype=np.int64)
+        links, size, n_groups = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (self.links, self.n_links, self.n_groups))
         windows = np.concatenate(self.windows)
         document = np.repeat(np.arange(len(self.windows)), [len(w) for w in self.windows])
+        sums = [np.bincount(document, weights=x[windows], minlength=len(self.documents)).astype(np.int64).tolist() for x in (n_groups, size)]
+        for d, own, groups_of, links_of in zip(self.documents, self.windows, *sums, strict=True):
+            shown = "".join(map(self.texts.__getitem__, own.tolist()))[:-1]
+            d |= {"n_groups": groups_of, "n_links": links_of, "groups_sha256": hashlib.sha256(shown.encode()).hexdigest() if shown else ""}
+        distinct, link = np.unique(links, return_inverse=True)
         n = size[windows]
         place = np.arange(n.sum()) + np.repeat((np.cumsum(size) - size)[windows] - (np.cumsum(n) - n), n)
         entry, times = np.unique(np.repeat(document, n) * max(1, len(distinct)) + link[place], return_counts=True)

@@ -32,6 +32,11 @@ SPACE = "\u0120"
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
+def pieces(text: str) -> list[str]:
+    """The text cut at every single space that has other characters on both sides."""
+    return text.split(" ") if not re.search(r"\s \s", text) else re.split(r"(?<=\S) (?=\S)", text)
+
+
 class CachedTokenizer:
     """Encodes texts piecewise and remembers the pieces.
 
@@ -82,7 +87,7 @@ class CachedTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [t.split(" ") if not re.search(r"\s \s", t) else re.split(r"(?<=\S) (?=\S)", t) for t in texts]
+        cut = [pieces(t) for t in texts]
         self.learn_first({c[0] for c in cut})
         found = [list(map(self.later.get, c)) for c in cut]
         gaps = [[i for i, ids in enumerate(f) if ids is None and i] for f in found]
