@@ -106,24 +106,29 @@ def build_model(texts: dict[str, np.ndarray]) -> LanguageModel:
 
 
 def train(labelled: DataFrame, language: str = "lang", key: str = "doc_id", text: str = "text",
-          rows: int = 64, row_chars: int = 4_000, size: int = 24_000) -> LanguageModel:
+          rows: int = 64, passages: int = 4, passage_chars: int = 120) -> LanguageModel:
     """Fit the automata on a bounded sample of labelled rows.
 
-    ``rows`` texts of each language are drawn by hash, at most ``row_chars``
-    characters of each, until ``size`` bytes per language are reached. Rows
+    ``rows`` texts of each language are drawn by hash. Each gives the same
+    share: ``passages`` passages of ``passage_chars`` characters, spread evenly
+    over the whole text, or all of it if it is no longer than they are. Rows
     without language, key or text are never used.
     """
     usable = labelled.where(F.col(text).isNotNull()).select(
         F.col(language).alias("lang"), F.col(key).alias("key"), F.col(text).alias("text"))
     drawn = bounded_sample(usable, "lang", "key", rows)
+    spare = F.length("text") - passage_chars
+    spread = F.transform(F.sequence(F.lit(0), F.lit(passages - 1)), lambda i: F.substring(
+        "text", (i * spare / max(1, passages - 1)).cast("int") + 1, F.lit(passage_chars)))
+    share = F.when(F.length("text") <= passages * passage_chars, F.col("text")).otherwise(F.array_join(spread, " "))
     taken = (
         usable.join(F.broadcast(drawn), ["lang", "key"], "left_semi")
-        .groupBy("lang", "key").agg(F.min(F.substring("text", 1, row_chars)).alias("text"))
+        .select("lang", "key", share.alias("text")).groupBy("lang", "key").agg(F.min("text").alias("text"))
     )
     texts: dict[str, list[np.ndarray]] = {}
     for r in sorted(taken.collect(), key=lambda r: (r["lang"], r["key"])):
         texts.setdefault(r["lang"], []).append(folded(r["text"] + " "))
-    return build_model({k: np.concatenate(v)[:size] for k, v in texts.items()})
+    return build_model({k: np.concatenate(v) for k, v in texts.items()})
 
 
 def phrase_counts(model: LanguageModel, texts: list[np.ndarray]) -> np.ndarray:
