@@ -8,7 +8,6 @@ sizes and positions rule out most of those, and the rest is verified.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,15 +23,15 @@ from .common import groups, store
 BUCKETS = 1 << 20
 #: How many of a line's rarest words are tried in the first comparison.
 HEADS = 4
-ENTRY = "id long, settled boolean, bits long, n int, at int, nth int, word int"
+ENTRY = "id long, settled boolean, bits long, n int, at int, nth int, word long"
 
 
 def word_sets(text: str) -> Iterator[tuple[int, int, np.ndarray]]:
     """Number, hash of the set, and sorted word hashes of every line with a word."""
     for number, line in enumerate(text.lower().encode("utf-8", "replace").split(b"\n")):
-        words = sorted(set(map(zlib.crc32, line.split())))
+        words = sorted(set(map(xxhash.xxh64_intdigest, line.split())))
         if words:
-            codes = np.array(words, dtype=np.uint32).view(np.int32)
+            codes = np.array(words, dtype=np.uint64).view(np.int64)
             yield number, xxhash.xxh64_intdigest(codes.tobytes()) - (1 << 63), codes
 
 
@@ -48,13 +47,14 @@ def line_sets(docs: DataFrame, key: str, text: str, words: bool) -> DataFrame:
                     yield pd.DataFrame(rows, columns=names)
 
     kind = docs.schema[key].dataType.simpleString()
-    layout = f"doc {kind}, line int, id long" + (", words array<int>" if words else "")
+    layout = f"doc {kind}, line int, id long" + (", words array<long>" if words else "")
     rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
     return rows.select(F.col(key).alias("doc"), F.col(text).alias("text")).mapInPandas(cut, layout)
 
 
 def word_counts(sets: DataFrame) -> np.ndarray:
-    """Lines per word bucket over the whole corpus."""
+    """How common each word bucket is over the whole corpus: 0 if a single line
+    has it, else eight steps for each doubling. A byte for each keeps the table small."""
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, dtype=np.int64)
@@ -66,8 +66,8 @@ def word_counts(sets: DataFrame) -> np.ndarray:
 
     found = (sets.select("words").mapInPandas(count, "bucket int, n long")
              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())  # BUCKETS rows at most
-    counts = np.zeros(BUCKETS, dtype=np.int32)
-    counts[found["bucket"]] = np.minimum(found["n"], np.iinfo(np.int32).max)
+    counts = np.zeros(BUCKETS, dtype=np.uint8)
+    counts[found["bucket"]] = np.minimum(8 * np.log2(found["n"]), 255)
     return counts
 
 
@@ -89,7 +89,7 @@ def prefixes(sets: DataFrame, counts: np.ndarray, similarity: float) -> DataFram
                 bits = np.bitwise_or.reduceat(np.int64(1) << (word & 63).astype(np.int64), start)
                 count = counts[word & BUCKETS - 1]
                 order = np.lexsort((word, count, row))
-                word, shared = word[order], count[order] > 1
+                word, shared = word[order], count[order] > 0
                 before = np.cumsum(shared) - shared
                 at, nth = np.arange(len(word)) - start[row], before - before[start][row]
                 taken = np.flatnonzero(shared & (at <= n[row] - np.ceil(similarity * n - 1e-9)[row]))
