@@ -303,10 +303,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).alias("doc"), F.col(text).alias("text"), F.xxhash64(text, F.crc32(text)).alias("same"))
     copied = store(texts.groupBy("same").agg(F.min("doc").alias("source"), F.count("*").alias("n")).where("n > 1"), "copied-texts")
-    copies = store(
+    copies = store(  # by key and text, since rows may share a key
         texts.select("doc", "same", F.size(F.array_remove(F.split("text", r"\s+"), "")).alias("end"))
-        .join(copied, "same").where("doc > source").select("doc", "end", "source"), "copies")
-    own = store(texts.join(copies, "doc", "left_anti").select("doc", F.pandas_udf(coded, "binary")("text").alias("words")), "distinct-texts")
+        .join(copied, "same").where("doc > source").select("doc", "same", "end", "source"), "copies")
+    own = store(texts.join(copies, ["doc", "same"], "left_anti").select("doc", F.pandas_udf(coded, "binary")("text").alias("words")), "distinct-texts")
 
     seed = store(own.select("doc", F.explode(F.pandas_udf(found_seeds, FOUND_SEEDS)("words")).alias("s")).select("doc", "s.*"), "seeds")
     # Stored before the join, so that Spark can split the rows of a very common seed there.

@@ -120,13 +120,17 @@ def test_tokens_round_trip(spark):
 
     texts = [*ODD, *[prose(s, 300, 90) for s in range(5)], "  lead", "trail  ", "a  b   c \n d"]
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
+    assert plain.encode("a <|endoftext|> b", add_special_tokens=False).ids.count(50256) == 1  # the library's default
     start = 0
     rows = tokens.token_digests(documents(spark, texts), jobs.tokenizer_definition(), 2).orderBy("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         assert tuple(row) == (row["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+    plain.encode_special_tokens = True
+    as_text = tokens.CachedTokenizer(jobs.tokenizer_definition(), specials_as_text=True)
+    for text, ids in zip(texts, as_text.encode([t or "" for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
     numbers = np.array([0, 1, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], dtype=np.uint32)
     for n in range(len(numbers) + 1):
         assert (tokens.unpack(*tokens.pack(numbers[:n]), n) == numbers[:n]).all()
@@ -162,6 +166,19 @@ def test_lines_match_brute_force(spark):
     assert got == want and sum(map(len, want.values())) > 8
 
 
+def test_different_words_with_one_checksum_stay(spark):
+    assert zlib.crc32(b"203792644555") == zlib.crc32(b"202674252104")
+    rows = line_dedup.repeated_lines(documents(spark, ["202674252104", "203792644555"])).collect()
+    assert [r["repeated"] for r in rows] == [[], []]
+
+
+def test_passages_of_documents_that_share_a_key(spark):
+    passage = prose(1, 80, 10**6)
+    texts = [(0, f"{prose(2, 90, 10**6)} {passage}"), (1, prose(3, 120, 10**6)), (2, f"{passage} {prose(4, 70, 10**6)}"), (2, prose(3, 120, 10**6))]
+    rows = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["source"], r["start"], r["end"]) for r in rows) == [(2, 0, 0, 80), (2, 1, 0, 120)]
+
+
 def test_passages_are_found_despite_changes(spark):
     passage, own = prose(1, 90, 10**6), [prose(s, 300, 10**6) for s in range(10, 20)]
     texts = [*ODD, *own, *(f"{prose(s, 100, 10**6)} {changed(passage, 20, 55)} {prose(s + 9, 60, 10**6)}" for s in range(50, 54)), own[0]]
