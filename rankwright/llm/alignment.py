@@ -11,6 +11,7 @@ the second vocabulary stands for one of the first.
 from __future__ import annotations
 
 import hashlib
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import groups, store
-from .tokens import REMEMBERED, CachedTokenizer, pieces
+from .tokens import REMEMBERED, CachedTokenizer
 
 #: Bytes of text whose links are kept in one row.
 PACK_BYTES = 8 << 20
@@ -33,6 +34,11 @@ BLANK = "▁"
 DOCUMENT = "n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string"
 
 
+def pieces(text: str) -> list[str]:
+    """The text cut at every single space that has other characters on both sides."""
+    return re.split("(?<=[^ ]) (?=[^ ])", text) if "  " in text or text[:1] == " " or text[-1:] == " " else text.split(" ")
+
+
 def byte_characters() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for:
     printable ones for themselves, the others follow from code point 256."""
