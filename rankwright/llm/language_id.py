@@ -106,7 +106,7 @@ def build_model(texts: dict[str, np.ndarray]) -> LanguageModel:
 
 
 def train(labelled: DataFrame, language: str = "lang", key: str = "doc_id", text: str = "text",
-          rows: int = 64, passages: int = 4, passage_chars: int = 120) -> LanguageModel:
+          rows: int = 64, passages: int = 4, passage_chars: int = 90) -> LanguageModel:
     """Fit the automata on a bounded sample of labelled rows.
 
     ``rows`` texts of each language are drawn by hash. Each gives the same
@@ -158,7 +158,7 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], l
     """Language and score of each text, see :func:`identify`."""
     language, score = [UNKNOWN] * len(texts), [0.0] * len(texts)
     known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model.languages else []
-    for part in groups([len(texts[i]) for i in known], 4 << 20):
+    for part in groups([len(texts[i]) for i in known], 2 << 20):
         rows = [folded(texts[i]) for i in known[part]]
         sizes = np.array([len(r) for r in rows])
         rate = phrase_counts(model, rows) * model.log_size / sizes[:, None]

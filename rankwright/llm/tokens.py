@@ -12,6 +12,8 @@ shard, key, number of ids, control bytes, data bytes; in ascending key order),
 
 from __future__ import annotations
 
+import ctypes
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -44,6 +46,8 @@ class CachedTokenizer:
     def __init__(self, definition: str, specials_as_text: bool = False) -> None:
         from tokenizers import Tokenizer
 
+        # A task has a core of its own, and every further thread keeps memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = specials_as_text
         vocabulary = self.tokenizer.get_vocab()
@@ -77,8 +81,12 @@ class CachedTokenizer:
             self.later.update(zip(part, [raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
 
     def forget(self) -> None:
-        """Free the remembered pieces."""
+        """Free the remembered pieces, and give their memory back to the system
+        where the C library can."""
         self.first, self.later = {}, {}
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
