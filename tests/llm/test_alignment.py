@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -87,4 +86,3 @@ def test_vocabulary_map_names_the_usual_counterpart(spark, files):
     pairs = alignment.vocabulary_map(alignment.aligned_packs(docs, *files, "doc_id", "text")).collect()
     pair = alignment.Pair(*files)
     assert {(pair.a.bytes[r.a], pair.b.bytes[r.b], r.n) for r in pairs} >= {(b" the", b" the", 3), (b" same", b" same", 3)}
-    assert "TOKENIZER_DIR" in os.environ
