@@ -186,5 +186,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text",
         language, score = predict(model, texts.tolist())
         return pd.DataFrame({"lang": language, "score": score})
 
-    out = docs.withColumn("__found", found(F.col(text)))
+    # Marked as nondeterministic so that a filter on the result doesn't parse every text again.
+    out = docs.withColumn("__found", found.asNondeterministic()(F.col(text)))
     return out.withColumns({into[0]: F.col("__found.lang"), into[1]: F.col("__found.score")}).drop("__found")
