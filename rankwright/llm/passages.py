@@ -233,6 +233,17 @@ def reach(same: np.ndarray) -> int:
     return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
 
 
+def reaches(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, step: int, most: int) -> np.ndarray:
+    """:func:`reach` from many places of two texts at once, over at most ``most`` words each."""
+    ahead = step * np.arange(most)
+    i, j = x[:, None] + ahead, y[:, None] + ahead
+    inside = (i >= 0) & (j >= 0) & (i < len(a)) & (j < len(b))
+    same = inside & (a[np.where(inside, i, 0)] == b[np.where(inside, j, 0)])
+    score = np.cumsum(np.where(same, 1, -2), axis=1)
+    best = score.argmax(axis=1)
+    return np.where(score[np.arange(len(x)), best] > 0, best + 1, 0)
+
+
 def shared_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Passages of ``a`` that ``b`` has too: ``(start, end, start there, end there, similarity)``."""
     here, there = matches(a, b)
@@ -240,7 +251,16 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_simila
         return []
     at, to, size = blocks(here, there)
     found = []
-    for chain in chains(at, to, size):
+    linked = chains(at, to, size)
+    alone = np.array([c[0] for c in linked if len(c) == 1], dtype=np.int64)
+    short: set[int] = set()  # lone blocks that stay too short with all the like words around them
+    for some in np.array_split(alone, len(alone) // 4096 + 1):
+        x, y, n = at[some], to[some], size[some]
+        grown = n + reaches(a, b, x - 1, y - 1, -1, least_words) + reaches(a, b, x + n, y + n, 1, least_words)
+        short.update(some[grown < least_words].tolist())
+    for chain in linked:
+        if chain[0] in short:
+            continue
         x, y, n = at[chain], to[chain], size[chain]
         over = np.zeros(len(chain), np.int64)
         over[1:] = np.maximum(0, np.maximum((x + n)[:-1] - x[1:], (y + n)[:-1] - y[1:]))
@@ -308,10 +328,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
         .join(copied, "same").where("doc > source").select("doc", "same", "end", "source"), "copies")
     own = store(texts.join(copies, ["doc", "same"], "left_anti").select("doc", F.pandas_udf(coded, "binary")("text").alias("words")), "distinct-texts")
 
-    seed = store(own.select("doc", F.explode(F.pandas_udf(found_seeds, FOUND_SEEDS)("words")).alias("s")).select("doc", "s.*"), "seeds")
-    # Stored before the join, so that Spark can split the rows of a very common seed there.
-    leader = store(seed.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("lead"), F.max("doc").alias("last")).where("last > lead.doc"),
-                   "first-seeds")
+    # Most seeds occur once. They are moved once and never stored: both uses of ``seed`` read the same shuffle.
+    seed = own.select("doc", F.explode(F.pandas_udf(found_seeds, FOUND_SEEDS)("words")).alias("s")).select("doc", "s.*")
+    seed = seed.where("seed is not null and doc is not null").repartition("seed")
+    leader = seed.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("lead"), F.max("doc").alias("last")).where("last > lead.doc")
     first = (
         seed.join(leader, "seed").where(F.col("doc") > F.col("lead.doc"))
         .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "seed", F.col("lead.at").alias("there"), F.col("lead.doc").alias("source")))).alias("m"))
