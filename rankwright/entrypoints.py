@@ -19,7 +19,8 @@ from .operators import checks, history, institutions, joins, league, prepare, pr
 from .plans import jobs, resumable
 from .functions.stamps import new_batch_id
 from .schemas import SCORE_COLUMNS
-from .sources import pages, sinks, snapshots, warehouse
+from .schemas import schema as table_schema
+from .sources import catalog, pages, sinks, snapshots, warehouse
 from .sources.tables import fresh_path, materialize, read_table, work_dir
 from .streaming import ingest as streams
 
@@ -472,6 +473,27 @@ def details_load(spark: SparkSession, root: str) -> DataFrame:
     return stored.unionByName(warehouse.read_table_folder(spark, out, "stored_details"))
 
 
+def catalog_rankings_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored ranking batch loaded into a new catalog table, and per
+    batch the number of rows and of institutions that the table then holds."""
+    out = fresh_path(spark, "rankings")
+    name = f"rankings_{out.rsplit('-', 1)[-1]}"
+    catalog.load_table(_t(spark, root, "stored_rankings"), name, table_schema("stored_rankings"), path=out)
+    return spark.table(name).groupBy("scrape_batch_id").agg(
+        F.count("*").alias("records"), F.countDistinct("university_name").alias("institutions"))
+
+
+def unstored_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """URLs that have captures with content but no stored profile, and how many
+    captures; the stored URLs are looked up in a key index."""
+    out = fresh_path(spark, "profile-keys")
+    index = f"profile_keys_{out.rsplit('-', 1)[-1]}"
+    catalog.add_keys(_t(spark, root, "stored_details").select(F.col("university_url").alias("url")), index, "url", path=out)
+    captured = _t(spark, root, "profile_pages").where("html is not null and url is not null").groupBy("url").agg(
+        F.count("*").alias("captures"), F.max("captured_at").alias("newest_capture"))
+    return catalog.without_known_keys(captured, index, "url")
+
+
 def combined_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the newest edition's league table and all profiles under one batch
     id; ``batch_ok`` tells whether both loads succeeded."""

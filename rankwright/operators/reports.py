@@ -201,12 +201,17 @@ def approx_distinct_institutions(df: DataFrame, rsd: float = 0.01, exact_below:
     return out.select("country", F.coalesce("_exact", "_approx").alias("approx_institutions"))
 
 
-def export_manifest(df: DataFrame, export_time: dt.datetime) -> DataFrame:
+def export_manifest(df: DataFrame, export_time: dt.datetime, count: int | None = None) -> DataFrame:
     """One row describing a table: record count, column names and types in
-    schema order, column count and export time."""
+    schema order, column count and export time. The rows are counted unless
+    ``count`` gives their number."""
     names = [f.name for f in df.schema.fields]
     types = [f.dataType.simpleString() for f in df.schema.fields]
-    return df.agg(F.count(F.lit(1)).alias("record_count")).select(
+    if count is None:
+        counts = df.agg(F.count(F.lit(1)).alias("record_count"))
+    else:
+        counts = df.sparkSession.range(1).select(F.lit(count).cast("long").alias("record_count"))
+    return counts.select(
         "record_count",
         F.array(*[F.lit(n) for n in names]).cast("array<string>").alias("column_names"),
         F.array(*[F.lit(t) for t in types]).cast("array<string>").alias("column_types"),

@@ -4,12 +4,14 @@ with a manifest sidecar, Parquet snapshots, and fan-out to many sinks."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.stamps import stamped_name
 from ..operators.ordering import with_position
 from ..operators.reports import export_manifest
 
@@ -57,6 +59,20 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``df``, and a function that tells how many rows its next write took,
+    without reading them again."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("n")), lambda: seen.get.get("n") or 0
+
+
+def numbered(df: DataFrame, order_cols: list[str], name: str = "index") -> DataFrame:
+    """``df`` with a first column that counts its rows from 0 in ``order_cols``
+    order, as spreadsheets and data frames expect of an export. The order must be total."""
+    pos = with_position(df, [], order_cols, "_n")
+    return pos.select((F.col("_n") - 1).alias(name), *df.columns)
+
+
 def csv_export(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8") -> None:
     """CSV with a header line. Fields holding the separator, quotes or line
     breaks are quoted with quotes doubled; nested columns are written as JSON
@@ -83,8 +99,9 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str], sep: str
 def json_export(df: DataFrame, path: str, export_time: dt.datetime) -> None:
     """Record-oriented JSON under ``{path}/records`` and the table's manifest
     (count, column names and types, export time) under ``{path}/manifest``."""
-    write_json_records(df, f"{path}/records", chunked=False)
-    export_manifest(df, export_time).coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
+    rows, written = counted(df)
+    write_json_records(rows, f"{path}/records", chunked=False)
+    export_manifest(df, export_time, written()).coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
 
 
 def finished(spark: SparkSession, folder: str) -> bool:
@@ -128,9 +145,10 @@ class Sink:
     options: dict = field(default_factory=dict)
 
 
-def export_fanout(df: DataFrame, sinks: list[Sink]) -> DataFrame:
+def export_fanout(df: DataFrame, sinks: list[Sink], when: dt.datetime | None = None) -> DataFrame:
     """Write ``df`` to every enabled sink; a failing sink does not stop the
-    rest. Returns one status row per sink.
+    rest. Returns one status row per sink. ``{timestamp}`` in a sink's path
+    stands for the run's time, if ``when`` gives it.
 
     Every sink reads ``df`` again. Pass a stored table (or one written first,
     as the full job does): re-reading Parquet is cheaper than caching a large
@@ -139,8 +157,9 @@ def export_fanout(df: DataFrame, sinks: list[Sink]) -> DataFrame:
     rows = []
     for s in sinks:
         kind = s.kind.lower()
+        path = stamped_name(s.path, when) if s.path and when else s.path
         if not s.enabled:
-            rows.append((s.name, kind, False, "skipped", s.path, None))
+            rows.append((s.name, kind, False, "skipped", path, None))
             continue
         try:
             out = nested_as_json(df) if kind == "csv" else df
@@ -148,9 +167,9 @@ def export_fanout(df: DataFrame, sinks: list[Sink]) -> DataFrame:
             if kind == "jdbc":
                 w.format("jdbc").save()
             else:
-                w.format(kind).save(s.path)
-            rows.append((s.name, kind, True, "ok", s.path, None))
+                w.format(kind).save(path)
+            rows.append((s.name, kind, True, "ok", path, None))
         except Exception as e:
-            rows.append((s.name, kind, True, "failed", s.path, str(e)))
+            rows.append((s.name, kind, True, "failed", path, str(e)))
     schema = "sink string, kind string, enabled boolean, status string, path string, error string"
     return spark.createDataFrame(rows, schema)
