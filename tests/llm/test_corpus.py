@@ -69,6 +69,22 @@ def test_near_links_find_every_pair(spark):
     assert {frozenset(r) for r in links} == want
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprint_lookups_are_not_broadcast(spark):
+    # So few rows that Spark would send them everywhere, blind to what the look-ups add.
+    prints = spark.range(100).toDF("fingerprint")
+    assert "BroadcastHashJoin" in plan(prints.join(spark.range(100).toDF("fingerprint"), "fingerprint"))
+    assert "Broadcast" not in plan(simhash.near_links(prints))
+
+
+def test_near_duplicate_groups_are_not_broadcast(spark):
+    docs = documents(spark, [*ODD, *ODD])
+    assert "Broadcast" not in plan(simhash.near_duplicates(docs))
+
+
 def test_language_model_on_held_out_rows(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     found = language_id.identify(docs, jobs.language_model(docs)).where(F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
