@@ -83,6 +83,7 @@ def test_fingerprint_lookups_are_not_broadcast(spark):
 def test_near_duplicate_groups_are_not_broadcast(spark):
     docs = documents(spark, [*ODD, *ODD])
     assert "Broadcast" not in plan(simhash.near_duplicates(docs))
+    assert "Broadcast" not in plan(simhash.keep_first(docs))
 
 
 def test_language_model_on_held_out_rows(spark):
