@@ -86,6 +86,13 @@ def test_near_duplicate_groups_are_not_broadcast(spark):
     assert "Broadcast" not in plan(simhash.keep_first(docs))
 
 
+def test_document_hashes_are_not_broadcast(spark):
+    docs = documents(spark, [prose(s, 60) for s in range(9)])
+    items = docs.select(F.col("doc_id").alias("item_id"), "text")
+    joins = [x for x in plan(decontamination.find_leaks(docs, items)).split("\n") if "BroadcastHashJoin" in x]
+    assert joins and not [x for x in joins if "nth#" in x or "[doc#" in x or "BuildLeft" in x]
+
+
 def test_language_model_on_held_out_rows(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     found = language_id.identify(docs, jobs.language_model(docs)).where(F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
