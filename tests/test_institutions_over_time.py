@@ -114,6 +114,20 @@ def test_similar_institutions(spark, tiny, most):
     same(institutions.similar_institutions(rankings, most).collect(), want)
 
 
+def test_similar_long_names_and_common_words(spark):
+    # Made-up names around the length from which names are searched by their parts.
+    draw = np.random.default_rng(4)
+    base = "".join(draw.choice(list("abcdefgh "), 70)).replace(" ", "x")
+    names = sorted({base[:n] for n in range(institutions.LONG_NAME - 4, institutions.LONG_NAME + 6)} | {base[1:65], "y" + base[2:66], base * 9, base * 9 + "z"})
+    want = [(a, b, edits(a, b)) for a, b in itertools.combinations(names, 2) if abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2]
+    same(institutions.similar_institutions(spark.createDataFrame([(n,) for n in names], "university_name string")).collect(), want)
+
+    # Names that have nothing but a common word in common never meet.
+    words = ["".join(draw.choice(list("abcdefghijklmnop"), 12)) + " university" for _ in range(50)]
+    plain = spark.createDataFrame([(w, len(w)) for w in words], "plain string, n int")
+    assert institutions.sharing_a_form(plain, 2).count() == 0
+
+
 def test_best_breaks_against_all_splits():
     draw = np.random.default_rng(3)
     cases = [draw.choice(30, 9, replace=False) for _ in range(40)] + [np.arange(9), np.array([1, 2, 3, 11, 12, 13, 21, 22, 23]), np.array([4]), np.array([1, 2, 5])]
