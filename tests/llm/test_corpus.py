@@ -190,6 +190,17 @@ def test_lines_match_brute_force(spark):
     assert got == want and sum(map(len, want.values())) > 8
 
 
+def test_word_counts_reach_the_driver_packed(spark, monkeypatch):
+    rows = spark.range(1, 3001).selectExpr("transform(sequence(1, 1 + id % 3), x -> id * x) as words")
+    want = np.bincount(np.concatenate([r["words"] for r in rows.collect()]), minlength=line_dedup.BUCKETS)
+    fetched, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: fetched.append(collect(df)) or fetched[-1])
+    monkeypatch.setattr(type(rows), "toPandas", lambda df: pytest.fail("a row for every bucket"))
+    counts = line_dedup.word_counts(rows)
+    assert (counts == np.where(want > 0, 8 * np.log2(np.maximum(want, 1)), 0).astype(np.uint8)).all()
+    assert sum(map(len, fetched)) < 100 < (want > 0).sum()
+
+
 def test_different_words_with_one_checksum_stay(spark):
     assert zlib.crc32(b"203792644555") == zlib.crc32(b"202674252104")
     rows = line_dedup.repeated_lines(documents(spark, ["202674252104", "203792644555"])).collect()
