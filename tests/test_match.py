@@ -35,3 +35,16 @@ def test_pages_are_matched_in_bounded_groups(spark, monkeypatch):
     df = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string").coalesce(1)
     rows = match.match(df, {"p": All("p", text=Text())}, spread_input=False).orderBy("page_id").collect()
     assert [None if r.p is None else len(r.p) for r in rows] == [None if p is None else p.count("<p>") for p in pages]
+
+
+def test_selectors_check_only_elements_that_can_match(monkeypatch):
+    root = dom.parse("<div class='a b'><p class='a'>1</p><p id='x'>2</p><b class='c'><i class='a'>3</i></b></div>" + "<p>4</p>" * 50)
+    full, checked = dom.Selector._match_complex, []
+    monkeypatch.setattr(dom.Selector, "_match_complex", lambda self, parts, n, scope: checked.append(n) or full(self, parts, n, scope))
+    for text in ("p", ".a", "p.a", ".a.b", "div .a", "b > .a", "p.a, i", "#x", "*", "p:nth-child(2)", "[class*='b']", ".a, .a"):
+        one = dom.Selector(text)
+        want = [n for n in root.doc[1:] if any(full(one, parts, n, root) for parts in one.alternatives)]
+        checked.clear()
+        assert one.select(root) == want and one.first(root) is want[0], text
+        if text in ("p", ".a", "p.a", "div .a", "b > .a"):
+            assert len(checked) <= 6, text
