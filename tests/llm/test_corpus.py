@@ -160,6 +160,15 @@ def test_tokens_round_trip(spark):
         assert (tokens.unpack(*tokens.pack(numbers[:n]), n) == numbers[:n]).all()
 
 
+def test_pieces_are_encoded_once(monkeypatch):
+    tokenizer = tokens.CachedTokenizer(jobs.tokenizer_definition())
+    half = [" ".join(map(str, range(start, start + 120_000))) for start in (0, 120_000)]
+    before = tokenizer.encode(half)
+    monkeypatch.setattr(tokenizer, "ids", lambda texts: [] if not texts else pytest.fail("encoded again"))
+    assert tokenizer.encode(half) == before
+    assert [tokenizer.encode([t])[0] for t in half] == before
+
+
 def test_mixing_meets_its_targets(spark):
     texts = [prose(s, 80) + (" vile awful" if s % 4 == 0 else "") for s in range(400)]
     docs = documents(spark, [*texts, None, ""])
