@@ -86,3 +86,13 @@ def test_vocabulary_map_names_the_usual_counterpart(spark, files):
     pairs = alignment.vocabulary_map(alignment.aligned_packs(docs, *files, "doc_id", "text")).collect()
     pair = alignment.Pair(*files)
     assert {(pair.a.bytes[r.a], pair.b.bytes[r.b], r.n) for r in pairs} >= {(b" the", b" the", 3), (b" same", b" same", 3)}
+
+
+def test_words_are_aligned_once_for_many_documents(files, monkeypatch):
+    pair, sizes = alignment.Pair(*files), []
+    align = alignment.align
+    monkeypatch.setattr(alignment, "align", lambda p, ids: sizes.append(len(ids[0])) or align(p, ids))
+    texts = ["one two three", "three two one", "two  two", ""]
+    documents = alignment.pack_row(pair, 0, list(range(4)), texts)[1]
+    assert sizes == [4]  # one, two, three, and the text with two spaces as a whole
+    assert [d["n_groups"] > 0 for d in documents] == [True, True, True, False]
