@@ -48,3 +48,15 @@ def test_selectors_check_only_elements_that_can_match(monkeypatch):
         assert one.select(root) == want and one.first(root) is want[0], text
         if text in ("p", ".a", "p.a", "div .a", "b > .a"):
             assert len(checked) <= 6, text
+
+
+def test_plain_and_odd_tags_give_the_same_tree():
+    plain = dom.parse('<div class="a b" id="x"><p title="1 > 0">one</p><br><script>"</p>"</script>two</div>')
+    odd = dom.parse("<DIV  class='a b' id=x ><P title=\"1 &gt; 0\">one</P ><br><script>\"</p>\"</script>two</DIV >")
+    assert [(n.tag, n.attrs, n.classes, n.order, n.end, n.text()) for n in plain.doc] == [(n.tag, n.attrs, n.classes, n.order, n.end, n.text()) for n in odd.doc]
+
+
+def test_rendered_lines_of_an_element_are_read_once():
+    root = dom.parse("<div>one<p>two<br>three</p></div>")
+    assert dom.visible_lines(root) == ["one", "two", "three"]
+    assert dom.visible_lines(root) is dom.visible_lines(root)
