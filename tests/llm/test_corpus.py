@@ -234,6 +234,21 @@ def test_passages_are_found_despite_changes(spark):
     assert passages.similarity(a, b) == pytest.approx(2 * 3 / 9)
 
 
+def test_only_texts_that_can_share_a_passage_are_aligned(monkeypatch):
+    rng = np.random.default_rng(5)
+    for changed in range(0, 40, 2):  # made-up texts with a passage of which some words are changed, left out or added
+        a, b = rng.integers(0, 1 << 32, (2, 200), dtype=np.uint32)
+        part = a[60:120].copy()
+        part[rng.permutation(60)[:changed]] = 0
+        b = np.concatenate([b[:90], np.delete(part, rng.permutation(60)[: changed // 4]), b[90:]])
+        best = max(passages.similarity(a[i:j], b[90:k]) for i in (60, 62) for j in (112, 116, 120) for k in range(130, 151))
+        assert passages.may_share(a, b, 50, 0.8) or best < 0.8
+    monkeypatch.setattr(passages, "matches", lambda *_: pytest.fail("aligned"))
+    a, b = rng.integers(0, 1 << 32, (2, 400), dtype=np.uint32)
+    b[10:20] = a[50:60]
+    assert passages.shared_passages(a, b, 50, 0.8) == []
+
+
 @pytest.mark.parametrize("between", [50, 110, 250, 500])
 def test_copied_passages_around_other_words_are_both_found(spark, between):
     head, foot = prose(1, 100, 10**6), prose(2, 100, 10**6)
