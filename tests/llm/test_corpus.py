@@ -169,6 +169,26 @@ def test_pieces_are_encoded_once(monkeypatch):
     assert [tokenizer.encode([t])[0] for t in half] == before
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
+    tokenizer = tokens.CachedTokenizer(jobs.tokenizer_definition())
+    before = tokenizer.encode(["The caf\u00e9 is open, they say. Yes!\nNo; 12 (or 13)"])
+    assert before == [np.array(tokenizer.tokenizer.encode("The caf\u00e9 is open, they say. Yes!\nNo; 12 (or 13)").ids, "<u4").tobytes()]
+    monkeypatch.setattr(tokenizer, "ids", lambda texts: [] if not texts else pytest.fail("encoded again"))
+    for text in ("The open caf\u00e9. 12, they 13)", "No, they say!\nNo. is caf\u00e9,"):
+        assert tokenizer.encode([text]) == [np.array(tokenizer.tokenizer.encode(text).ids, "<u4").tobytes()]
+
+
+def test_pieces_never_part_what_is_merged():
+    parts = ["a", "The", "\u00e9", "\u00d7", "\u0416", "\u0663", "\u00b2", "9", "12", "'", "'s", "'ll", ".", ",", "!", "_", " ", " ", "  ", "\n", "\t", "\r\n",
+             "\u00a0", "\u2009", "\u3000", "\x85", "\x1c", "\x00", "\u2014", "\u4e2d", "\u3002", "<|endoftext|>", "<|"]
+    picks = np.random.default_rng(1)
+    texts = ["".join(parts[i] for i in picks.integers(0, len(parts), n % 20)) for n in range(4000)]  # made up for the test
+    for as_text in (False, True):
+        tokenizer = tokens.CachedTokenizer(jobs.tokenizer_definition(), specials_as_text=as_text)
+        want = tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert tokenizer.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in want]
+
+
 def test_mixing_meets_its_targets(spark):
     texts = [prose(s, 80) + (" vile awful" if s % 4 == 0 else "") for s in range(400)]
     docs = documents(spark, [*texts, None, ""])
