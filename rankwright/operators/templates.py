Template groups: read each page once, and plain markup in one step (page_template_groups)

Symptom: page_template_groups took 3660 CPU seconds per GB of input, 3500 of them in Python.
Evidence: the plan ran the page reader twice, once for the filter on its result and once for the result itself; most of the reader's time went into parsing every tag on its own, though a page repeats few different ones.
Fix: the filter works on the stored markers, and a run of plain tags and text is matched in one step, with each different tag in it read once. Other markup goes through the parser as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1640 -> 475 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 135 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 8872 -> 1761 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 298 -> 52 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1596 -> 532 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 137 -> 30 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -7,6 +7,7 @@ set-similarity join, and linked cases form a group.
 
 from __future__ import annotations
 
+import re
 import sys
 from html.parser import HTMLParser
 
@@ -15,8 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
+from .dom import PLAIN_ATTRIBUTE, PLAIN_START, SPECIAL
 from .history import linked_groups
 
+#: Plain tags and the text between them, up to other markup or an element whose content has its own rules.
+PLAIN_MARKUP = re.compile(
+    rf'''(?:<(?!(?:{'|'.join(sorted(SPECIAL))})[ >])[a-z][a-z0-9]*(?: [a-z][a-z0-9-]*="[^"&]*")*>|</[a-z][a-z0-9]*>|[^<]+)++''')
+
 
 class _Markers(HTMLParser):
     """Collects the element name and class set of every start tag."""
@@ -25,6 +31,15 @@ class _Markers(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: set[str] = set()
 
+    def parse_starttag(self, i: int) -> int:
+        """Read plain markup in one step and each different tag in it once."""
+        plain = PLAIN_MARKUP.match(self.rawdata, i)
+        if plain is None:
+            return super().parse_starttag(i)
+        for tag, attrs in set(PLAIN_START.findall(plain[0])):
+            self.handle_starttag(tag, PLAIN_ATTRIBUTE.findall(attrs))
+        return plain.end()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         classes = next((v for k, v in attrs if k == "class"), None) or ""
         self.found.add(" ".join([tag, *sorted(set(classes.split()))]))
@@ -70,7 +85,8 @@ def page_template_groups(pages: DataFrame, similarity: float = 0.8) -> DataFrame
     def found(html: pd.Series) -> pd.Series:
         return html.map(markers)
 
-    marked = materialize(pages.where(F.col("html") != "").select("page_id", "url", "captured_at", found("html").alias("items")).where(F.size("items") > 0))
+    # Filtered after it is stored: a filter on the markers before that would have them computed twice.
+    marked = materialize(pages.where(F.col("html") != "").select("page_id", "url", "captured_at", found("html").alias("items"))).where(F.size("items") > 0)
     cases = materialize(marked.groupBy("items").agg(F.min("page_id").alias("id")))
     pair = F.concat_ws("/", "a", "b").alias("key")
     edges = similar_sets(cases, similarity).select(F.explode(F.array("a", "b")).alias("id"), pair)

@@ -9,6 +9,7 @@ import json
 import os
 import tempfile
 from collections import Counter, defaultdict
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rankwright import entrypoints
 from rankwright.operators import institutions, templates, tiers, versions
-from rankwright.sources.tables import read_table
+from rankwright.sources.tables import materialize, read_table
 from rankwright.streaming import ingest
 
 FOLDERS = ["tiny", "odd"]
@@ -261,3 +262,27 @@ def test_page_template_groups(spark, odd):
     same(templates.page_template_groups(pages.union(made)).collect(), want)
     assert templates.markers(extra[2]) == sorted(["html", "body", "p", "b", "script", *[f"div c{i} x" for i in range(8)]])
     assert len(label) == len(sets)
+
+
+def test_template_markers_of_odd_markup():
+    """Made-up markup: reading plain tags in one step finds what a parser finds tag by tag."""
+    class Plain(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            found.add(" ".join([tag, *sorted(set((dict(reversed(attrs)).get("class") or "").split()))]))
+
+    pieces = ['<div class="b a b">', "</div>", '<p class="x" class="y">', "<br/>", "<I CLASS=k>", "<b class>", '<a title="<b>">', '<a class="q&amp;r">', "<title>", "</title>",
+              "<script>", "</script>", "<style>", "</style>", "<scripts>", "<textarea>", "<!-- ", "-->", "<!DOCTYPE html>", "</ p>", "<", ">", '"', "text &lt; 1\n", "<em cla"]
+    for pair in itertools.product(pieces, repeat=3):
+        html, found = "".join(pair) + "<u>", set()
+        reader = Plain()
+        reader.feed(html)
+        reader.close()
+        assert templates.markers(html) == sorted(found), html
+    assert templates.markers(None) == templates.markers("") == []
+
+
+def test_template_markers_are_read_once(spark, odd, monkeypatch):
+    stored = []
+    monkeypatch.setattr(templates, "materialize", lambda df: stored.append(df) or materialize(df))
+    templates.page_template_groups(read_table(spark, odd, "profile_pages"))
+    assert stored[0]._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
