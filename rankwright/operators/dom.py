Page trees: read runs of plain tags at once and number elements as they are made (subjects)

Symptom: subjects took 1771 CPU seconds per GB of input, nearly all of them in Python.
Evidence: three quarters of the page matching went into building the page's tree: every tag passed through the general parser loop and had its attributes read anew, and a second walk numbered the elements. Each heading also copied the rest of the page's elements to find its list.
Fix: plain tags and the text between them are read in one loop, tags without attributes or with only a class are read once per page, elements are numbered as they are made, and lists are found without a copy. Other markup goes through the parser as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1017 -> 738 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 85 -> 59 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4614 -> 3369 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 168 -> 118 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 626 -> 724 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 53 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,7 @@ combinators, and comma-separated groups (matched in document order).
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -38,15 +39,20 @@ SPECIAL = frozenset("iframe noembed noframes noscript plaintext script style tex
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent", "classes", "order", "idx", "end", "doc", "lines")
 
-    def __init__(self, tag, attrs, parent, order):
+    def __init__(self, tag, attrs, classes, parent, doc):
         self.tag = tag
         self.attrs = attrs
+        self.classes = classes
         self.children = []
         self.parent = parent
-        cls = attrs.get("class")
-        self.classes = tuple(cls.split()) if cls else ()
-        self.order = order
+        # Elements are made in document order; ``end`` grows when a container closes.
+        self.order = self.idx = len(doc)
+        self.end = self.idx + 1
+        self.doc = doc
+        doc.append(self)
         self.lines = None
+        if parent is not None:
+            parent.children.append(self)
 
     def text_nodes(self):
         """Text nodes below this element in document order, skipping raw-text bodies."""
@@ -64,23 +70,59 @@ class Node:
         return "".join(self.text_nodes())
 
 
+def _classes(attrs):
+    return tuple((attrs.get("class") or "").split())
+
+
+def _plain_tag(source):
+    """``(name, attributes, classes)`` of a plain tag, without the last two if
+    it ends an element; None for other markup."""
+    if m := PLAIN_END.fullmatch(source):
+        return m[1], None, None
+    m = PLAIN_START.fullmatch(source)
+    if m is None or m[1] in SPECIAL:
+        return None
+    attrs = dict(PLAIN_ATTRIBUTE.findall(m[2]))
+    return m[1], attrs, _classes(attrs)
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None, 0)
+        self.root = Node("#root", {}, (), None, [])
         self.stack = [self.root]
-        self.count = 0
+        self.plain = {}  # plain tags with no attribute but a class: few different ones make up most of a page
 
     def updatepos(self, i, j):
         """Line numbers aren't needed, so no line breaks are counted."""
         return j
 
     def parse_starttag(self, i):
-        m = PLAIN_START.match(self.rawdata, i)
-        if m is None or m[1] in SPECIAL:
-            return super().parse_starttag(i)
-        self.open(m[1], dict(PLAIN_ATTRIBUTE.findall(m[2])) if m[2] else {})
-        return m.end()
+        """Read plain tags and the text between them, up to other markup."""
+        raw, plain, stack, doc, at = self.rawdata, self.plain, self.stack, self.root.doc, i
+        while True:
+            end = raw.find(">", at) + 1
+            source = raw[at:end]
+            found = plain.get(source)
+            if found is None:
+                found = _plain_tag(source)
+                if found is None:
+                    return at if at > i else super().parse_starttag(i)
+                if not found[1] or found[1].keys() == {"class"}:
+                    plain[source] = found
+            tag, attrs, classes = found
+            if attrs is None:
+                if stack[-1].tag == tag:
+                    stack.pop().end = len(doc)
+                else:
+                    self.handle_endtag(tag)
+            else:
+                self.open(tag, attrs, classes)
+            at = raw.find("<", end)
+            if at < 0:
+                return end
+            if at > end:
+                self.handle_data(unescape(raw[end:at]))
 
     def parse_endtag(self, i):
         m = PLAIN_END.match(self.rawdata, i)
@@ -90,30 +132,33 @@ class _Builder(HTMLParser):
         return m.end()
 
     def handle_starttag(self, tag, attrs):
-        self.open(tag, {k: (v if v is not None else "") for k, v in attrs})
+        attrs = {k: (v if v is not None else "") for k, v in attrs}
+        self.open(tag, attrs, _classes(attrs))
 
-    def open(self, tag, attrs):
-        self.count += 1
-        parent = self.stack[-1]
-        node = Node(tag, attrs, parent, self.count)
-        parent.children.append(node)
+    def open(self, tag, attrs, classes):
+        stack = self.stack
+        node = Node(tag, attrs, classes, stack[-1], self.root.doc)
         if tag not in VOID:
-            self.stack.append(node)
+            stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        self.count += 1
-        parent = self.stack[-1]
-        parent.children.append(
-            Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent, self.count)
-        )
+        attrs = {k: (v if v is not None else "") for k, v in attrs}
+        Node(tag, attrs, _classes(attrs), self.stack[-1], self.root.doc)
 
     def handle_endtag(self, tag):
         stack = self.stack
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag == tag:
-                del stack[i:]
+                self.close_from(i)
                 return
 
+    def close_from(self, i):
+        """Close the open elements from the ``i``-th on."""
+        end = len(self.root.doc)
+        for node in self.stack[i:]:
+            node.end = end
+        del self.stack[i:]
+
     def handle_comment(self, data):
         """A comment ends the text node before it."""
         kids = self.stack[-1].children
@@ -133,7 +178,7 @@ def parse(html: str) -> Node:
     b = _Builder()
     b.feed(html)
     b.close()
-    _index(b.root)
+    b.close_from(0)
     return b.root
 
 
@@ -148,25 +193,6 @@ def release(root: Node) -> None:
     root.doc.clear()
 
 
-def _index(root: Node) -> None:
-    """Number elements in pre-order and record where each subtree ends."""
-    doc: list[Node] = []
-    stack = [(root, False)]
-    while stack:
-        n, done = stack.pop()
-        if done:
-            n.end = len(doc)
-            continue
-        n.idx = len(doc)
-        n.doc = doc
-        doc.append(n)
-        stack.append((n, True))
-        kids = n.children
-        for i in range(len(kids) - 1, -1, -1):
-            if type(kids[i]) is Node:
-                stack.append((kids[i], False))
-
-
 # ---------------------------------------------------------------- selectors
 
 _TOKEN = re.compile(
@@ -361,8 +387,16 @@ class Selector:
         return out
 
     def first(self, scope: Node):
+        """The first matching descendant of ``scope``."""
+        return self._first(scope, scope.end)
+
+    def after(self, n: Node):
+        """The first match after the start of ``n``, anywhere later in the page."""
+        return self._first(n, len(n.doc))
+
+    def _first(self, scope: Node, end: int):
         doc, tags, tests = scope.doc, self.tags, self.tests
-        for i in range(scope.idx + 1, scope.end):
+        for i in range(scope.idx + 1, end):
             n = doc[i]
             if tags is not None and n.tag not in tags:
                 continue
@@ -433,11 +467,6 @@ def glued(n: Node) -> str:
     return "".join(t.strip() for t in n.text_nodes())
 
 
-def following(n: Node, root: Node):
-    """Elements after ``n`` in document order, descendants of ``n`` included."""
-    return n.doc[n.idx + 1:]
-
-
 BLOCK = frozenset(
     "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table tbody thead tfoot tr td th ul".split()

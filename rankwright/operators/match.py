@@ -236,11 +236,7 @@ class NextInDocument(_Struct):
         return self.struct_type()
 
     def eval(self, node, root):
-        s = dom.selector(self.sel)
-        for e in dom.following(node, root):
-            if s.matches(e):
-                return self.row(e, root)
-        return None
+        return self.row(dom.selector(self.sel).after(node), root)
 
 
 class NextSibling(_Struct):
@@ -339,7 +335,7 @@ class TextAncestor(_Struct):
                         p = p.parent
                     return None
             elif n.tag not in dom.RAW_TEXT:
-                stack.extend((c, n) for c in reversed(n.children))
+                stack += [(c, n) for c in n.children[::-1]]
         return None
 
 

@@ -60,3 +60,22 @@ def test_rendered_lines_of_an_element_are_read_once():
     root = dom.parse("<div>one<p>two<br>three</p></div>")
     assert dom.visible_lines(root) == ["one", "two", "three"]
     assert dom.visible_lines(root) is dom.visible_lines(root)
+
+
+def test_tree_of_repeated_and_broken_tags():
+    """Made-up markup: runs of plain tags, with tags that nothing opened or closed, comments and entities between them."""
+    root = dom.parse('<div class="a  b">1 &amp; 2</p><p>3<!-- <p> -->4<br>5</div><div class="a  b"><i id="x">6</i></u> &lt;<li>7<LI>8</li></div>9 &am')
+    tree = [(n.tag, n.attrs, n.classes, n.order, n.end, [c if type(c) is str else c.order for c in n.children]) for n in root.doc]
+    assert tree == [
+        ("#root", {}, (), 0, 8, [1, 4, "9 &am"]),
+        ("div", {"class": "a  b"}, ("a", "b"), 1, 4, ["1 & 2", 2]),
+        ("p", {}, (), 2, 4, ["3", "4", 3, "5"]),
+        ("br", {}, (), 3, 4, []),
+        ("div", {"class": "a  b"}, ("a", "b"), 4, 8, [5, " <", 6]),
+        ("i", {"id": "x"}, (), 5, 6, ["6"]),
+        ("li", {}, (), 6, 8, ["7", 7]),
+        ("li", {}, (), 7, 8, ["8"]),
+    ]
+    assert root.doc[1].attrs is root.doc[4].attrs  # kept once for all tags written alike
+    assert [dom.selector("li, i").after(n).order for n in root.doc[:7]] == [5, 5, 5, 5, 5, 6, 7]
+    assert dom.selector("li").after(root.doc[7]) is None
