@@ -175,3 +175,11 @@ def test_envelopes_with_other_values_under_list_keys(spark, content):
             r.update(year=None, view=None)
     assert sorted(({k: v for k, v in r.items() if v is not None} for r in got), key=repr) == sorted(
         ({k: v for k, v in r.items() if v is not None} for r in want), key=repr)
+
+
+def test_a_record_is_taken_apart_once(spark):
+    """Not anew for each of its fields; the second time is the filter for records that are objects."""
+    files = spark.createDataFrame([("a/rankings_1.json", '[{"name": "x", "rank": 1}, 5, null, {}]')], "path string, content string")
+    found = snapshots.parse_snapshots(files)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("try_variant_get(_item") <= 2
+    assert [tuple(r) for r in found.select("pos", "name", "rank", "error").collect()] == [(0, "x", 1, None), (3, None, None, None)]
