@@ -81,6 +81,17 @@ def test_json_records_chunks(spark, sf001):
     assert len([d for d in os.listdir(out) if d.startswith("chunk_no=")]) == len(counts)
 
 
+def test_json_sink_parses_snapshots_once(spark, odd, monkeypatch):
+    numbered = []
+    number_chunks = sinks.number_chunks
+    monkeypatch.setattr(sinks, "number_chunks", lambda df, *args: numbered.append(df) or number_chunks(df, *args))
+    back = entrypoints.json_records_sink(spark, odd)
+    plan = numbered[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "variant" not in plan  # numbering reads its input twice
+    want = snapshots.snapshot_records(read_table(spark, odd, "snapshot_files"))
+    assert same_rows(rows_of(back.drop("chunk_no")), rows_of(want.select(*back.drop("chunk_no").columns)))
+
+
 def test_rankings_load_modes(spark, odd):
     stored = read_table(spark, odd, "stored_rankings")
     recs = snapshots.snapshot_records(read_table(spark, odd, "snapshot_files"))
